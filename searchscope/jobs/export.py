@@ -84,3 +84,38 @@ def export_full(spark: SparkSession, log: DataFrame, root: str, run_date: dt.dat
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back exactly: text is never trimmed or re-typed."""
     return read_csv_exact(spark, path, EXPORT_ROW)
+
+
+def _export_folders(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)
+                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
+
+
+def recover_mark(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:
+    """Recover the export cursor from the exports themselves when no mark is stored.
+
+    Looks in the run month's folder, else the previous month's (January
+    falls back to December), takes the last-named export there and returns
+    one row: ``month_folder, export_name, recovered_mark`` where the mark is
+    the latest event time in that export; both names and the mark are null
+    when neither month has an export.  Only whole ``t<month>`` folder names
+    match, so month 1 never picks up months 10 to 12.
+    """
+    previous = (run_date.replace(day=1) - dt.timedelta(days=1))
+    for day in (run_date, previous):
+        folder = month_folder(root, day)
+        names = _export_folders(spark, folder)
+        if names:
+            name = names[-1]
+            rows = read_export(spark, f"{folder}/{name}")
+            return rows.agg(F.max(F.col("createdat").try_cast("timestamp_ntz"))
+                            .alias("recovered_mark")).select(
+                F.lit(f"t{day.month}").alias("month_folder"), F.lit(name).alias("export_name"),
+                "recovered_mark")
+    return spark.createDataFrame(
+        [(None, None, None)], "month_folder string, export_name string, recovered_mark timestamp_ntz")

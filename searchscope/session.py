@@ -55,3 +55,14 @@ def _checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the session's checkpoint directory."""
     return f"{_checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(module) -> None:
+    """Send a module's Python functions to executors by value.
+
+    Pandas UDFs defined in this package then run on executors that do not
+    have the package installed (for example a shared cluster).
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -7,6 +7,8 @@ available and stops, which is how batch-style backfills and tests run them.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,11 @@ from searchscope.functions.text import is_blank
 from searchscope.functions.time import with_date_parts
 from searchscope.operators.history import document_reject_reason
 from searchscope.schemas import SEARCH_DOCUMENT
+from searchscope.session import ship_with_tasks
 from searchscope.streaming.codec import decode_messages, encode_event
 
+ship_with_tasks(sys.modules[__name__])
+
 KEPT_OPERATIONS = ["insert", "update", "delete", "replace"]
 EVENT_COLUMNS = ["userid", "createdat", "keyword", "searchtype"]
 PAYLOAD = ["userid", "searchtype", "keyword", "createdat"]
