@@ -22,7 +22,7 @@ def write_profiles(profile: DataFrame, root: str, month: int) -> str:
     readers take the newest version, so a rerun replaces the month's output
     without deleting files an earlier run wrote.
     """
-    version = f"{dt.datetime.utcnow():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{profile_month_folder(root, month)}/version={version}"
     profile.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
