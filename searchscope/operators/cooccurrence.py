@@ -36,70 +36,119 @@ ship_with_tasks(sys.modules[__name__])
 PAIR_SCHEMA = "keyword_a string, keyword_b string, user_days long, users long"
 
 
+# Upper bound on the (user, keyword, keyword) combinations a task expands at
+# once; larger groups are processed in batches of users.
+PAIRS_PER_BATCH = 4_000_000
+
+
+def _codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values and each value's code, by hashing (no string sort)."""
+    codes, uniq = pd.factorize(values)
+    return np.asarray(uniq, dtype=object), codes.astype(np.int64)
+
+
+def _day_masks(ucode, kcode, dcode, words):
+    """One row per (user, keyword) with its days as a bitmask of ``words`` 64-bit words."""
+    key = ucode * (kcode.max() + 1) + kcode
+    order = np.argsort(key, kind="stable")
+    key, ucode, kcode, dcode = key[order], ucode[order], kcode[order], dcode[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    masks = np.zeros((len(starts), words), dtype=np.uint64)
+    bits = np.left_shift(np.uint64(1), (dcode % 64).astype(np.uint64))
+    for w in range(words):
+        part = np.where(dcode // 64 == w, bits, np.uint64(0))
+        masks[:, w] = np.bitwise_or.reduceat(part, starts)
+    return ucode[starts], kcode[starts], masks
+
+
 def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Co-search counts between two keyword blocks for one chunk of users.
+
+    Each (user, keyword) carries the set of its days as a bitmask.  For a
+    user's keyword a in block I and b in block J, the popcount of
+    ``mask_a & mask_b`` is the number of that user's days holding both: it
+    adds to ``user_days``, and a non-zero count adds one to ``users``.
+    Users are expanded in batches so memory stays bounded.
+    """
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    left = pdf[pdf["b"] == bi]
-    right = pdf[pdf["b"] == bj]
-    if left.empty or right.empty:
-        return pd.DataFrame({"keyword_a": [], "keyword_b": [], "user_days": [], "users": []})
-    lk, lcodes = np.unique(left["keyword"].to_numpy(dtype=object), return_inverse=True)
-    rk, rcodes = np.unique(right["keyword"].to_numpy(dtype=object), return_inverse=True)
-    both = pd.concat([left[["userid", "day"]], right[["userid", "day"]]], ignore_index=True)
-    ud_codes, ud_keys = pd.factorize(pd.MultiIndex.from_frame(both))
-    n_ud = len(ud_keys)
-    lrow, rrow = ud_codes[: len(left)], ud_codes[len(left):]
-    xl = np.zeros((n_ud, len(lk)), dtype=np.float64)
-    xr = np.zeros((n_ud, len(rk)), dtype=np.float64)
-    xl[lrow, lcodes] = 1.0
-    xr[rrow, rcodes] = 1.0
-    user_days = xl.T @ xr
-    # Per user: a pair counts once if any of the user's days holds it.
-    users = np.zeros_like(user_days)
-    user_of_row = pd.factorize(ud_keys.get_level_values(0))[0]
-    order = np.argsort(user_of_row, kind="stable")
-    bounds = np.flatnonzero(np.diff(user_of_row[order])) + 1
-    for rows in np.split(order, bounds):
-        a = xl[rows]
-        b = xr[rows]
-        ca = np.flatnonzero(a.any(axis=0))
-        cb = np.flatnonzero(b.any(axis=0))
-        if ca.size == 0 or cb.size == 0:
+    _, ucode = _codes(pdf["userid"].to_numpy(dtype=object))
+    _, dcode = _codes(pdf["day"].to_numpy())
+    words = int(dcode.max()) // 64 + 1
+    kws_all = pdf["keyword"].to_numpy(dtype=object)
+    block = pdf["b"].to_numpy()
+    sides = []
+    for wanted in (bi, bj):
+        sel = block == wanted
+        names, kcode = _codes(kws_all[sel])
+        sides.append((names,) + _day_masks(ucode[sel], kcode, dcode[sel], words))
+    (lk, lu, lc, lm), (rk, ru, rc, rm) = sides
+    n_l, n_r = len(lk), len(rk)
+    day_acc = np.zeros(n_l * n_r, dtype=np.int64)
+    user_acc = np.zeros(n_l * n_r, dtype=np.int64)
+    # Entries are grouped by user on both sides; pair each left entry with
+    # the right entries of the same user.
+    n_users = int(max(lu.max(), ru.max())) + 1
+    r_start = np.searchsorted(ru, np.arange(n_users))
+    r_count = np.searchsorted(ru, np.arange(n_users), side="right") - r_start
+    reps = r_count[lu]
+    ends = np.cumsum(reps)
+    cuts = np.searchsorted(ends, np.arange(PAIRS_PER_BATCH, int(ends[-1]) if len(ends) else 0,
+                                           PAIRS_PER_BATCH), side="right")
+    batch_starts = np.unique(np.r_[0, cuts, len(lu)])
+    for s0, s1 in zip(batch_starts[:-1], batch_starts[1:]):
+        rep = reps[s0:s1]
+        if rep.sum() == 0:
             continue
-        hit = (a[:, ca].T @ b[:, cb]) > 0
-        users[np.ix_(ca, cb)] += hit
-    ia, ib = np.nonzero(user_days)
+        li = np.repeat(np.arange(s0, s1), rep)
+        first = np.repeat(np.cumsum(rep) - rep, rep)
+        ri = r_start[lu[li]] + (np.arange(li.size) - first)
+        both = np.bitwise_count(lm[li] & rm[ri]).sum(axis=1).astype(np.int64)
+        hit = both > 0
+        cell = lc[li[hit]] * n_r + rc[ri[hit]]
+        day_acc += np.bincount(cell, weights=both[hit], minlength=n_l * n_r).astype(np.int64)
+        user_acc += np.bincount(cell, minlength=n_l * n_r)
+    cells = np.flatnonzero(day_acc)
+    ia, ib = cells // n_r, cells % n_r
     ka, kb = lk[ia], rk[ib]
     if bi == bj:
         # Within one block both orientations of a pair occur; keep one.
         keep = ka < kb
-        ia, ib, ka, kb = ia[keep], ib[keep], ka[keep], kb[keep]
-    first = np.where(ka < kb, ka, kb)
-    second = np.where(ka < kb, kb, ka)
-    out = pd.DataFrame({"keyword_a": first, "keyword_b": second,
-                        "user_days": user_days[ia, ib].astype("int64"),
-                        "users": users[ia, ib].astype("int64")})
-    return out
-
-
-def co_searched_keywords(log: DataFrame, block_size: int = 512,
-                         user_days_per_chunk: int = 200_000) -> DataFrame:
-    """Pairs of keywords searched by one user on one day, with user-day and user counts."""
+        cells, ka, kb = cells[keep], ka[keep], kb[keep]
+    swap = ka > kb
+    return pd.DataFrame({"keyword_a": np.where(swap, kb, ka), "keyword_b": np.where(swap, ka, kb),
+                         "user_days": day_acc[cells], "users": user_acc[cells]})
+
+
+def co_searched_keywords(log: DataFrame, block_size: int = 1024,
+                         rows_per_group: int = 500_000, min_groups: int | None = None
+                         ) -> DataFrame:
+    """Pairs of keywords searched by one user on one day, with user-day and user counts.
+
+    ``block_size`` bounds the per-task accumulators (``block_size²`` cells);
+    user chunks are sized so a (chunk, block pair) group holds about
+    ``rows_per_group`` (user, day, keyword) facts, and there are at least
+    ``min_groups`` groups (default: twice the default parallelism).
+    """
     facts = (log.where(F.col("keyword").isNotNull() & F.col("createdat").isNotNull())
              .select("userid", T.activity_date(F.col("createdat")).alias("day"), "keyword")
              .distinct())
     sizes = facts.agg(F.approx_count_distinct("keyword").alias("k"),
-                      F.approx_count_distinct(F.struct("userid", "day")).alias("ud")).first()
+                      F.count(F.lit(1)).alias("rows")).first()
     nb = max(1, math.ceil((sizes["k"] or 0) * 1.1 / block_size))
-    nc = max(1, math.ceil((sizes["ud"] or 0) * 1.1 / user_days_per_chunk))
+    pairs = nb * (nb + 1) // 2
+    if min_groups is None:
+        min_groups = 2 * log.sparkSession.sparkContext.defaultParallelism
+    # Each fact lands in nb groups; a group sees about 2 * rows / (nc * nb) facts.
+    nc = max(1, math.ceil(2 * (sizes["rows"] or 0) / (nb * rows_per_group)),
+             math.ceil(min_groups / pairs))
     blocks = facts.withColumns({
         "b": F.pmod(F.xxhash64("keyword"), F.lit(nb)).cast("int"),
         "chunk": F.pmod(F.xxhash64("userid"), F.lit(nc)).cast("int"),
     })
-    # A row of block b takes part in the block pairs (min(b, j), max(b, j)).
+    # A fact of block b takes part in the block pairs (min(b, j), max(b, j)).
     spread = (blocks.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
               .select("userid", "day", "keyword", "b", "chunk",
-                      F.least("b", "j").alias("bi"), F.greatest("b", "j").alias("bj"))
-              .where((F.col("b") == F.col("bi")) | (F.col("b") == F.col("bj"))))
+                      F.least("b", "j").alias("bi"), F.greatest("b", "j").alias("bj")))
     partial = spread.groupBy("chunk", "bi", "bj").applyInPandas(_block_products, PAIR_SCHEMA)
     return (partial.groupBy("keyword_a", "keyword_b")
             .agg(F.sum("user_days").alias("user_days"), F.sum("users").alias("users")))

@@ -5,18 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we broadcast without Catalyst's own size estimate: a few
-# megabytes of keys and labels even with long text.
+# Largest dimension we broadcast: a few megabytes of keys and labels even
+# with long text.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after proving the table has at most ``max_rows`` rows.
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
-    The proof is a bounded count (``limit(max_rows + 1)``), which stops reading
-    once the bound is passed.  A larger table is returned unhinted so Catalyst
-    and adaptive execution pick a shuffle join.
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only for a table proven small.
+
+    First Catalyst's size estimate for the plan (from file sizes, without
+    running anything); when that is unknown or too large, a bounded count
+    (``limit(max_rows + 1)``) that stops reading once the bound is passed.
+    A larger table is returned unhinted, so Catalyst and adaptive execution
+    choose a shuffle join.
     """
+    estimate = _estimated_bytes(dim)
+    if estimate is not None and estimate <= max_bytes:
+        return F.broadcast(dim)
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim

@@ -4,11 +4,13 @@ For each user: the number of distinct active days, an activeness score and
 the most repeated search cell, then enriched with the cell keyword's
 category, the user's demographics and the region of the user's location.
 
-The log is scanned once.  A first aggregation to (cell, date) grain feeds
-both the per-user active-day count and the per-cell totals; the two
-branches share one shuffle (Spark reuses the identical exchange), and the
-top cell per user is kept with a rank filter that Spark plans as a
-``WindowGroupLimit`` so only a few rows per user reach the final window.
+The log is scanned once.  A first, map-side combined aggregation reduces it
+to (cell, date) counts; one exchange by user then serves the active-day
+count (a window over the user's dates), the per-cell totals and the
+ranking window, since each is keyed by userid or a superset of it.  The top
+cell per user is kept with a rank filter that Spark plans as a
+``WindowGroupLimit``.  A very active user costs its distinct cells and
+dates, which the keyword vocabulary and the calendar bound, not its rows.
 """
 
 from __future__ import annotations
@@ -74,10 +76,13 @@ def search_counts(log: DataFrame, grain: str = "context",
         T.time_period(c).alias("time_period"),
         T.activity_date(c).alias("d"),
     ).groupBy(*keys, "d").agg(F.count(F.lit(1)).alias("n"))
-    days = fine.groupBy("userid").agg(F.count_distinct("d").alias("Number_Active_Date"))
-    cells = fine.groupBy(*keys).agg(F.sum("n").alias("TotalSearch"))
-    return (cells.join(days, "userid")
-            .withColumn("Activeness", T.activeness(F.col("Number_Active_Date")))
+    # One exchange by user serves the day count, the cell totals and the
+    # ranking window: each is keyed by userid or a superset of it.
+    days = F.size(F.collect_set("d").over(Window.partitionBy("userid")))
+    cells = (fine.withColumn("Number_Active_Date", days.cast("long"))
+             .groupBy(*keys).agg(F.sum("n").alias("TotalSearch"),
+                                 F.max("Number_Active_Date").alias("Number_Active_Date")))
+    return (cells.withColumn("Activeness", T.activeness(F.col("Number_Active_Date")))
             .select(*keys, "Number_Active_Date", "Activeness", "TotalSearch"))
 
 
