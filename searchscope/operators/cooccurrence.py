@@ -77,8 +77,14 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
     kws_all = pdf["keyword"].to_numpy(dtype=object)
     block = pdf["b"].to_numpy()
     sides = []
+    empty = pd.DataFrame({"keyword_a": pd.Series([], dtype=object),
+                          "keyword_b": pd.Series([], dtype=object),
+                          "user_days": pd.Series([], dtype="int64"),
+                          "users": pd.Series([], dtype="int64")})
     for wanted in (bi, bj):
         sel = block == wanted
+        if not sel.any():
+            return empty
         names, kcode = _codes(kws_all[sel])
         sides.append((names,) + _day_masks(ucode[sel], kcode, dcode[sel], words))
     (lk, lu, lc, lm), (rk, ru, rc, rm) = sides
