@@ -44,3 +44,13 @@ def predict_keyword_category(spark: SparkSession, root: str) -> DataFrame:
     from searchscope.operators.classify import predict_categories
     return predict_categories(read_table(spark, root, "search_log"),
                               read_table(spark, root, "category_map"))
+
+
+def profile_with_predicted_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly user profile with null categories filled from the keyword model."""
+    from searchscope.operators.classify import fill_categories, predict_categories
+    from searchscope.operators.profile import user_profiles
+    log, cats = read_table(spark, root, "search_log"), read_table(spark, root, "category_map")
+    prof = user_profiles(log, cats, read_table(spark, root, "user_map"),
+                         read_table(spark, root, "region_map"))
+    return fill_categories(prof, predict_categories(log, cats))
