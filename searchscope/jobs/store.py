@@ -22,6 +22,7 @@ folder and is never published.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -36,19 +37,6 @@ COMMIT_SCHEMA = StructType([
     StructField("num_records_processed", LongType(), True),
     StructField("batch_id", StringType(), True),
 ])
-PENDING_SCHEMA = StructType([
-    StructField("id", LongType(), True),
-    StructField("batch_id", StringType(), True),
-    StructField("lower", TimestampNTZType(), True),
-    StructField("upper", TimestampNTZType(), True),
-])
-STAGED_SCHEMA = StructType([
-    StructField("batch_id", StringType(), True),
-    StructField("staging", StringType(), True),
-    StructField("rows", LongType(), True),
-    StructField("max_value", TimestampNTZType(), True),
-])
-PUBLISHED_SCHEMA = StructType([StructField("batch_id", StringType(), True)])
 
 
 @dataclass(frozen=True)
@@ -71,11 +59,14 @@ def _token(t: dt.datetime | None) -> str:
 
 
 class CheckpointStore:
-    """Audit rows of batch jobs: a legacy table plus the rows this store appends.
+    """Audit rows of batch jobs: a legacy table plus the records this store writes.
 
     ``history`` is an existing checkpoint table (``id, last_etl_time,
     num_records_processed``) that is read but never written; ``path`` is a
-    folder, on shared storage, where new commits and batch records go.
+    folder on shared storage.  Each record (pending batch, staged attempt,
+    publication, commit) is one small JSON file created exclusively through
+    the Hadoop file system, like Spark's own streaming metadata logs: a
+    record written twice is a no-op, and no Spark job runs for bookkeeping.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
@@ -92,78 +83,125 @@ class CheckpointStore:
         fs, jpath = self._fs(path)
         return bool(fs.exists(jpath))
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        if not self.exists(folder):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(folder)
-
-    def _append(self, name: str, rows: list[tuple], schema: StructType) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/{name}")
+    def _put(self, kind: str, name: str, record: dict) -> None:
+        fs, jpath = self._fs(f"{self.path}/{kind}/{name}.json")
+        if fs.exists(jpath):
+            return
+        data = json.dumps(record, default=_encode).encode("utf-8")
+        try:
+            out = fs.create(jpath, False)
+        except Exception as exc:
+            if fs.exists(jpath):
+                return
+            raise OSError(f"could not record {jpath}") from exc
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+
+    def _all(self, kind: str) -> list[dict]:
+        fs, folder = self._fs(f"{self.path}/{kind}")
+        if not fs.exists(folder):
+            return []
+        records = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = self.spark._jvm.java.io.BufferedReader(
+                    self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                text = "".join(iter(reader.readLine, None))
+            finally:
+                stream.close()
+            records.append(json.loads(text, object_hook=_decode))
+        return records
 
     # -- marks ---------------------------------------------------------
+    def _commits(self) -> list[dict]:
+        return self._all("commits")
+
     def rows(self) -> DataFrame:
         """Every checkpoint row, legacy and new."""
-        new = self._read("commits", COMMIT_SCHEMA).select(
+        new = self.spark.createDataFrame(
+            [(c["id"], c["last_etl_time"], c["num_records_processed"], c["batch_id"])
+             for c in self._commits()], COMMIT_SCHEMA).select(
             "id", "last_etl_time", "num_records_processed")
         if self.history is None:
             return new
         return self.history.select("id", "last_etl_time", "num_records_processed").unionByName(new)
 
     def commits(self, job: int) -> DataFrame:
-        return self._read("commits", COMMIT_SCHEMA).where(F.col("id") == job)
+        return self.spark.createDataFrame(
+            [(c["id"], c["last_etl_time"], c["num_records_processed"], c["batch_id"])
+             for c in self._commits() if c["id"] == job], COMMIT_SCHEMA)
 
     def mark(self, job: int) -> dt.datetime | None:
-        row = self.rows().where(F.col("id") == job).agg(F.max("last_etl_time")).first()
-        return row[0] if row else None
+        marks = [c["last_etl_time"] for c in self._commits()
+                 if c["id"] == job and c["last_etl_time"] is not None]
+        if self.history is not None:
+            row = self.history.where(F.col("id") == job).agg(F.max("last_etl_time")).first()
+            if row is not None and row[0] is not None:
+                marks.append(row[0])
+        return max(marks) if marks else None
 
     # -- batch records -------------------------------------------------
     def open_batch(self, job: int, lower: dt.datetime | None) -> Batch | None:
         """The uncommitted pending batch that starts at ``lower``, if any."""
-        committed = self._read("commits", COMMIT_SCHEMA).select("batch_id")
-        lower_match = (F.col("lower").isNull() if lower is None
-                       else F.col("lower") == F.lit(lower).cast("timestamp_ntz"))
-        row = (self._read("pending", PENDING_SCHEMA)
-               .where((F.col("id") == job) & lower_match)
-               .join(committed, "batch_id", "left_anti")
-               .orderBy(F.col("upper").desc()).first())
-        if row is None:
+        committed = {c["batch_id"] for c in self._commits()}
+        pending = [p for p in self._all("pending")
+                   if p["id"] == job and p["lower"] == lower and p["batch_id"] not in committed]
+        if not pending:
             return None
-        return Batch(job, row["batch_id"], row["lower"], row["upper"])
+        p = max(pending, key=lambda r: r["upper"])
+        return Batch(job, p["batch_id"], p["lower"], p["upper"])
 
     def open_new_batch(self, job: int, lower: dt.datetime | None, upper: dt.datetime) -> Batch:
         batch = Batch(job, f"{job}-{_token(lower)}-{_token(upper)}", lower, upper)
-        self._append("pending", [(job, batch.batch_id, lower, upper)], PENDING_SCHEMA)
+        self._put("pending", batch.batch_id,
+                  {"id": job, "batch_id": batch.batch_id, "lower": lower, "upper": upper})
         return batch
 
     def staged(self, batch: Batch) -> Staged | None:
-        row = (self._read("staged", STAGED_SCHEMA)
-               .where(F.col("batch_id") == batch.batch_id).first())
-        if row is None:
+        found = [s for s in self._all("staged") if s["batch_id"] == batch.batch_id]
+        if not found:
             return None
-        return Staged(row["staging"], row["rows"], row["max_value"])
+        s = found[0]
+        return Staged(s["staging"], s["rows"], s["max_value"])
 
     def record_staged(self, batch: Batch, staged: Staged) -> None:
-        self._append("staged", [(batch.batch_id, staged.staging, staged.rows, staged.max_value)],
-                     STAGED_SCHEMA)
+        self._put("staged", batch.batch_id, {"batch_id": batch.batch_id, "staging": staged.staging,
+                                             "rows": staged.rows, "max_value": staged.max_value})
 
     def is_published(self, batch: Batch) -> bool:
-        return not self._read("published", PUBLISHED_SCHEMA).where(
-            F.col("batch_id") == batch.batch_id).isEmpty()
+        return self.exists(f"{self.path}/published/{batch.batch_id}.json")
 
     def record_published(self, batch: Batch) -> None:
-        self._append("published", [(batch.batch_id,)], PUBLISHED_SCHEMA)
+        self._put("published", batch.batch_id, {"batch_id": batch.batch_id})
 
     def commit(self, batch: Batch, staged: Staged) -> None:
         """Record the batch's mark and row count; the last step of a batch."""
-        self._append("commits", [(batch.job, staged.max_value, staged.rows, batch.batch_id)],
-                     COMMIT_SCHEMA)
+        self._put("commits", batch.batch_id,
+                  {"id": batch.job, "last_etl_time": staged.max_value,
+                   "num_records_processed": staged.rows, "batch_id": batch.batch_id})
 
     def new_attempt(self, batch: Batch) -> str:
         return f"{self.path}/staging/{batch.batch_id}/attempt-{uuid.uuid4().hex}"
 
 
+def _encode(value):
+    if isinstance(value, dt.datetime):
+        return {"__ts__": value.isoformat()}
+    raise TypeError(f"cannot record {type(value).__name__}")
+
+
+def _decode(obj: dict):
+    if set(obj) == {"__ts__"}:
+        return dt.datetime.fromisoformat(obj["__ts__"])
+    return obj
+
+
 def plan_batch(store: CheckpointStore, source: DataFrame, job: int,
                column: str = "createdat") -> Batch | None:
     """Reuse the pending batch of the current mark, or fix a new bound.

@@ -41,17 +41,25 @@ def _labels(categories: DataFrame) -> DataFrame:
             .where(F.col("_m") == 1).drop("_m"))
 
 
-def keyword_features(log: DataFrame) -> DataFrame:
+def keyword_types(log: DataFrame) -> DataFrame:
+    """``keyword, t, n``: searches per keyword and search type, the one pass over the log.
+
+    Everything the model needs from the log derives from this table, which
+    the keyword vocabulary bounds (at most a few rows per keyword).
+    """
+    return (log.where(F.col("keyword").isNotNull())
+            .groupBy("keyword", F.coalesce("searchtype", F.lit("")).alias("t"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def keyword_features(types: DataFrame) -> DataFrame:
     """``keyword, feature, weight``: its words and its search-type shares."""
-    kws = log.where(F.col("keyword").isNotNull())
-    words = (kws.select("keyword").distinct()
+    words = (types.select("keyword").distinct()
              .select("keyword", F.explode(F.split(normalise_keyword(F.col("keyword")), r"\s+"))
                      .alias("w"))
              .where(F.length("w") > 0)
              .groupBy("keyword", F.concat(F.lit("w:"), F.col("w")).alias("feature"))
              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    types = (kws.groupBy("keyword", F.coalesce("searchtype", F.lit("")).alias("t"))
-             .agg(F.count(F.lit(1)).alias("n")))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("keyword"))
     type_feats = types.select("keyword", F.concat(F.lit("t:"), F.col("t")).alias("feature"),
                               (share * SEARCH_TYPE_WEIGHT).alias("weight"))
@@ -118,8 +126,8 @@ def predict_categories(log: DataFrame, categories: DataFrame) -> DataFrame:
     all_keys = (categories.where(F.col("Most_Search").isNotNull())
                 .select(F.col("Most_Search").alias("keyword")).distinct())
     labels = _labels(categories)
-    searched = (log.where(F.col("keyword").isNotNull()).groupBy("keyword")
-                .agg(F.count(F.lit(1)).alias("searches")))
+    types = keyword_types(log)
+    searched = types.groupBy("keyword").agg(F.sum("n").alias("searches"))
     unmapped = searched.join(bounded_broadcast(all_keys), "keyword", "left_anti")
     norm_labels = (labels.groupBy(normalise_keyword(F.col("keyword")).alias("_k"))
                    .agg(F.min("category").alias("_c"), F.count_distinct("category").alias("_m"))
@@ -129,7 +137,7 @@ def predict_categories(log: DataFrame, categories: DataFrame) -> DataFrame:
                 .select("keyword", F.col("_c").alias("category"),
                         F.lit(1.0).alias("confidence"), F.lit("typed_variant").alias("method")))
     rest = unmapped.join(variants.select("keyword"), "keyword", "left_anti")
-    features = keyword_features(log)
+    features = keyword_features(types)
     cats, seen = train(features, labels)
     learned = score(features, rest, cats, seen).withColumn("method",
                                                                     F.lit("naive_bayes"))
@@ -147,7 +155,7 @@ def held_out_accuracy(log: DataFrame, categories: DataFrame, buckets: int = 5) -
     labels = _labels(categories)
     hidden = labels.where(F.pmod(F.xxhash64("keyword"), F.lit(buckets)) == 0)
     training = labels.join(hidden.select("keyword"), "keyword", "left_anti")
-    features = keyword_features(log)
+    features = keyword_features(keyword_types(log))
     cats, seen = train(features, training)
     scored = (score(features, hidden, cats, seen).withColumnRenamed("category", "predicted")
               .join(hidden, "keyword"))

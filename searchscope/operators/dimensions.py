@@ -13,7 +13,7 @@ BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 def _estimated_bytes(df: DataFrame) -> int | None:
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

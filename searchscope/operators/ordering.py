@@ -33,11 +33,18 @@ def number_newest_first(df: DataFrame, key: str, ts: str, tiebreak: list[Column]
     input is partitioned.
     """
     t = micros(ts)
-    heavy = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-             .where(F.col("_n") > target_rows)
-             .select(key, "_lo", "_hi",
-                     (F.ceil(F.col("_n") * 2 / target_rows)).cast("long").alias("_buckets")))
+    w_plain = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_last(), *tiebreak)
+    heavy_df = (df.groupBy(key)
+                .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+                .where(F.col("_n") > target_rows)
+                .select(key, "_lo", "_hi",
+                        (F.ceil(F.col("_n") * 2 / target_rows)).cast("long").alias("_buckets")))
+    # At most rows / target_rows keys qualify, so the list is bounded; taking it
+    # once keeps the stats pass out of the numbering plan.
+    heavy_rows = heavy_df.collect()
+    if not heavy_rows:
+        return df.withColumn(name, F.row_number().over(w_plain).cast("int"))
+    heavy = df.sparkSession.createDataFrame(heavy_rows, heavy_df.schema)
     span = F.col("_hi") - F.col("_lo") + 1
     bucket = (F.when(F.col("_buckets").isNull(), F.lit(0))
               .when(F.col(ts).isNull(), F.col("_buckets"))
