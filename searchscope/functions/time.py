@@ -90,3 +90,9 @@ def export_file_stem(run_date: Column, kind: str = "daily") -> Column:
 def previous_month(c: Column) -> Column:
     """Month number before the date's month; January rolls back to 12."""
     return F.month(F.add_months(c, -1))
+
+
+def with_ingest_time(df, now=None, column: str = "cassandra_timestamp"):
+    """Stamp rows with their arrival time: the micro-batch or query clock, or ``now``."""
+    stamp = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
+    return df.withColumn(column, stamp)

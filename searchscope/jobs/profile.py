@@ -49,3 +49,29 @@ def read_profiles(spark: SparkSession, root: str, month: int, schema=PROFILE) ->
     path = latest_profile_folder(spark, root, month)
     return (spark.read.schema(schema).options(**CSV_EXACT_READ_OPTIONS)
             .option("pathGlobFilter", "*.csv").csv(path))
+
+
+def write_dimensions(categories: DataFrame, users: DataFrame, regions: DataFrame,
+                     root: str, month: int) -> None:
+    """Publish a month's three maps as headered CSV under ``<root>/t<month>/``."""
+    folder = profile_month_folder(root, month)
+    for name, df in (("category_map", categories), ("user_map", users),
+                     ("region_map", regions)):
+        df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(f"{folder}/{name}")
+
+
+def run_profile_job(spark: SparkSession, log_root: str, dims_root: str, out_root: str,
+                    month: int, grain: str = "context") -> str:
+    """The monthly profile from CSV to CSV.
+
+    Reads every CSV of the month's raw-zone folder with a declared schema,
+    the month's three maps, builds the profile as one plan and writes it as
+    the month's new output version.  Returns the folder written.
+    """
+    from searchscope.operators.profile import user_profiles
+    from searchscope.sources.files import read_dimensions, read_search_log_csv
+
+    log = read_search_log_csv(spark, log_root, month)
+    categories, users, regions = read_dimensions(spark, dims_root, month)
+    return write_profiles(user_profiles(log, categories, users, regions, grain=grain),
+                          out_root, month)

@@ -144,3 +144,16 @@ def request_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return (requests.where(F.col("userId").isNotNull()).select("request_id", "userId")
             .join(users, "userId", "inner")
             .select("request_id", "userId", "username", "email", "image"))
+
+
+def lookup_users(accounts: DataFrame, keys: DataFrame, by: str = "_id") -> DataFrame:
+    """Accounts whose ``by`` field (``_id``, ``email`` or ``username``) is in ``keys``.
+
+    ``keys`` has one column holding the wanted values; the password never
+    appears, since the accounts table does not carry it.
+    """
+    if by not in ("_id", "email", "username"):
+        raise ValueError(f"cannot look users up by {by!r}")
+    wanted = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
+    return (accounts.join(wanted, F.col(by) == F.col("_key"), "left_semi")
+            .select("_id", "username", "email", "image"))

@@ -48,11 +48,6 @@ def write_archive(df: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("year", "month", "day").parquet(path))
 
 
-def write_profiles(df: DataFrame, path: str) -> None:
-    """Overwrite one month's profile output as headered CSV."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
 def append_table(df: DataFrame, fmt: str, options: dict[str, str]) -> None:
     """Append rows to a warehouse table through any writer.
 

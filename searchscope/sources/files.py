@@ -13,9 +13,11 @@ from searchscope.functions.time import parse_timestamp
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
+    "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
 }
 
@@ -31,7 +33,8 @@ def month_folder(root: str, month: int) -> str:
 
 
 def read_search_log_csv(spark: SparkSession, root: str, month: int) -> DataFrame:
-    """Every headered daily CSV in one month folder, typed without inference.
+    """Every headered CSV under one month folder (daily files or export batches),
+    typed without inference.
 
     Times are read as text and converted with ``try_cast`` so a malformed value
     becomes null instead of failing the job.  Only whole ``t<month>`` path
@@ -39,7 +42,7 @@ def read_search_log_csv(spark: SparkSession, root: str, month: int) -> DataFrame
     """
     raw = (spark.read.schema(_text_schema(schemas.SEARCH_LOG))
            .options(**CSV_READ_OPTIONS).option("enforceSchema", "false")
-           .option("pathGlobFilter", "*.csv")
+           .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
            .csv(month_folder(root, month)))
     return raw.select(
         "userid",
@@ -55,7 +58,8 @@ def read_dimensions(spark: SparkSession, root: str, month: int
 
     def scan(name, schema):
         return (spark.read.schema(_text_schema(schema)).options(**CSV_READ_OPTIONS)
-                .option("enforceSchema", "false").csv(f"{folder}/{name}"))
+                .option("enforceSchema", "false").option("recursiveFileLookup", "true")
+                .csv(f"{folder}/{name}"))
 
     categories = scan("category_map", schemas.CATEGORY_MAP)
     users = scan("user_map", schemas.USER_MAP).withColumn(
@@ -64,24 +68,6 @@ def read_dimensions(spark: SparkSession, root: str, month: int
     return categories, users, regions
 
 
-def read_profiles(spark: SparkSession, root: str, month: int,
-                  schema=schemas.PROFILE) -> DataFrame:
-    """Read back every part file of a month's profile with declared types.
-
-    Fails when the month has no profile output, so a publish step never
-    appends an empty or partial month silently.
-    """
-    path = month_folder(root, month)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path) or not fs.globStatus(
-            spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*.csv")):
-        raise FileNotFoundError(f"no profile output under {path}")
-    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-            .option("enforceSchema", "false").option("pathGlobFilter", "*.csv")
-            .csv(path))
-
-
 def file_inventory(spark: SparkSession, prefix: str, suffix: str | None = None) -> DataFrame:
     """Objects under a storage prefix with their sizes, listed by the executors.
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from searchscope.functions.text import is_blank
-from searchscope.functions.time import with_date_parts
+from searchscope.functions.time import with_date_parts, with_ingest_time
 from searchscope.operators.history import document_reject_reason
 from searchscope.schemas import SEARCH_DOCUMENT
 from searchscope.session import ship_with_tasks
@@ -102,8 +102,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def _stamp(events: DataFrame) -> DataFrame:
-    return events.select("partition", "offset", *EVENT_COLUMNS,
-                         arrival_time().alias("cassandra_timestamp"))
+    return with_ingest_time(events.select("partition", "offset", *EVENT_COLUMNS))
 
 
 def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, checkpoint: str,

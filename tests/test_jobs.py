@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from searchscope import schemas
 from searchscope.jobs import archive, export
-from searchscope.jobs.profile import read_profiles, write_profiles
+from searchscope.jobs.profile import (read_profiles, run_profile_job, write_dimensions,
+                                      write_profiles)
 from searchscope.jobs.publish import publish_profiles
 from searchscope.jobs.store import CheckpointStore, plan_batch, stage_batch
 from searchscope.operators import profile
@@ -151,3 +152,30 @@ def test_publish_reads_every_part_and_reconciles(spark, sf001):
     assert (again.rows_before, again.rows_after) == (prof.count(), 2 * prof.count())
     back = read_profiles(spark, f"{base}/p", 11)
     assert sorted(back.collect()) == sorted(prof.collect())
+
+
+def test_profile_job_from_csv_to_csv(spark, sf001):
+    """Export the log to the raw CSV zone, publish the maps, run the job, read it back."""
+    tables = {n: read_table(spark, sf001, n)
+              for n in ("search_log", "category_map", "user_map", "region_map")}
+    base = work_dir(spark, "t-profile-job")
+    store = CheckpointStore(spark, f"{base}/ckpt")
+    export.export_incremental(spark, tables["search_log"], store, f"{base}/raw",
+                              dt.date(2024, 11, 4))
+    write_dimensions(tables["category_map"], tables["user_map"], tables["region_map"],
+                     f"{base}/maps", 11)
+    out = run_profile_job(spark, f"{base}/raw", f"{base}/maps", f"{base}/out", 11)
+    assert out.startswith(f"{base}/out/t11/version=")
+    expected = profile.user_profiles(*tables.values())
+    assert sorted(read_profiles(spark, f"{base}/out", 11).collect()) == sorted(
+        expected.collect())
+
+
+def test_lookup_users_by_each_key(spark, sf001):
+    from searchscope.operators.accounts import lookup_users
+    accts = read_table(spark, sf001, "accounts")
+    some = accts.orderBy("_id").limit(5)
+    for by in ("_id", "email", "username"):
+        got = lookup_users(accts, some.select(by), by)
+        assert sorted(got.collect()) == sorted(some.collect())
+        assert "password" not in got.columns
