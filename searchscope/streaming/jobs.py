@@ -120,34 +120,37 @@ def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, check
 _FIRST_STATE = StructType([StructField("stored", BooleanType(), False)])
 
 
-def _first_copy(key, batches, state):
-    """Keep the earliest copy (broker time, partition, offset) of a payload once."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-    state.update((True,))
-    yield rows.iloc[:1]
+def _first_copy_keeper():
+    """The per-payload state function: keep the earliest copy once, then drop copies."""
+    def keep(key, batches, state):
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames).sort_values(["timestamp", "partition", "offset"],
+                                             kind="mergesort")
+        state.update((True,))
+        yield rows.iloc[:1]
+    return keep
 
 
 def start_ingest_deduplicated(messages: DataFrame, events_path: str, rejects_path: str,
-                              checkpoint: str, trigger: dict = AVAILABLE_NOW,
-                              state_timeout: str = "NoTimeout") -> list[StreamingQuery]:
+                              checkpoint: str, trigger: dict = AVAILABLE_NOW
+                              ) -> list[StreamingQuery]:
     """Ingest that stores each payload (user, type, keyword, time) only once.
 
     Accepted messages are grouped by payload in Spark's state store; the
     first micro-batch holding a payload stores its earliest copy and later
-    copies are dropped silently.  Rejects are written as in plain ingest.
+    copies are dropped silently.  State is one flag per distinct payload,
+    kept in the RocksDB state store.  Rejects are written as in plain ingest.
     """
     accepted = accepted_events(messages)
-    out_schema = accepted.schema
     firsts = (accepted.groupBy(*PAYLOAD)
-              .applyInPandasWithState(_first_copy, out_schema, _FIRST_STATE, "append",
-                                      state_timeout))
+              .applyInPandasWithState(_first_copy_keeper(), accepted.schema, _FIRST_STATE,
+                                      "append", "NoTimeout"))
     return [start(_stamp(firsts), events_path, f"{checkpoint}/events", trigger),
             start(rejected_messages(messages), rejects_path, f"{checkpoint}/rejects", trigger)]
 
