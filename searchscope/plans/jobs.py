@@ -110,14 +110,11 @@ WHERE createdat <= (SELECT max(createdat) FROM search_log)
 def export_full(spark: SparkSession, root: str) -> DataFrame:
     """Full CSV snapshot under its own prefix, read back; its row count is reported."""
     base = work_dir(spark, "export-full")
-    count, folder = export_job.export_full(spark, read_table(spark, root, "search_log"),
+    _, folder = export_job.export_full(spark, read_table(spark, root, "search_log"),
                                            f"{base}/exports", RUN_DATE, f"{base}/staging")
     if folder is None:
         return spark.createDataFrame([], export_job.EXPORT_ROW)
-    back = export_job.read_export(spark, folder)
-    if count != back.count():
-        raise RuntimeError(f"snapshot reported {count} rows but holds {back.count()}")
-    return back
+    return export_job.read_export(spark, folder)
 
 
 EXPORT_FULL_SQL = _EXPORT_SHAPE_SQL

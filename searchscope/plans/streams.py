@@ -32,13 +32,13 @@ def _ingested(spark: SparkSession, root: str, dedupe: bool) -> tuple[str, str]:
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
     """The event table after the whole topic is consumed."""
     events, _ = _ingested(spark, root, dedupe=False)
-    return spark.read.parquet(events)
+    return jobs.read_ingested(spark, events)
 
 
 def ingest_event_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The reject output of the topic ingest with each message's first failing check."""
     _, rejects = _ingested(spark, root, dedupe=False)
-    return spark.read.parquet(rejects)
+    return jobs.read_ingested(spark, rejects, jobs.INGEST_REJECTS)
 
 
 def ingest_events_deduplicated(spark: SparkSession, root: str) -> DataFrame:

@@ -8,12 +8,14 @@ available and stops, which is how batch-style backfills and tests run them.
 from __future__ import annotations
 
 import sys
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 
 from searchscope.functions.text import is_blank
 from searchscope.functions.time import with_date_parts, with_ingest_time
@@ -25,6 +27,16 @@ from searchscope.streaming.codec import decode_messages, encode_event
 ship_with_tasks(sys.modules[__name__])
 
 KEPT_OPERATIONS = ["insert", "update", "delete", "replace"]
+
+# The event table and reject output written by topic ingest.
+INGESTED_EVENTS = StructType([
+    StructField("partition", IntegerType(), True), StructField("offset", LongType(), True),
+    StructField("userid", StringType(), True), StructField("createdat", TimestampNTZType(), True),
+    StructField("keyword", StringType(), True), StructField("searchtype", StringType(), True),
+    StructField("cassandra_timestamp", TimestampNTZType(), True)])
+INGEST_REJECTS = StructType([
+    StructField("partition", IntegerType(), True), StructField("offset", LongType(), True),
+    StructField("reason", StringType(), True), StructField("raw", StringType(), True)])
 EVENT_COLUMNS = ["userid", "createdat", "keyword", "searchtype"]
 PAYLOAD = ["userid", "searchtype", "keyword", "createdat"]
 
@@ -105,16 +117,59 @@ def _stamp(events: DataFrame) -> DataFrame:
     return with_ingest_time(events.select("partition", "offset", *EVENT_COLUMNS))
 
 
+def _publish_batch(spark, df: DataFrame, target_root: str, staging_root: str,
+                   batch_id: int) -> None:
+    """Write one micro-batch's rows as ``<target_root>/batch=<id>``, exactly once.
+
+    The rows go to a fresh staging folder and are then renamed into place; a
+    retried micro-batch finds its folder already published and writes nothing.
+    """
+    from searchscope.jobs.store import rename_dir
+
+    target = f"{target_root.rstrip('/')}/batch={batch_id}"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return
+    staging = f"{staging_root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    rename_dir(spark, staging, target)
+
+
 def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, checkpoint: str,
                  trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Append accepted messages to the event table and the rest to the reject output.
 
-    Two queries with their own checkpoints: each output commits every
-    micro-batch exactly once, and a bad message never stops either.
+    One query decodes each micro-batch once: the decoded batch is persisted
+    for the two writes, and each output is published per batch id, so a
+    replayed micro-batch (after a failure) adds nothing and a bad message
+    never stops the job.  Read either table with ``read_ingested``.
     """
-    return [start(_stamp(accepted_events(messages)), events_path, f"{checkpoint}/events",
-                  trigger),
-            start(rejected_messages(messages), rejects_path, f"{checkpoint}/rejects", trigger)]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch).persist()
+        try:
+            spark = batch.sparkSession
+            accepted = with_ingest_time(
+                decoded.where(F.col("reason").isNull())
+                .select("partition", "offset", *EVENT_COLUMNS))
+            rejected = (decoded.where(F.col("reason").isNotNull())
+                        .select("partition", "offset", "reason", "raw"))
+            _publish_batch(spark, accepted, events_path, f"{checkpoint}/staging/events",
+                           batch_id)
+            _publish_batch(spark, rejected, rejects_path, f"{checkpoint}/staging/rejects",
+                           batch_id)
+        finally:
+            decoded.unpersist()
+
+    query = (messages.writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{checkpoint}/ingest").trigger(**trigger).start())
+    return [query]
+
+
+def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS) -> DataFrame:
+    """An ingest output table (events, or rejects with ``INGEST_REJECTS``): every
+    published micro-batch, without the batch column."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
 
 
 _FIRST_STATE = StructType([StructField("stored", BooleanType(), False)])

@@ -72,7 +72,8 @@ def _run_ingest(spark, root, dedupe=False):
     start = jobs.start_ingest_deduplicated if dedupe else jobs.start_ingest
     jobs.run_available_now(start(read_topic(spark, table_path(root, "topic_messages")),
                                  f"{base}/events", f"{base}/rejects", f"{base}/ckpt"))
-    return spark.read.parquet(f"{base}/events"), spark.read.parquet(f"{base}/rejects")
+    return (jobs.read_ingested(spark, f"{base}/events"),
+            jobs.read_ingested(spark, f"{base}/rejects", jobs.INGEST_REJECTS))
 
 
 def test_ingest_accepts_and_rejects(spark, root, expected):
@@ -111,9 +112,10 @@ def test_ingest_resume_equals_one_run(spark, root):
     jobs.run_available_now(jobs.start_ingest(read_topic(spark, f"{base}/topic"), *args))
     once, once_rej = _run_ingest(spark, root)
     cols = ["partition", "offset", "userid", "createdat", "keyword", "searchtype"]
-    resumed = spark.read.parquet(f"{base}/events").select(*cols)
+    resumed = jobs.read_ingested(spark, f"{base}/events").select(*cols)
     assert sorted(resumed.collect()) == sorted(once.select(*cols).collect())
-    assert sorted(spark.read.parquet(f"{base}/rejects").collect()) == sorted(once_rej.collect())
+    assert sorted(jobs.read_ingested(spark, f"{base}/rejects", jobs.INGEST_REJECTS).collect()) == sorted(
+        once_rej.collect())
 
 
 def _kept_changes(spark, root):
