@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchscope.functions import time as T
+from searchscope.functions.text import normalise_keyword
 from searchscope.operators.dimensions import bounded_broadcast, dedupe_categories
 from searchscope.operators.profile import registration_date
 
@@ -125,3 +126,41 @@ def redelivered_searches(log: DataFrame) -> DataFrame:
                  F.min("cassandra_timestamp").alias("first_ingest"),
                  F.max("cassandra_timestamp").alias("last_ingest"))
             .where(F.col("ingest_times") > 1))
+
+
+def keyword_variant_groups(log: DataFrame) -> DataFrame:
+    """Typed variants that keyword normalisation (lower-case, trim) merges.
+
+    One row per normalised keyword with at least two raw forms: how many
+    forms, their searches and searchers, and the most searched form (ties to
+    the smaller text).
+    """
+    norm = normalise_keyword(F.col("keyword"))
+    per_form = (log.where(F.col("keyword").isNotNull())
+                .groupBy(norm.alias("normalised"), "keyword")
+                .agg(F.count(F.lit(1)).alias("n")))
+    users = (log.where(F.col("keyword").isNotNull())
+             .groupBy(norm.alias("normalised"))
+             .agg(F.count_distinct("userid").alias("users")))
+    groups = (per_form.groupBy("normalised")
+              .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("searches"),
+                   F.min(F.struct((-F.col("n")).alias("neg"), F.col("keyword").alias("k")))
+                   .alias("_top"))
+              .where(F.col("variants") > 1))
+    return (groups.join(users, "normalised")
+            .select("normalised", "variants", "searches", "users",
+                    F.col("_top.k").alias("top_variant")))
+
+
+def ingest_lag_daily(log: DataFrame) -> DataFrame:
+    """Per event day: rows stored behind their event time (a clock offset), rows
+    stored more than an hour after it (late arrival) and the lag's mean and maximum."""
+    from searchscope.operators.ordering import micros
+
+    lag = (micros("cassandra_timestamp") - micros("createdat")) / F.lit(1_000_000.0)
+    return (log.where(F.col("createdat").isNotNull() & F.col("cassandra_timestamp").isNotNull())
+            .groupBy(T.activity_date(F.col("createdat")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum((lag < 0).cast("long")).alias("behind_rows"),
+                 F.sum((lag > 3600).cast("long")).alias("late_rows"),
+                 F.avg(lag).alias("avg_lag_seconds"), F.max(lag).alias("max_lag_seconds")))

@@ -145,3 +145,37 @@ SELECT userid, createdat, keyword, searchtype, COUNT(*) AS copies,
 FROM search_log GROUP BY userid, createdat, keyword, searchtype
 HAVING COUNT(DISTINCT cassandra_timestamp) > 1
 """
+
+
+def keyword_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords whose typed variants normalisation merges, with their counts."""
+    return activity.keyword_variant_groups(read_table(spark, root, "search_log"))
+
+
+KEYWORD_VARIANT_GROUPS_SQL = f"""
+WITH f AS (SELECT {_sql.NORMALISED_KEYWORD} AS normalised, keyword, userid FROM search_log
+           WHERE keyword IS NOT NULL),
+forms AS (SELECT normalised, keyword, COUNT(*) AS n FROM f GROUP BY 1, 2),
+g AS (SELECT normalised, COUNT(*) AS variants, CAST(SUM(n) AS BIGINT) AS searches,
+             arg_min(keyword, (-n, keyword)) AS top_variant
+      FROM forms GROUP BY 1 HAVING COUNT(*) > 1),
+u AS (SELECT normalised, COUNT(DISTINCT userid) AS users FROM f GROUP BY 1)
+SELECT g.normalised, g.variants, g.searches, u.users, g.top_variant FROM g JOIN u USING (normalised)
+"""
+
+
+def ingest_lag_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, rows behind their event time, rows arriving late and the lag."""
+    return activity.ingest_lag_daily(read_table(spark, root, "search_log"))
+
+
+INGEST_LAG_DAILY_SQL = """
+WITH l AS (SELECT CAST(createdat AS DATE) AS day,
+                  epoch_us(cassandra_timestamp) - epoch_us(createdat) AS lag_us
+           FROM search_log WHERE createdat IS NOT NULL AND cassandra_timestamp IS NOT NULL)
+SELECT day, COUNT(*) AS rows, CAST(SUM(CASE WHEN lag_us < 0 THEN 1 ELSE 0 END) AS BIGINT)
+         AS behind_rows,
+       CAST(SUM(CASE WHEN lag_us > 3600000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows,
+       AVG(lag_us / 1000000.0) AS avg_lag_seconds, MAX(lag_us / 1000000.0) AS max_lag_seconds
+FROM l GROUP BY day
+"""
