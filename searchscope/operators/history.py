@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchscope.functions.text import capitalise_first, is_blank
+from searchscope.operators.ordering import number_within
 from pyspark.sql.types import ArrayType
 
 from searchscope.schemas import HISTORY_ENTRY
@@ -81,7 +82,8 @@ def user_history(docs: DataFrame, users: DataFrame) -> DataFrame:
     return docs.join(wanted, F.col("userId") == F.col("_wanted"), "left_semi")
 
 
-def delete_history(docs: DataFrame, requests: DataFrame, all_matches: bool = False) -> DataFrame:
+def delete_history(docs: DataFrame, requests: DataFrame, all_matches: bool = False,
+                   target_rows: int = 2_000_000) -> DataFrame:
     """Apply delete requests to the collection.
 
     Each request removes the oldest remaining entry of its (user, item), by
@@ -97,10 +99,11 @@ def delete_history(docs: DataFrame, requests: DataFrame, all_matches: bool = Fal
               .agg(F.count(F.lit(1)).alias("_n")))
     matched = docs.join(counts, (F.col("userId") == F.col("_u")) & (F.col("id") == F.col("_i")),
                         "inner")
-    w = Window.partitionBy("userId", "id").orderBy(F.col("createdAt").asc_nulls_last(),
-                                                   F.col("_id").asc())
-    removed = (matched.withColumn("_rn", F.row_number().over(w))
-               .where(F.col("_rn") <= F.col("_n")).select(F.col("_id").alias("_gone")))
+    # Only requested (user, item) keys are numbered; a key holding a large
+    # share of the collection is split into time ranges, not sent to one task.
+    numbered = number_within(matched, ["userId", "id"], "createdAt", [F.col("_id").asc()],
+                             newest_first=False, target_rows=target_rows, name="_rn")
+    removed = numbered.where(F.col("_rn") <= F.col("_n")).select(F.col("_id").alias("_gone"))
     return docs.join(removed, F.col("_id") == F.col("_gone"), "left_anti")
 
 

@@ -132,3 +132,11 @@ def test_serial_admission_resolves_chains(spark):
     assert serial == {1: "admitted", 2: "username_taken", 3: "admitted"}
     batch = {r.request_id: r.decision for r in accounts.admit_signups(signups, accts).collect()}
     assert batch == {1: "admitted", 2: "username_taken", 3: "email_taken"}
+
+
+def test_delete_history_split_path(spark, root):
+    from searchscope.operators import history
+    from searchscope.plans import history as history_plans
+    df = history.delete_history(read_table(spark, root, "search_documents"),
+                                read_table(spark, root, "api_requests"), target_rows=2)
+    assert_matches_sql(df, root, history_plans.DELETE_HISTORY_SQL)
