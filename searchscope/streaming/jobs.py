@@ -41,11 +41,6 @@ EVENT_COLUMNS = ["userid", "createdat", "keyword", "searchtype"]
 PAYLOAD = ["userid", "searchtype", "keyword", "createdat"]
 
 
-def arrival_time():
-    """Time the row is stored: the micro-batch's wall clock, without zone."""
-    return F.localtimestamp()
-
-
 def start(df: DataFrame, path: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
           partition_by: list[str] | None = None, options: dict[str, str] | None = None,
           name: str | None = None) -> StreamingQuery:
@@ -250,10 +245,9 @@ def start_direct_ingest(changes: DataFrame, events_path: str, rejects_path: str,
                         checkpoint: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Kept changes become event rows; those without user or time go to the reject output."""
     rows = direct_events(changes)
-    events = rows.where(F.col("_usable")).select(
+    events = with_ingest_time(rows.where(F.col("_usable")).select(
         "seq", F.col("userId").alias("userid"), F.col("createdAt").alias("createdat"),
-        "keyword", F.col("searchType").alias("searchtype"),
-        arrival_time().alias("cassandra_timestamp"))
+        "keyword", F.col("searchType").alias("searchtype")))
     rejects = rows.where(~F.col("_usable")).select(
         "seq", F.when(is_blank(F.col("userId")), "missing_user").otherwise("missing_time")
         .alias("reason"), "_id")
