@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from searchscope.functions import time as T
 from searchscope.functions.text import normalise_keyword
 from searchscope.operators.dimensions import bounded_broadcast, dedupe_categories
-from searchscope.operators.profile import registration_date
 
 
 def daily_active_users(log: DataFrame) -> DataFrame:
@@ -97,10 +96,9 @@ def top_searchers(log: DataFrame, k: int = 20) -> DataFrame:
 
 def registration_cohort_activity(log: DataFrame, users: DataFrame) -> DataFrame:
     """Active users and searches of each registration-month cohort, month by month."""
-    cohorts = users.select(
-        "userid",
-        F.date_format(registration_date(F.col("registration_date")), "yyyy-MM").alias("cohort")
-    ).distinct()
+    signup_day = F.try_to_date(F.trim(F.col("registration_date")), "yyyy-MM-dd")
+    cohorts = users.select("userid", F.date_format(signup_day, "yyyy-MM").alias("cohort")
+                           ).distinct()
     d = T.activity_date(F.col("createdat"))
     monthly = (log.where(F.col("createdat").isNotNull())
                .groupBy("userid", F.year(d).alias("year"), F.month(d).alias("month"))

@@ -108,7 +108,7 @@ def registration_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
 
 REGISTRATION_COHORT_ACTIVITY_SQL = """
 WITH c AS (SELECT DISTINCT userid,
-                  strftime(TRY_CAST(trim(registration_date) AS DATE), '%Y-%m') AS cohort
+                  strftime(try_strptime(trim(registration_date), '%Y-%m-%d'), '%Y-%m') AS cohort
            FROM user_map),
 m AS (SELECT userid, CAST(year(CAST(createdat AS DATE)) AS INTEGER) AS year,
              CAST(month(CAST(createdat AS DATE)) AS INTEGER) AS month, COUNT(*) AS n
