@@ -125,7 +125,7 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
                          "user_days": day_acc[cells], "users": user_acc[cells]})
 
 
-def co_searched_keywords(log: DataFrame, block_size: int = 1024,
+def co_searched_keywords(log: DataFrame, block_size: int = 2048,
                          rows_per_group: int = 500_000, min_groups: int | None = None
                          ) -> DataFrame:
     """Pairs of keywords searched by one user on one day, with user-day and user counts.
@@ -135,11 +135,12 @@ def co_searched_keywords(log: DataFrame, block_size: int = 1024,
     ``rows_per_group`` (user, day, keyword) facts, and there are at least
     ``min_groups`` groups (default: twice the default parallelism).
     """
-    facts = (log.where(F.col("keyword").isNotNull() & F.col("createdat").isNotNull())
-             .select("userid", T.activity_date(F.col("createdat")).alias("day"), "keyword")
+    usable = log.where(F.col("keyword").isNotNull() & F.col("createdat").isNotNull())
+    facts = (usable.select("userid", T.activity_date(F.col("createdat")).alias("day"), "keyword")
              .distinct())
-    sizes = facts.agg(F.approx_count_distinct("keyword").alias("k"),
-                      F.count(F.lit(1)).alias("rows")).first()
+    # One pass over two columns sizes the blocks; the row count bounds the facts.
+    sizes = usable.agg(F.approx_count_distinct("keyword").alias("k"),
+                       F.count(F.lit(1)).alias("rows")).first()
     nb = max(1, math.ceil((sizes["k"] or 0) * 1.1 / block_size))
     pairs = nb * (nb + 1) // 2
     if min_groups is None:
