@@ -56,6 +56,7 @@ def test_signup_rules(spark):
 
 
 def test_document_rules(spark):
+    # Made-up documents, each breaking one rule (the last only has a blank keyword).
     base = ["d", "u", 1, None, "T", "movie", None, "k"]
     cases = {"missing_userId": {"userId": ""}, "missing_id": {"id": None},
              "missing_title": {"title": ""}, "missing_searchType": {"searchType": None},
@@ -75,6 +76,7 @@ def test_document_rules(spark):
 
 
 def test_catalog_display_rules(spark):
+    # Made-up catalog rows: a 201-character synopsis, an impossible date, empty artwork.
     long_text = "x" * 201
     rows = [(1, "top_rated", "movie", None, 0, 10, "", "Named", "/p.jpg", None, "2002-06-12",
              None, True, long_text, dt.datetime(2024, 9, 1)),
