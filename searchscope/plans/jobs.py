@@ -79,6 +79,30 @@ def archive_rerun_after_crash(spark: SparkSession, root: str) -> DataFrame:
 
 
 ARCHIVE_RERUN_AFTER_CRASH_SQL = ARCHIVE_INCREMENTAL_SQL
+ARCHIVE_TIME_WINDOW_SQL = f"""
+SELECT * FROM ({ARCHIVE_INCREMENTAL_SQL})
+WHERE createdat >= TIMESTAMP '2024-10-25 00:00:00' AND createdat < TIMESTAMP '2024-11-01 00:00:00'
+"""
+
+
+# Event-time window read back from the archive.
+WINDOW_START = dt.datetime(2024, 10, 25)
+WINDOW_END = dt.datetime(2024, 11, 1)
+
+
+def archive_time_window(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the rows after the archive job's mark, then read one week back.
+
+    The read filters on the ``year/month/day`` folders before the event time,
+    so only that week's folders are listed and scanned.
+    """
+    base = work_dir(spark, "archive-window")
+    store = _store(spark, root, base)
+    archive_job.archive_incremental(spark, read_table(spark, root, "search_log"), store,
+                                    f"{base}/archive", ARCHIVE_JOB)
+    if not store.exists(f"{base}/archive"):
+        return spark.createDataFrame([], archive_job.ARCHIVE_SCHEMA)
+    return archive_job.archive_window(spark, f"{base}/archive", WINDOW_START, WINDOW_END)
 
 
 def export_incremental(spark: SparkSession, root: str) -> DataFrame:
