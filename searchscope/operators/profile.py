@@ -202,3 +202,46 @@ def users_dropped(log: DataFrame, users: DataFrame, regions: DataFrame) -> DataF
             .where(~F.coalesce(F.col("any_region"), F.lit(False)))
             .select("userid", F.when(F.col("any_region").isNull(), "no_user")
                     .otherwise("no_region").alias("reason")))
+
+
+def monthly_profiles(log: DataFrame, categories: DataFrame, users: DataFrame,
+                     regions: DataFrame) -> DataFrame:
+    """One profile row per user and calendar month of activity.
+
+    Within each (user, year, month): cells are (keyword, weekend, period),
+    active days are the month's distinct dates, activeness is given over 30
+    days and over the month's true length, and the top cell wins by count,
+    then keyword, weekend flag and period ascending with nulls last.  Rows
+    without an event time belong to no month.  One exchange by (user, year,
+    month) serves the day count, the cell totals and the rank.
+    """
+    c = F.col("createdat")
+    d = T.activity_date(c)
+    month_keys = ["userid", "year", "month"]
+    fine = (log.where(c.isNotNull())
+            .select("userid", F.year(d).alias("year"), F.month(d).alias("month"), "keyword",
+                    T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period"),
+                    d.alias("d"))
+            .groupBy(*month_keys, "keyword", "is_weekend", "time_period", "d")
+            .agg(F.count(F.lit(1)).alias("n")))
+    days = F.size(F.collect_set("d").over(Window.partitionBy(*month_keys)))
+    cells = (fine.withColumns({"Number_Active_Date": days.cast("long"),
+                               "_len": T.days_in_month(F.col("d"))})
+             .groupBy(*month_keys, "keyword", "is_weekend", "time_period")
+             .agg(F.sum("n").alias("TotalSearch"),
+                  F.max("Number_Active_Date").alias("Number_Active_Date"),
+                  F.max("_len").alias("_len")))
+    order = [F.col("TotalSearch").desc()] + [F.col(k).asc_nulls_last()
+                                             for k in ("keyword", "is_weekend", "time_period")]
+    ranked = cells.withColumn("Rank", F.row_number().over(
+        Window.partitionBy(*month_keys).orderBy(*order)))
+    top = (ranked.where(F.col("Rank") <= 1)
+           .withColumns({"Activeness": T.activeness(F.col("Number_Active_Date")),
+                         "Activeness_month": T.percent_text(F.col("Number_Active_Date"),
+                                                            F.col("_len"))})
+           .withColumnRenamed("keyword", "Most_Search"))
+    out = enrich(top, categories, users, regions)
+    return out.select("location", "userid", "year", "month", "Most_Search",
+                      "Number_Active_Date", "Activeness", "Activeness_month", "is_weekend",
+                      "time_period", "TotalSearch", "Rank", "category", "user_name", "age",
+                      "gender", "subscription_type", "registration_date", "Region", "Time_Zone")

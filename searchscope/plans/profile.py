@@ -213,3 +213,40 @@ SELECT 'region', location, COUNT(*), CAST(SUM(n) AS BIGINT)
 FROM (SELECT location, Region, Time_Zone, COUNT(*) n FROM region_map WHERE location IS NOT NULL
       GROUP BY ALL) GROUP BY location HAVING COUNT(*) > 1
 """
+
+
+def monthly_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per user and calendar month: the month's top cell and active days."""
+    return profile.monthly_profiles(*_inputs(spark, root))
+
+
+MONTHLY_USER_PROFILES_SQL = """
+WITH f AS (SELECT userid, CAST(year(CAST(createdat AS DATE)) AS INTEGER) AS year,
+                  CAST(month(CAST(createdat AS DATE)) AS INTEGER) AS month, keyword,
+                  COALESCE(dayofweek(createdat) IN (0, 6), false) AS is_weekend,
+                  CASE WHEN hour(createdat) < 6 THEN 'Night' WHEN hour(createdat) < 12 THEN 'Morning'
+                       WHEN hour(createdat) < 18 THEN 'Afternoon' ELSE 'Evening' END AS time_period,
+                  CAST(createdat AS DATE) AS d
+           FROM search_log WHERE createdat IS NOT NULL),
+days AS (SELECT userid, year, month, COUNT(DISTINCT d) AS Number_Active_Date,
+                max(day(last_day(d))) AS len FROM f GROUP BY 1, 2, 3),
+cells AS (SELECT userid, year, month, keyword, is_weekend, time_period, COUNT(*) AS TotalSearch
+          FROM f GROUP BY ALL),
+ranked AS (SELECT c.*, d.Number_Active_Date, d.len,
+                  CAST(row_number() OVER (PARTITION BY c.userid, c.year, c.month
+                       ORDER BY TotalSearch DESC, keyword ASC NULLS LAST, is_weekend ASC NULLS LAST,
+                                time_period ASC NULLS LAST) AS INTEGER) AS Rank
+           FROM cells c JOIN days d USING (userid, year, month)),
+cats AS (SELECT DISTINCT Most_Search, category FROM category_map)
+SELECT u.location, t.userid, t.year, t.month, t.keyword AS Most_Search, t.Number_Active_Date,
+       printf('%.2f', t.Number_Active_Date / 30 * 100) AS Activeness,
+       printf('%.2f', t.Number_Active_Date / t.len * 100) AS Activeness_month,
+       t.is_weekend, t.time_period, t.TotalSearch, t.Rank, c.category, u.user_name, u.age,
+       u.gender, u.subscription_type, TRY_CAST(trim(u.registration_date) AS DATE) AS registration_date,
+       r.Region, r.Time_Zone
+FROM ranked t
+LEFT JOIN cats c ON c.Most_Search = t.keyword
+JOIN user_map u ON u.userid = t.userid
+JOIN region_map r ON r.location = u.location
+WHERE t.Rank = 1
+"""
