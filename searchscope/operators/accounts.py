@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchscope.functions.text import code_points, is_blank, is_email
+from searchscope.session import checkpoint_root
 
 MIN_PASSWORD_CHARS = 6
 
@@ -86,6 +87,7 @@ def admit_signups_serial(signups: DataFrame, accounts: DataFrame,
     ``email_taken`` when an account or an earlier admitted signup holds its
     email, otherwise ``username_taken``.
     """
+    checkpoint_root(signups.sparkSession)
     flagged = _mark_taken(_valid(signups), accounts)
     live = flagged.where(F.col("_taken").isNull()).select(
         "request_id", "email", "username", "_order")

@@ -39,6 +39,11 @@ def build_session(master: str = "local[*]", app_name: str = "searchscope",
     return builder.getOrCreate()
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory, set from ``spark.checkpoint.dir`` if needed."""
+    return _checkpoint_root(spark)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
