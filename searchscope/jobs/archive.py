@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -28,14 +30,39 @@ def _write_partitioned(df: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy("year", "month", "day").parquet(path))
 
 
+def _boundary_rows(spark: SparkSession, log: DataFrame, archive_path: str, mark) -> DataFrame:
+    """Rows stamped exactly at the mark that the archive does not hold yet.
+
+    A multiset difference: a repeated row archived once but stored twice
+    contributes its second copy.  Only the mark's own date folder is read.
+    """
+    at_mark = log.where(F.col("createdat") == F.lit(mark).cast("timestamp_ntz"))
+    if not spark._jvm.org.apache.hadoop.fs.Path(archive_path).getFileSystem(
+            spark._jsc.hadoopConfiguration()).exists(
+            spark._jvm.org.apache.hadoop.fs.Path(archive_path)):
+        return at_mark
+    archived = (archive_window(spark, archive_path, mark, mark + dt.timedelta(microseconds=1))
+                .select(*ARCHIVE_COLUMNS))
+    missing = at_mark.select(*ARCHIVE_COLUMNS).exceptAll(archived)
+    return missing.withColumn("cassandra_timestamp", F.lit(None).cast("timestamp_ntz"))
+
+
 def stage_and_publish(spark: SparkSession, log: DataFrame, store: CheckpointStore,
-                      archive_path: str, job: int = ARCHIVE_JOB):
-    """Steps 1-3 of the batch protocol: plan, stage and publish, without committing."""
-    batch = plan_batch(store, log, job)
+                      archive_path: str, job: int = ARCHIVE_JOB, inclusive: bool = False):
+    """Steps 1-3 of the batch protocol: plan, stage and publish, without committing.
+
+    ``inclusive`` resumes at the mark itself (``>=``) but adds only boundary
+    rows the archive does not already hold, so rows that arrived late with
+    exactly the mark's event time are archived once instead of skipped.
+    """
+    batch = plan_batch(store, log, job, inclusive=inclusive)
     if batch is None:
         return None, None
-    staged = stage_batch(store, batch, rows_between(log, batch.lower, batch.upper),
-                         _write_partitioned)
+    rows = rows_between(log, batch.lower, batch.upper)
+    if inclusive and batch.lower is not None:
+        boundary = _boundary_rows(spark, log, archive_path, batch.lower)
+        rows = rows.unionByName(boundary.select(*rows.columns))
+    staged = stage_batch(store, batch, rows, _write_partitioned)
     if not store.is_published(batch):
         move_tree(spark, staged.staging, archive_path)
         store.record_published(batch)
@@ -43,13 +70,14 @@ def stage_and_publish(spark: SparkSession, log: DataFrame, store: CheckpointStor
 
 
 def archive_incremental(spark: SparkSession, log: DataFrame, store: CheckpointStore,
-                        archive_path: str, job: int = ARCHIVE_JOB) -> Batch | None:
+                        archive_path: str, job: int = ARCHIVE_JOB,
+                        inclusive: bool = False) -> Batch | None:
     """Append rows newer than the job's mark to the archive, then record the new mark.
 
     An empty batch writes nothing and keeps the mark.  A rerun after a stop
     at any step finishes the pending batch instead of appending it again.
     """
-    batch, staged = stage_and_publish(spark, log, store, archive_path, job)
+    batch, staged = stage_and_publish(spark, log, store, archive_path, job, inclusive)
     if batch is not None:
         store.commit(batch, staged)
     return batch

@@ -181,9 +181,14 @@ class CheckpointStore:
         self._put("published", batch.batch_id, {"batch_id": batch.batch_id})
 
     def commit(self, batch: Batch, staged: Staged) -> None:
-        """Record the batch's mark and row count; the last step of a batch."""
+        """Record the batch's mark and row count; the last step of a batch.
+
+        A batch that turned out empty (an inclusive check at the mark that
+        found nothing new) is closed at its lower bound, so the mark stays.
+        """
+        last = staged.max_value if staged.max_value is not None else batch.lower
         self._put("commits", batch.batch_id,
-                  {"id": batch.job, "last_etl_time": staged.max_value,
+                  {"id": batch.job, "last_etl_time": last,
                    "num_records_processed": staged.rows, "batch_id": batch.batch_id})
 
     def new_attempt(self, batch: Batch) -> str:
@@ -203,17 +208,19 @@ def _decode(obj: dict):
 
 
 def plan_batch(store: CheckpointStore, source: DataFrame, job: int,
-               column: str = "createdat") -> Batch | None:
+               column: str = "createdat", inclusive: bool = False) -> Batch | None:
     """Reuse the pending batch of the current mark, or fix a new bound.
 
-    Returns None when the source is empty or holds nothing after the mark.
+    Returns None when the source is empty or holds nothing after the mark
+    (nothing at or after it when ``inclusive``).
     """
     mark = store.mark(job)
     pending = store.open_batch(job, mark)
     if pending is not None:
         return pending
     upper = source.agg(F.max(column)).first()[0]
-    if upper is None or (mark is not None and upper <= mark):
+    if upper is None or (mark is not None and (upper < mark or (upper == mark
+                                                                 and not inclusive))):
         return None
     return store.open_new_batch(job, mark, upper)
 

@@ -163,7 +163,10 @@ def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, check
 
 def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS) -> DataFrame:
     """An ingest output table (events, or rejects with ``INGEST_REJECTS``): every
-    published micro-batch, without the batch column."""
+    published micro-batch, without the batch column; empty before the first batch."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
 
 

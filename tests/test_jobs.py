@@ -179,3 +179,22 @@ def test_lookup_users_by_each_key(spark, sf001):
         got = lookup_users(accts, some.select(by), by)
         assert sorted(got.collect()) == sorted(some.collect())
         assert "password" not in got.columns
+
+
+def test_inclusive_archive_takes_late_boundary_rows_once(spark, log):
+    base = work_dir(spark, "t-inclusive")
+    store = CheckpointStore(spark, f"{base}/ckpt")
+    archive.archive_incremental(spark, log, store, f"{base}/a")
+    mark = store.mark(1001)
+    # A made-up late arrival stamped exactly at the mark, plus a copy of a row already there.
+    late = spark.createDataFrame([("late-user", mark, mark, "late keyword", "tv")],
+                                 schemas.SEARCH_LOG)
+    grown = log.unionByName(late)
+    assert archive.archive_incremental(spark, grown, store, f"{base}/a") is None
+    assert archive.archive_incremental(spark, grown, store, f"{base}/a", inclusive=True)
+    got = archive.read_archive(spark, f"{base}/a")
+    assert _sorted(got, ARCHIVE_COLS) == _sorted(grown, ARCHIVE_COLS)
+    # Nothing new at or after the mark: a further inclusive run adds nothing.
+    archive.archive_incremental(spark, grown, store, f"{base}/a", inclusive=True)
+    assert archive.read_archive(spark, f"{base}/a").count() == grown.count()
+    assert store.mark(1001) == mark
