@@ -68,14 +68,18 @@ def search_counts(log: DataFrame, grain: str = "context",
     """
     keys = _cell_keys(grain)
     c = F.col("createdat")
-    fine = log.select(
+    # Month and weekend flag are functions of the date, so the partial
+    # aggregate groups by (user, keyword, period, date) and derives them after
+    # the shuffle; fewer columns cross the network.
+    base = ["userid", "keyword"] + (["time_period"] if grain == "context" else [])
+    fine = (log.select(
         "userid",
         (keyword if keyword is not None else F.col("keyword")).alias("keyword"),
-        T.activity_month(c).alias("month"),
-        T.is_weekend(c).alias("is_weekend"),
         T.time_period(c).alias("time_period"),
         T.activity_date(c).alias("d"),
-    ).groupBy(*keys, "d").agg(F.count(F.lit(1)).alias("n"))
+    ).groupBy(*base, "d").agg(F.count(F.lit(1)).alias("n"))
+        .withColumns({"month": F.month("d"),
+                      "is_weekend": F.coalesce(F.dayofweek("d").isin(1, 7), F.lit(False))}))
     # One exchange by user serves the day count, the cell totals and the
     # ranking window: each is keyed by userid or a superset of it.
     days = F.size(F.collect_set("d").over(Window.partitionBy("userid")))
