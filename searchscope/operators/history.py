@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from searchscope.functions.text import capitalise_first, is_blank
 from searchscope.operators.ordering import number_within
-from pyspark.sql.types import ArrayType
-
 from searchscope.schemas import HISTORY_ENTRY
 
 SEARCH_TYPES = ["movie", "tv", "person"]
@@ -54,6 +53,17 @@ def write_validated(validated: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("status").parquet(path))
 
 
+def clean_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table written by ``write_validated``: valid documents only."""
+    return spark.read.parquet(f"{path}/status=clean").select(*DOCUMENT_COLUMNS)
+
+
+def quarantined_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine table written by ``write_validated``: rejects with their reason."""
+    return spark.read.parquet(f"{path}/status=quarantine").select(*DOCUMENT_COLUMNS,
+                                                                   "reject_reason")
+
+
 def known_user_searches(docs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Documents whose user has an account."""
     ids = accounts.select(F.col("_id").alias("_account"))

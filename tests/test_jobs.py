@@ -198,3 +198,16 @@ def test_inclusive_archive_takes_late_boundary_rows_once(spark, log):
     archive.archive_incremental(spark, grown, store, f"{base}/a", inclusive=True)
     assert archive.read_archive(spark, f"{base}/a").count() == grown.count()
     assert store.mark(1001) == mark
+
+
+def test_validated_documents_split_into_clean_and_quarantine(spark, sf001):
+    from searchscope.operators import history
+    validated = history.validate_searches(read_table(spark, sf001, "search_documents"),
+                                          dt.datetime(2024, 11, 4))
+    path = work_dir(spark, "t-validated")
+    history.write_validated(validated, path)
+    clean = history.clean_documents(spark, path)
+    quarantine = history.quarantined_documents(spark, path)
+    assert clean.count() == validated.where(F.col("reject_reason").isNull()).count()
+    assert quarantine.where(F.col("reject_reason").isNull()).count() == 0
+    assert clean.count() + quarantine.count() == validated.count()
