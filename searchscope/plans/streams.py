@@ -71,9 +71,11 @@ def stream_validate_documents(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream-validate")
     jobs.run_available_now(jobs.start_validate(_changes(spark, root), f"{base}/clean",
                                                f"{base}/quarantine", f"{base}/checkpoints"))
-    clean = spark.read.parquet(f"{base}/clean").select(
+    clean = jobs.read_ingested(spark, f"{base}/clean", jobs.CLEAN_DOCUMENTS).select(
         "seq", "_id", F.lit(None).cast(StringType()).alias("reject_reason"))
-    quarantine = spark.read.parquet(f"{base}/quarantine").select("seq", "_id", "reject_reason")
+    quarantine = jobs.read_ingested(spark, f"{base}/quarantine",
+                                    jobs.QUARANTINED_DOCUMENTS).select("seq", "_id",
+                                                                       "reject_reason")
     return clean.unionByName(quarantine)
 
 
@@ -104,4 +106,4 @@ def relay_and_ingest_direct(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "direct-ingest")
     jobs.run_available_now(jobs.start_direct_ingest(
         _changes(spark, root), f"{base}/events", f"{base}/rejects", f"{base}/checkpoints"))
-    return spark.read.parquet(f"{base}/events")
+    return jobs.read_ingested(spark, f"{base}/events", jobs.DIRECT_EVENTS)

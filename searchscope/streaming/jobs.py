@@ -28,7 +28,8 @@ ship_with_tasks(sys.modules[__name__])
 
 KEPT_OPERATIONS = ["insert", "update", "delete", "replace"]
 
-# The event table and reject output written by topic ingest.
+# The event table and reject output written by topic ingest, and the tables
+# written from the change feed.
 INGESTED_EVENTS = StructType([
     StructField("partition", IntegerType(), True), StructField("offset", LongType(), True),
     StructField("userid", StringType(), True), StructField("createdat", TimestampNTZType(), True),
@@ -37,6 +38,17 @@ INGESTED_EVENTS = StructType([
 INGEST_REJECTS = StructType([
     StructField("partition", IntegerType(), True), StructField("offset", LongType(), True),
     StructField("reason", StringType(), True), StructField("raw", StringType(), True)])
+DIRECT_EVENTS = StructType([
+    StructField("seq", LongType(), True), StructField("userid", StringType(), True),
+    StructField("createdat", TimestampNTZType(), True), StructField("keyword", StringType(), True),
+    StructField("searchtype", StringType(), True),
+    StructField("cassandra_timestamp", TimestampNTZType(), True)])
+DIRECT_REJECTS = StructType([
+    StructField("seq", LongType(), True), StructField("reason", StringType(), True),
+    StructField("_id", StringType(), True)])
+CLEAN_DOCUMENTS = StructType([StructField("seq", LongType(), True)] + SEARCH_DOCUMENT.fields)
+QUARANTINED_DOCUMENTS = StructType(CLEAN_DOCUMENTS.fields
+                                   + [StructField("reject_reason", StringType(), True)])
 EVENT_COLUMNS = ["userid", "createdat", "keyword", "searchtype"]
 PAYLOAD = ["userid", "searchtype", "keyword", "createdat"]
 
@@ -131,34 +143,42 @@ def _publish_batch(spark, df: DataFrame, target_root: str, staging_root: str,
     rename_dir(spark, staging, target)
 
 
-def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, checkpoint: str,
-                 trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """Append accepted messages to the event table and the rest to the reject output.
+def start_split(stream: DataFrame, prepare, outputs: dict, checkpoint: str,
+                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """One streaming query whose micro-batches feed several outputs.
 
-    One query decodes each micro-batch once: the decoded batch is persisted
-    for the two writes, and each output is published per batch id, so a
-    replayed micro-batch (after a failure) adds nothing and a bad message
-    never stops the job.  Read either table with ``read_ingested``.
+    ``prepare(batch)`` derives the shared rows once (persisted for the
+    writes); ``outputs`` maps an output folder to a function selecting its
+    rows.  Each output is published per batch id, so a replayed micro-batch
+    adds nothing anywhere and the source is read once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
+        shared = prepare(batch).persist()
         try:
-            spark = batch.sparkSession
-            accepted = with_ingest_time(
-                decoded.where(F.col("reason").isNull())
-                .select("partition", "offset", *EVENT_COLUMNS))
-            rejected = (decoded.where(F.col("reason").isNotNull())
-                        .select("partition", "offset", "reason", "raw"))
-            _publish_batch(spark, accepted, events_path, f"{checkpoint}/staging/events",
-                           batch_id)
-            _publish_batch(spark, rejected, rejects_path, f"{checkpoint}/staging/rejects",
-                           batch_id)
+            for i, (path, select) in enumerate(outputs.items()):
+                _publish_batch(batch.sparkSession, select(shared), path,
+                               f"{checkpoint}/staging/{i}", batch_id)
         finally:
-            decoded.unpersist()
+            shared.unpersist()
+
+    return (stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", f"{checkpoint}/query").trigger(**trigger).start())
+
 
-    query = (messages.writeStream.foreachBatch(write)
-             .option("checkpointLocation", f"{checkpoint}/ingest").trigger(**trigger).start())
-    return [query]
+def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, checkpoint: str,
+                 trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Append accepted messages to the event table and the rest to the reject output.
+
+    Each micro-batch is decoded once and feeds both outputs; a bad message
+    never stops the job.  Read either table with ``read_ingested``.
+    """
+    outputs = {
+        events_path: lambda d: with_ingest_time(
+            d.where(F.col("reason").isNull()).select("partition", "offset", *EVENT_COLUMNS)),
+        rejects_path: lambda d: d.where(F.col("reason").isNotNull()).select(
+            "partition", "offset", "reason", "raw"),
+    }
+    return [start_split(messages, decode_messages, outputs, checkpoint, trigger)]
 
 
 def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS) -> DataFrame:
@@ -227,13 +247,13 @@ def validated_documents(changes: DataFrame) -> DataFrame:
 def start_validate(changes: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
                    trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Append valid documents to the clean table and invalid ones, with reason, to quarantine."""
-    checked = validated_documents(changes)
     doc_cols = ["seq"] + [f.name for f in SEARCH_DOCUMENT.fields]
-    return [start(checked.where(F.col("reject_reason").isNull()).select(*doc_cols),
-                  clean_path, f"{checkpoint}/clean", trigger),
-            start(checked.where(F.col("reject_reason").isNotNull())
-                  .select(*doc_cols, "reject_reason"),
-                  quarantine_path, f"{checkpoint}/quarantine", trigger)]
+    outputs = {
+        clean_path: lambda d: d.where(F.col("reject_reason").isNull()).select(*doc_cols),
+        quarantine_path: lambda d: d.where(F.col("reject_reason").isNotNull())
+        .select(*doc_cols, "reject_reason"),
+    }
+    return [start_split(changes, validated_documents, outputs, checkpoint, trigger)]
 
 
 # -- change feed straight into the event table ----------------------------------------
@@ -247,12 +267,12 @@ def direct_events(changes: DataFrame) -> DataFrame:
 def start_direct_ingest(changes: DataFrame, events_path: str, rejects_path: str,
                         checkpoint: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Kept changes become event rows; those without user or time go to the reject output."""
-    rows = direct_events(changes)
-    events = with_ingest_time(rows.where(F.col("_usable")).select(
-        "seq", F.col("userId").alias("userid"), F.col("createdAt").alias("createdat"),
-        "keyword", F.col("searchType").alias("searchtype")))
-    rejects = rows.where(~F.col("_usable")).select(
-        "seq", F.when(is_blank(F.col("userId")), "missing_user").otherwise("missing_time")
-        .alias("reason"), "_id")
-    return [start(events, events_path, f"{checkpoint}/events", trigger),
-            start(rejects, rejects_path, f"{checkpoint}/rejects", trigger)]
+    outputs = {
+        events_path: lambda d: with_ingest_time(d.where(F.col("_usable")).select(
+            "seq", F.col("userId").alias("userid"), F.col("createdAt").alias("createdat"),
+            "keyword", F.col("searchType").alias("searchtype"))),
+        rejects_path: lambda d: d.where(~F.col("_usable")).select(
+            "seq", F.when(is_blank(F.col("userId")), "missing_user").otherwise("missing_time")
+            .alias("reason"), "_id"),
+    }
+    return [start_split(changes, direct_events, outputs, checkpoint, trigger)]

@@ -177,6 +177,8 @@ def test_direct_ingest_rejects_unusable(spark):
     jobs.run_available_now(jobs.start_direct_ingest(
         read_change_feed(spark, f"{base}/feed"), f"{base}/events", f"{base}/rejects",
         f"{base}/ckpt"))
-    assert [r.seq for r in spark.read.parquet(f"{base}/events").collect()] == [1]
-    rej = {r.seq: r.reason for r in spark.read.parquet(f"{base}/rejects").collect()}
+    events = jobs.read_ingested(spark, f"{base}/events", jobs.DIRECT_EVENTS)
+    assert [r.seq for r in events.collect()] == [1]
+    rej = {r.seq: r.reason
+           for r in jobs.read_ingested(spark, f"{base}/rejects", jobs.DIRECT_REJECTS).collect()}
     assert rej == {2: "missing_user", 3: "missing_time"}
