@@ -108,7 +108,9 @@ def registration_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
 
 REGISTRATION_COHORT_ACTIVITY_SQL = """
 WITH c AS (SELECT DISTINCT userid,
-                  strftime(try_strptime(trim(registration_date), '%Y-%m-%d'), '%Y-%m') AS cohort
+                  CASE WHEN regexp_full_match(trim(registration_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN strftime(try_strptime(trim(registration_date), '%Y-%m-%d'), '%Y-%m')
+                  END AS cohort
            FROM user_map),
 m AS (SELECT userid, CAST(year(CAST(createdat AS DATE)) AS INTEGER) AS year,
              CAST(month(CAST(createdat AS DATE)) AS INTEGER) AS month, COUNT(*) AS n

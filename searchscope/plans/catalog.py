@@ -64,7 +64,8 @@ WITH c AS (SELECT *, CASE WHEN length(release_date) > 0 THEN release_date
 SELECT snapshot_id, position,
   CASE WHEN length(title) > 0 THEN title ELSE name END AS display_title,
   split_part(dt, '-', 1) AS year,
-  strftime(try_strptime(dt, '%Y-%m-%d'), '%B %-d, %Y') AS long_date,
+  CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN strftime(try_strptime(dt, '%Y-%m-%d'), '%B %-d, %Y') END AS long_date,
   CASE WHEN adult THEN '18+' ELSE 'PG-13' END AS rating,
   CASE WHEN length(overview) <= 200 THEN overview ELSE substr(overview, 1, 200) || '...' END
     AS overview_short,
