@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # An email: characters that are neither '@' nor white space, '@', more such
 # characters, a dot, and more such characters, anchored at both ends.  White
-# space covers Unicode separators as well as ASCII space, tab and line breaks.
-EMAIL_PATTERN = r"\A[^@\s\p{Z}]+@[^@\s\p{Z}]+\.[^@\s\p{Z}]+\z"
+# space covers Unicode separators as well as ASCII space, tab and line breaks
+# (including the next-line character U+0085).
+EMAIL_PATTERN = r"\A[^@\s\p{Z}\x{85}]+@[^@\s\p{Z}\x{85}]+\.[^@\s\p{Z}\x{85}]+\z"
 
 
 def is_blank(c: Column) -> Column:

@@ -25,7 +25,7 @@ def validate_signups(spark: SparkSession, root: str) -> DataFrame:
     return accounts.validate_signups(read_table(spark, root, "signups"))
 
 
-_EMAIL_RE = r"[^@\s\p{Z}]+@[^@\s\p{Z}]+\.[^@\s\p{Z}]+"
+_EMAIL_RE = r"[^@\s\p{Z}\x{85}\x{0B}]+@[^@\s\p{Z}\x{85}\x{0B}]+\.[^@\s\p{Z}\x{85}\x{0B}]+"
 
 _SIGNUP_REASON_SQL = f"""
 CASE WHEN email IS NULL OR length(email) = 0 OR password IS NULL OR length(password) = 0

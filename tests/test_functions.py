@@ -47,12 +47,14 @@ def test_signup_rules(spark):
             (6, dt.datetime(2024, 9, 1), "a@b.co", "\U0001F600" * 5, "fay"),
             (7, dt.datetime(2024, 9, 1), "a@b.co", "\U0001F600" * 6, "gus"),
             (8, dt.datetime(2024, 9, 1), "", "123456", "hal"),
-            (9, dt.datetime(2024, 9, 1), "a@b.co", "123456", None)]
+            (9, dt.datetime(2024, 9, 1), "a@b.co", "123456", None),
+            (10, dt.datetime(2024, 9, 1), "a@b.co\u0085", "123456", "ivy"),
+            (11, dt.datetime(2024, 9, 1), "a@b\u00a0c.co", "123456", "jo")]
     got = {r.request_id: r.reject_reason for r in accounts.validate_signups(
         spark.createDataFrame(rows, schemas.SIGNUPS)).collect()}
     assert got == {1: None, 2: "invalid_email", 3: "invalid_email", 4: "invalid_email",
                    5: "invalid_email", 6: "short_password", 7: None, 8: "missing_field",
-                   9: "missing_field"}
+                   9: "missing_field", 10: "invalid_email", 11: "invalid_email"}
 
 
 def test_document_rules(spark):
