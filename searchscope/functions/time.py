@@ -15,6 +15,12 @@ EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime, built from its text so that
+    neither the Python process's nor the session's time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_of_week(c: Column) -> Column:
     """1 is Sunday, 7 is Saturday; null stays null."""
     return F.dayofweek(c)
@@ -94,5 +100,5 @@ def previous_month(c: Column) -> Column:
 
 def with_ingest_time(df, now=None, column: str = "cassandra_timestamp"):
     """Stamp rows with their arrival time: the micro-batch or query clock, or ``now``."""
-    stamp = F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz")
+    stamp = F.localtimestamp() if now is None else wall_clock(now)
     return df.withColumn(column, stamp)

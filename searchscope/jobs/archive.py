@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from searchscope.functions.time import with_date_parts
+from searchscope.functions.time import wall_clock, with_date_parts
 from searchscope.jobs.store import (Batch, CheckpointStore, move_tree, plan_batch,
                                     stage_batch)
 from searchscope.operators.cursor import ARCHIVE_JOB, rows_between
@@ -36,7 +36,7 @@ def _boundary_rows(spark: SparkSession, log: DataFrame, archive_path: str, mark)
     A multiset difference: a repeated row archived once but stored twice
     contributes its second copy.  Only the mark's own date folder is read.
     """
-    at_mark = log.where(F.col("createdat") == F.lit(mark).cast("timestamp_ntz"))
+    at_mark = log.where(F.col("createdat") == wall_clock(mark))
     if not spark._jvm.org.apache.hadoop.fs.Path(archive_path).getFileSystem(
             spark._jsc.hadoopConfiguration()).exists(
             spark._jvm.org.apache.hadoop.fs.Path(archive_path)):
@@ -92,7 +92,7 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
 def archive_window(spark: SparkSession, archive_path: str, start, end) -> DataFrame:
     """Archived rows with event time in ``[start, end)``, pruned to the needed days."""
     df = read_archive(spark, archive_path)
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = wall_clock(start), wall_clock(end)
     days = F.make_date("year", "month", "day")
     return df.where((days >= F.to_date(lo)) & (days <= F.to_date(hi))
                     & (F.col("createdat") >= lo) & (F.col("createdat") < hi))

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchscope.functions.time import wall_clock
+
 ARCHIVE_JOB = 1001
 EXPORT_JOB = 1002
 
@@ -59,7 +61,7 @@ def rows_since(log: DataFrame, mark: dt.datetime | None, inclusive: bool = False
     """Rows past the mark (``>``, or ``>=`` when inclusive); every row without a mark."""
     if mark is None:
         return log
-    c, m = F.col(column), F.lit(mark).cast("timestamp_ntz")
+    c, m = F.col(column), wall_clock(mark)
     return log.where(c >= m if inclusive else c > m)
 
 
@@ -67,9 +69,9 @@ def rows_between(log: DataFrame, lower: dt.datetime | None, upper: dt.datetime |
                  column: str = "createdat") -> DataFrame:
     """The batch ``(lower, upper]``: after the mark and no later than the fixed bound."""
     c = F.col(column)
-    cond = F.lit(True) if upper is None else c <= F.lit(upper).cast("timestamp_ntz")
+    cond = F.lit(True) if upper is None else c <= wall_clock(upper)
     if lower is not None:
-        cond = cond & (c > F.lit(lower).cast("timestamp_ntz"))
+        cond = cond & (c > wall_clock(lower))
     return log.where(cond)
 
 
@@ -99,7 +101,7 @@ def late_rows(log: DataFrame, checkpoints: DataFrame, job: int = EXPORT_JOB) ->
     if not marks:
         return log.select(*log.columns, F.lit(None).cast("timestamp_ntz").alias("covering_mark"),
                           F.lit(None).cast("timestamp_ntz").alias("run_horizon")).limit(0)
-    arr = F.array(*[F.lit(m).cast("timestamp_ntz") for m in marks])
+    arr = F.array(*[wall_clock(m) for m in marks])
     window = F.size(F.filter(arr, lambda m: m < F.col("createdat")))
     indexed = log.where(F.col("createdat").isNotNull()).withColumn("_window", window)
     firsts = indexed.groupBy("_window").agg(F.min("cassandra_timestamp").alias("_first"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from searchscope.functions.text import capitalise_first, is_blank
+from searchscope.functions.time import wall_clock
 from searchscope.operators.ordering import number_within
 from searchscope.schemas import HISTORY_ENTRY
 
@@ -37,7 +38,7 @@ def document_reject_reason(doc: str | None = None):
 def validate_searches(docs: DataFrame, now: dt.datetime) -> DataFrame:
     """Every document with ``reject_reason``; a null ``createdAt`` defaults to ``now``."""
     return docs.select(
-        *[F.coalesce(F.col("createdAt"), F.lit(now).cast("timestamp_ntz")).alias("createdAt")
+        *[F.coalesce(F.col("createdAt"), wall_clock(now)).alias("createdAt")
           if c == "createdAt" else F.col(c) for c in DOCUMENT_COLUMNS],
         document_reject_reason().alias("reject_reason"))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchscope import schemas
+from searchscope.functions.time import wall_clock
 from searchscope.jobs import archive, export
 from searchscope.jobs.profile import (read_profiles, run_profile_job, write_dimensions,
                                       write_profiles)
@@ -35,7 +36,7 @@ def test_incremental_runs_add_up_to_full_load(spark, log):
     base = work_dir(spark, "t-archive")
     store = CheckpointStore(spark, f"{base}/ckpt")
     middle = dt.datetime(2024, 10, 1)
-    early = log.where(F.col("createdat") <= F.lit(middle).cast("timestamp_ntz"))
+    early = log.where(F.col("createdat") <= wall_clock(middle))
     assert archive.archive_incremental(spark, early, store, f"{base}/a") is not None
     assert store.mark(1001) == early.agg(F.max("createdat")).first()[0]
     assert archive.archive_incremental(spark, log, store, f"{base}/a") is not None
@@ -78,8 +79,8 @@ def test_archive_prunes_date_folders(spark, log):
                                     dt.datetime(2024, 9, 12))
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
-    expected = log.where((F.col("createdat") >= F.lit(dt.datetime(2024, 9, 10)))
-                         & (F.col("createdat") < F.lit(dt.datetime(2024, 9, 12))))
+    expected = log.where((F.col("createdat") >= wall_clock(dt.datetime(2024, 9, 10)))
+                         & (F.col("createdat") < wall_clock(dt.datetime(2024, 9, 12))))
     assert window.count() == expected.count()
 
 

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from searchscope.functions.time import wall_clock
 from searchscope.session import work_dir
 from searchscope.sources import read_table, table_path
 from searchscope.streaming import jobs
@@ -104,7 +105,7 @@ def test_ingest_deduplicated(spark, root, expected):
 def test_ingest_resume_equals_one_run(spark, root):
     base = work_dir(spark, "test-resume")
     topic = read_table(spark, root, "topic_messages")
-    cut = F.col("timestamp") < F.lit(dt.datetime(2024, 10, 1)).cast("timestamp_ntz")
+    cut = F.col("timestamp") < wall_clock(dt.datetime(2024, 10, 1))
     topic.where(cut).write.parquet(f"{base}/topic")
     args = (f"{base}/events", f"{base}/rejects", f"{base}/ckpt")
     jobs.run_available_now(jobs.start_ingest(read_topic(spark, f"{base}/topic"), *args))
@@ -146,7 +147,7 @@ def test_relay_messages(spark, root):
 def test_relay_resume_publishes_rest_once(spark, root):
     base = work_dir(spark, "test-relay-resume")
     feed = read_table(spark, root, "change_feed")
-    cut = F.col("cluster_time") < F.lit(dt.datetime(2024, 10, 1)).cast("timestamp_ntz")
+    cut = F.col("cluster_time") < wall_clock(dt.datetime(2024, 10, 1))
     feed.where(cut).write.parquet(f"{base}/feed")
     for _ in range(2):
         q = jobs.start_relay(read_change_feed(spark, f"{base}/feed"), f"{base}/topic",
