@@ -47,11 +47,12 @@ def write_validated(validated: DataFrame, path: str) -> None:
     """Write valid documents and the quarantine in one pass.
 
     ``<path>/status=clean`` holds the valid documents and
-    ``<path>/status=quarantine`` the rejects with their reason.
+    ``<path>/status=quarantine`` the rejects with their reason.  The folder
+    must not exist yet; earlier output is never replaced.
     """
     (validated.withColumn("status", F.when(F.col("reject_reason").isNull(), "clean")
                           .otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("errorifexists").partitionBy("status").parquet(path))
 
 
 def clean_documents(spark: SparkSession, path: str) -> DataFrame:
