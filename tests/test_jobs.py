@@ -212,3 +212,15 @@ def test_validated_documents_split_into_clean_and_quarantine(spark, sf001):
     assert clean.count() == validated.where(F.col("reject_reason").isNull()).count()
     assert quarantine.where(F.col("reject_reason").isNull()).count() == 0
     assert clean.count() + quarantine.count() == validated.count()
+
+
+def test_republish_with_key_adds_nothing(spark, sf001):
+    prof = profile.user_profiles(*(read_table(spark, sf001, n) for n in
+                                   ("search_log", "category_map", "user_map", "region_map")))
+    base = work_dir(spark, "t-republish")
+    write_profiles(prof, f"{base}/p", 11)
+    target = {"path": f"{base}/wh"}
+    keys = ["userid", "month", "Most_Search", "location"]
+    first = publish_profiles(spark, f"{base}/p", 11, "parquet", target, skip_existing=keys).first()
+    again = publish_profiles(spark, f"{base}/p", 11, "parquet", target, skip_existing=keys).first()
+    assert first.rows_added == prof.count() and again.rows_added == 0
