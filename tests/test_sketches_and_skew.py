@@ -140,3 +140,21 @@ def test_delete_history_split_path(spark, root):
     df = history.delete_history(read_table(spark, root, "search_documents"),
                                 read_table(spark, root, "api_requests"), target_rows=2)
     assert_matches_sql(df, root, history_plans.DELETE_HISTORY_SQL)
+
+
+def test_filled_profile_changes_only_null_categories(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    plain = profile_rows(spark, root, fill=False)
+    filled = profile_rows(spark, root, fill=True)
+    assert len(plain) == len(filled)
+    kept = Counter(tuple(r) for r in plain if r.category is not None)
+    assert not kept - Counter(tuple(r) for r in filled)
+    assert sum(r.category is None for r in filled) < sum(r.category is None for r in plain)
+
+
+def profile_rows(spark, root, fill):
+    from searchscope.plans import profile as profile_plans
+    from searchscope.plans import sketches as sketch_queries
+    df = (sketch_queries.profile_with_predicted_categories(spark, root) if fill
+          else profile_plans.user_profiles(spark, root))
+    return df.collect()
