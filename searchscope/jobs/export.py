@@ -40,14 +40,19 @@ def full_export_path(root: str, run_date: dt.date) -> str:
 
 
 def export_incremental(spark: SparkSession, log: DataFrame, store: CheckpointStore,
-                       root: str, run_date: dt.date, job: int = EXPORT_JOB
-                       ) -> tuple[Batch | None, str | None]:
+                       root: str, run_date: dt.date, job: int = EXPORT_JOB,
+                       recover: bool = False) -> tuple[Batch | None, str | None]:
     """Export rows after the job's mark as headered CSV for the run date, then commit.
 
-    Returns the batch and its folder, or ``(None, None)`` for an empty batch,
-    which writes nothing and records nothing.
+    With ``recover`` and no stored mark, the cursor is recovered from the
+    exports themselves (the last-named export of this month, else last
+    month).  Returns the batch and its folder, or ``(None, None)`` for an
+    empty batch, which writes nothing and records nothing.
     """
-    batch = plan_batch(store, log, job)
+    fallback = None
+    if recover and store.mark(job) is None:
+        fallback = recover_mark(spark, root, run_date).first()["recovered_mark"]
+    batch = plan_batch(store, log, job, fallback_mark=fallback)
     if batch is None:
         return None, None
     staged = stage_batch(store, batch, rows_between(log, batch.lower, batch.upper),

@@ -208,13 +208,18 @@ def _decode(obj: dict):
 
 
 def plan_batch(store: CheckpointStore, source: DataFrame, job: int,
-               column: str = "createdat", inclusive: bool = False) -> Batch | None:
+               column: str = "createdat", inclusive: bool = False,
+               fallback_mark=None) -> Batch | None:
     """Reuse the pending batch of the current mark, or fix a new bound.
 
-    Returns None when the source is empty or holds nothing after the mark
-    (nothing at or after it when ``inclusive``).
+    ``fallback_mark`` stands in when the store holds no mark for the job
+    (for example one recovered from earlier output).  Returns None when the
+    source is empty or holds nothing after the mark (nothing at or after it
+    when ``inclusive``).
     """
     mark = store.mark(job)
+    if mark is None:
+        mark = fallback_mark
     pending = store.open_batch(job, mark)
     if pending is not None:
         return pending

@@ -224,3 +224,19 @@ def test_republish_with_key_adds_nothing(spark, sf001):
     first = publish_profiles(spark, f"{base}/p", 11, "parquet", target, skip_existing=keys).first()
     again = publish_profiles(spark, f"{base}/p", 11, "parquet", target, skip_existing=keys).first()
     assert first.rows_added == prof.count() and again.rows_added == 0
+
+
+def test_export_recovers_its_mark_when_the_store_is_lost(spark, log):
+    base = work_dir(spark, "t-export-recover")
+    middle = wall_clock(dt.datetime(2024, 10, 15))
+    early = log.where(F.col("createdat") <= middle)
+    export.export_incremental(spark, early, CheckpointStore(spark, f"{base}/c1"), f"{base}/x",
+                              dt.date(2024, 11, 3))
+    # A new, empty store: without recovery everything would be exported again.
+    _, folder = export.export_incremental(spark, log, CheckpointStore(spark, f"{base}/c2"),
+                                          f"{base}/x", dt.date(2024, 11, 4), recover=True)
+    again = export.read_export(spark, folder)
+    # The recovered mark is the latest time in the first export, so the second
+    # holds exactly the rows after the cut.
+    assert again.count() == log.where(F.col("createdat") > middle).count()
+    assert again.where(F.col("createdat") <= "2024-10-15 00:00:00.000000").count() == 0
