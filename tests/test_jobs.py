@@ -240,3 +240,24 @@ def test_export_recovers_its_mark_when_the_store_is_lost(spark, log):
     # holds exactly the rows after the cut.
     assert again.count() == log.where(F.col("createdat") > middle).count()
     assert again.where(F.col("createdat") <= "2024-10-15 00:00:00.000000").count() == 0
+
+
+def test_raw_zone_rejects_files_with_reordered_columns(spark):
+    from searchscope.sources.files import read_search_log_csv
+    base = work_dir(spark, "t-reordered").replace("file:", "")
+    folder = os.path.join(base, "t9", "batch")
+    os.makedirs(folder)
+    # Made-up daily file whose header lists the columns in another order.
+    with open(os.path.join(folder, "20240902.csv"), "w") as fh:
+        fh.write("createdat,userid,cassandra_timestamp,keyword,searchtype\n"
+                 "2024-09-02 10:00:00,u1,2024-09-02 03:00:00,alpha,movie\n")
+    with pytest.raises(Exception):
+        read_search_log_csv(spark, base, 9).collect()
+    # Month 1 never reads the month-10 folder.
+    os.makedirs(os.path.join(base, "t10"))
+    with open(os.path.join(base, "t10", "20241001.csv"), "w") as fh:
+        fh.write("userid,createdat,cassandra_timestamp,keyword,searchtype\n"
+                 "u2,2024-10-01 10:00:00,2024-10-01 03:00:00,beta,tv\n")
+    assert read_search_log_csv(spark, base, 10).count() == 1
+    with pytest.raises(Exception):
+        read_search_log_csv(spark, base, 1).count()
