@@ -17,11 +17,21 @@ def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     return path, {}
 
 
+# Per-trigger caps that keep every micro-batch bounded, so a backfill with
+# ``availableNow`` runs as a series of batches rather than one huge one.
+# Callers override them through ``options``.
+MAX_OFFSETS_PER_TRIGGER = "5000000"
+MAX_FILES_PER_TRIGGER = "1000"
+
+
 def read_stream(spark: SparkSession, fmt: str, options: dict[str, str], schema=None,
                 path: str | None = None) -> DataFrame:
     """Any streaming source: ``kafka`` or a MongoDB connector when deployed, files locally."""
     options = dict(options)
+    if fmt == "kafka":
+        options.setdefault("maxOffsetsPerTrigger", MAX_OFFSETS_PER_TRIGGER)
     if path is not None and fmt in ("parquet", "json", "csv", "orc", "text"):
+        options.setdefault("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
         path, extra = _file_source(spark, path)
         options.update(extra)
     reader = spark.readStream.format(fmt).options(**options)
