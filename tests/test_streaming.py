@@ -183,3 +183,19 @@ def test_direct_ingest_rejects_unusable(spark):
     rej = {r.seq: r.reason
            for r in jobs.read_ingested(spark, f"{base}/rejects", jobs.DIRECT_REJECTS).collect()}
     assert rej == {2: "missing_user", 3: "missing_time"}
+
+
+def test_ingest_over_many_micro_batches_equals_one(spark, root):
+    base = work_dir(spark, "test-batches")
+    read_table(spark, root, "topic_messages").repartition(4).write.parquet(f"{base}/topic")
+    stream = read_topic(spark, f"{base}/topic", options={"maxFilesPerTrigger": "1"})
+    jobs.run_available_now(jobs.start_ingest(stream, f"{base}/events", f"{base}/rejects",
+                                             f"{base}/ckpt"))
+    batches = jobs.read_ingested(spark, f"{base}/events").select(
+        "partition", "offset", "userid", "createdat", "keyword", "searchtype")
+    once, once_rej = _run_ingest(spark, root)
+    assert sorted(batches.collect()) == sorted(once.select(*batches.columns).collect())
+    published = spark.read.parquet(f"{base}/events").select("batch").distinct().count()
+    assert published >= 4
+    assert sorted(jobs.read_ingested(spark, f"{base}/rejects", jobs.INGEST_REJECTS).collect()) \
+        == sorted(once_rej.collect())
