@@ -48,21 +48,24 @@ def _boundary_rows(spark: SparkSession, log: DataFrame, archive_path: str, mark)
 
 
 def stage_and_publish(spark: SparkSession, log: DataFrame, store: CheckpointStore,
-                      archive_path: str, job: int = ARCHIVE_JOB, inclusive: bool = False):
+                      archive_path: str, job: int = ARCHIVE_JOB, inclusive: bool = False,
+                      cursor: str = "createdat"):
     """Steps 1-3 of the batch protocol: plan, stage and publish, without committing.
 
     ``inclusive`` resumes at the mark itself (``>=``) but adds only boundary
     rows the archive does not already hold, so rows that arrived late with
     exactly the mark's event time are archived once instead of skipped.
+    ``cursor`` names the column the mark follows: event time by default, or
+    ``cassandra_timestamp`` so that late-arriving rows are never skipped.
     """
-    batch = plan_batch(store, log, job, inclusive=inclusive)
+    batch = plan_batch(store, log, job, column=cursor, inclusive=inclusive)
     if batch is None:
         return None, None
-    rows = rows_between(log, batch.lower, batch.upper)
-    if inclusive and batch.lower is not None:
+    rows = rows_between(log, batch.lower, batch.upper, column=cursor)
+    if inclusive and batch.lower is not None and cursor == "createdat":
         boundary = _boundary_rows(spark, log, archive_path, batch.lower)
         rows = rows.unionByName(boundary.select(*rows.columns))
-    staged = stage_batch(store, batch, rows, _write_partitioned)
+    staged = stage_batch(store, batch, rows, _write_partitioned, column=cursor)
     if not store.is_published(batch):
         move_tree(spark, staged.staging, archive_path)
         store.record_published(batch)
@@ -71,13 +74,13 @@ def stage_and_publish(spark: SparkSession, log: DataFrame, store: CheckpointStor
 
 def archive_incremental(spark: SparkSession, log: DataFrame, store: CheckpointStore,
                         archive_path: str, job: int = ARCHIVE_JOB,
-                        inclusive: bool = False) -> Batch | None:
+                        inclusive: bool = False, cursor: str = "createdat") -> Batch | None:
     """Append rows newer than the job's mark to the archive, then record the new mark.
 
     An empty batch writes nothing and keeps the mark.  A rerun after a stop
     at any step finishes the pending batch instead of appending it again.
     """
-    batch, staged = stage_and_publish(spark, log, store, archive_path, job, inclusive)
+    batch, staged = stage_and_publish(spark, log, store, archive_path, job, inclusive, cursor)
     if batch is not None:
         store.commit(batch, staged)
     return batch

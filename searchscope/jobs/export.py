@@ -41,22 +41,25 @@ def full_export_path(root: str, run_date: dt.date) -> str:
 
 def export_incremental(spark: SparkSession, log: DataFrame, store: CheckpointStore,
                        root: str, run_date: dt.date, job: int = EXPORT_JOB,
-                       recover: bool = False) -> tuple[Batch | None, str | None]:
+                       recover: bool = False, cursor: str = "createdat"
+                       ) -> tuple[Batch | None, str | None]:
     """Export rows after the job's mark as headered CSV for the run date, then commit.
 
     With ``recover`` and no stored mark, the cursor is recovered from the
     exports themselves (the last-named export of this month, else last
-    month).  Returns the batch and its folder, or ``(None, None)`` for an
-    empty batch, which writes nothing and records nothing.
+    month).  ``cursor`` names the column the mark follows; the ingest time
+    (``cassandra_timestamp``) never skips rows that arrive late.  Returns the
+    batch and its folder, or ``(None, None)`` for an empty batch, which
+    writes nothing and records nothing.
     """
     fallback = None
     if recover and store.mark(job) is None:
         fallback = recover_mark(spark, root, run_date).first()["recovered_mark"]
-    batch = plan_batch(store, log, job, fallback_mark=fallback)
+    batch = plan_batch(store, log, job, column=cursor, fallback_mark=fallback)
     if batch is None:
         return None, None
-    staged = stage_batch(store, batch, rows_between(log, batch.lower, batch.upper),
-                         lambda df, path: write_csv(export_rows(df), path))
+    staged = stage_batch(store, batch, rows_between(log, batch.lower, batch.upper, column=cursor),
+                         lambda df, path: write_csv(export_rows(df), path), column=cursor)
     target = daily_export_path(root, run_date, batch.lower)
     if not store.is_published(batch):
         rename_dir(spark, staged.staging, target)

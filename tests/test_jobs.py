@@ -261,3 +261,21 @@ def test_raw_zone_rejects_files_with_reordered_columns(spark):
     assert read_search_log_csv(spark, base, 10).count() == 1
     with pytest.raises(Exception):
         read_search_log_csv(spark, base, 1).count()
+
+
+def test_ingest_time_cursor_misses_no_late_rows(spark, log):
+    """Two runs: the first sees rows ingested by a cut-off, the second all rows."""
+    cut = wall_clock(dt.datetime(2024, 10, 10))
+    first_view = log.where(F.col("cassandra_timestamp") <= cut)
+    exported = {}
+    for cursor in ("createdat", "cassandra_timestamp"):
+        base = work_dir(spark, f"t-cursor-{cursor}")
+        store = CheckpointStore(spark, f"{base}/ckpt")
+        folders = []
+        for view, day in ((first_view, dt.date(2024, 10, 10)), (log, dt.date(2024, 11, 4))):
+            _, folder = export.export_incremental(spark, view, store, f"{base}/x", day,
+                                                  cursor=cursor)
+            folders.append(folder)
+        exported[cursor] = sum(export.read_export(spark, f).count() for f in folders if f)
+    assert exported["cassandra_timestamp"] == log.count()
+    assert exported["createdat"] < log.count()
