@@ -123,15 +123,24 @@ def nest_history(accounts: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per account with its searches embedded, oldest first.
 
     Entries are sorted by ``createdAt`` (nulls last) and then ``_id``; an
-    account without searches gets an empty list.  Documents are grouped by
-    user before the join, so the join sees one row per user.
+    account without searches gets an empty list.  Sorting happens per
+    (user, day) first, spread over tasks; the per-user step then only orders
+    at most one sorted run per day and concatenates them, so a very active
+    user's history is not sorted in one task.  The result row itself still
+    holds the user's whole history, as the nested shape requires.
     """
     entry = F.struct(*[F.col(f.name) for f in HISTORY_ENTRY.fields])
     key = F.struct(F.col("createdAt").isNull().alias("k0"), F.col("createdAt").alias("k1"),
                    F.col("_id").alias("k2"), entry.alias("e"))
-    lists = (docs.where(F.col("userId").isNotNull())
-             .groupBy(F.col("userId").alias("_owner"))
-             .agg(F.sort_array(F.collect_list(key)).alias("_sorted")))
+    day = F.struct(F.col("createdAt").isNull().alias("d0"),
+                   F.to_date("createdAt").alias("d1"))
+    runs = (docs.where(F.col("userId").isNotNull())
+            .groupBy(F.col("userId").alias("_owner"), day.alias("_day"))
+            .agg(F.sort_array(F.collect_list(key)).alias("_run")))
+    lists = (runs.groupBy("_owner")
+             .agg(F.sort_array(F.collect_list(F.struct("_day", "_run"))).alias("_runs"))
+             .select("_owner", F.flatten(F.transform("_runs", lambda r: r["_run"]))
+                     .alias("_sorted")))
     empty = F.array().cast(ArrayType(HISTORY_ENTRY))
     return (accounts.join(lists, F.col("_id") == F.col("_owner"), "left")
             .select("_id", "username", "email", "image",
