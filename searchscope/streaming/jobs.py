@@ -193,18 +193,29 @@ def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS) -> Dat
 _FIRST_STATE = StructType([StructField("stored", BooleanType(), False)])
 
 
-def _first_copy_keeper():
-    """The per-payload state function: keep the earliest copy once, then drop copies."""
+_GROUP = ["_g_user", "_g_type", "_g_keyword", "_g_time", "_g_partition", "_g_offset"]
+
+
+def _first_copy_keeper(columns: list[str]):
+    """The per-group state function.
+
+    Accepted messages are grouped by payload: the earliest copy (broker time,
+    partition, offset) is kept once and later copies are dropped.  Rejected
+    messages form groups of one (by partition and offset) and pass through
+    without touching the state.
+    """
     def keep(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames).sort_values(["timestamp", "partition", "offset"],
-                                             kind="mergesort")
+        rows = pd.concat(frames)[columns]
+        rejected = rows[rows["reason"].notna()]
+        if len(rejected):
+            yield rejected
+            return
+        if state.exists:
+            return
+        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
         state.update((True,))
         yield rows.iloc[:1]
     return keep
@@ -215,17 +226,35 @@ def start_ingest_deduplicated(messages: DataFrame, events_path: str, rejects_pat
                               ) -> list[StreamingQuery]:
     """Ingest that stores each payload (user, type, keyword, time) only once.
 
-    Accepted messages are grouped by payload in Spark's state store; the
-    first micro-batch holding a payload stores its earliest copy and later
-    copies are dropped silently.  State is one flag per distinct payload,
-    kept in the RocksDB state store.  Rejects are written as in plain ingest.
+    Messages are decoded once.  Accepted ones are grouped by payload in
+    Spark's state store: the first micro-batch holding a payload stores its
+    earliest copy and later copies are dropped silently.  Rejects pass the
+    same operator untouched; each micro-batch then feeds the event table and
+    the reject output, published per batch id.  State is one flag per
+    distinct payload, kept in the RocksDB state store.
     """
-    accepted = accepted_events(messages)
-    firsts = (accepted.groupBy(*PAYLOAD)
-              .applyInPandasWithState(_first_copy_keeper(), accepted.schema, _FIRST_STATE,
-                                      "append", "NoTimeout"))
-    return [start(_stamp(firsts), events_path, f"{checkpoint}/events", trigger),
-            start(rejected_messages(messages), rejects_path, f"{checkpoint}/rejects", trigger)]
+    decoded = decode_messages(messages).select(
+        "partition", "offset", "timestamp", *EVENT_COLUMNS, "reason", "raw")
+    accepted = F.col("reason").isNull()
+    keyed = decoded.withColumns({
+        "_g_user": F.when(accepted, F.col("userid")),
+        "_g_type": F.when(accepted, F.col("searchtype")),
+        "_g_keyword": F.when(accepted, F.col("keyword")),
+        "_g_time": F.when(accepted, F.col("createdat")),
+        "_g_partition": F.when(~accepted, F.col("partition")),
+        "_g_offset": F.when(~accepted, F.col("offset")),
+    })
+    kept = (keyed.groupBy(*_GROUP)
+            .applyInPandasWithState(_first_copy_keeper(decoded.columns), decoded.schema,
+                                    _FIRST_STATE,
+                                    "append", "NoTimeout"))
+    outputs = {
+        events_path: lambda d: with_ingest_time(
+            d.where(F.col("reason").isNull()).select("partition", "offset", *EVENT_COLUMNS)),
+        rejects_path: lambda d: d.where(F.col("reason").isNotNull()).select(
+            "partition", "offset", "reason", "raw"),
+    }
+    return [start_split(kept, lambda d: d, outputs, checkpoint, trigger)]
 
 
 # -- continuous archive ---------------------------------------------------------------

@@ -89,17 +89,18 @@ def test_ingest_accepts_and_rejects(spark, root, expected):
 
 
 def test_ingest_deduplicated(spark, root, expected):
-    accepted, _ = expected
+    accepted, rejected = expected
     best = {}
     for key, (fields, stamp) in accepted.items():
         payload = (fields[0], fields[3], fields[2], fields[1])
         cand = (stamp, key[0], key[1])
         if payload not in best or cand < best[payload]:
             best[payload] = cand
-    events, _ = _run_ingest(spark, root, dedupe=True)
+    events, rejects = _run_ingest(spark, root, dedupe=True)
     got = {(r.partition, r.offset) for r in events.collect()}
     assert got == {(c[1], c[2]) for c in best.values()}
     assert events.count() == len(best)
+    assert {(r.partition, r.offset): (r.reason, r.raw) for r in rejects.collect()} == rejected
 
 
 def test_ingest_resume_equals_one_run(spark, root):
