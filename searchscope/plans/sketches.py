@@ -54,3 +54,24 @@ def profile_with_predicted_categories(spark: SparkSession, root: str) -> DataFra
     prof = user_profiles(log, cats, read_table(spark, root, "user_map"),
                          read_table(spark, root, "region_map"))
     return fill_categories(prof, predict_categories(log, cats))
+
+
+def co_searched_keywords_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword pairs searched by one user on one day, typed variants counted as one keyword."""
+    from pyspark.sql import functions as F
+
+    from searchscope.functions.text import normalise_keyword
+    from searchscope.operators.cooccurrence import co_searched_keywords as pairs
+    log = read_table(spark, root, "search_log")
+    return pairs(log.withColumn("keyword", normalise_keyword(F.col("keyword"))))
+
+
+CO_SEARCHED_KEYWORDS_NORMALISED_SQL = """
+WITH f AS (SELECT DISTINCT userid, CAST(createdat AS DATE) AS day,
+                  lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')) AS keyword
+           FROM search_log WHERE keyword IS NOT NULL AND createdat IS NOT NULL)
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, COUNT(*) AS user_days,
+       COUNT(DISTINCT a.userid) AS users
+FROM f a JOIN f b ON a.userid = b.userid AND a.day = b.day AND a.keyword < b.keyword
+GROUP BY 1, 2
+"""
