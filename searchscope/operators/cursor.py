@@ -9,6 +9,7 @@ min/max statistics) instead of filtering every row.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,7 +82,8 @@ def batch_audit(batch: DataFrame, column: str = "createdat") -> DataFrame:
                      F.count(F.lit(1)).alias("num_records_processed"))
 
 
-def late_rows(log: DataFrame, checkpoints: DataFrame, job: int = EXPORT_JOB) -> DataFrame:
+def late_rows(log: DataFrame, checkpoints: DataFrame, job: int = EXPORT_JOB,
+              clock_slack: dt.timedelta = dt.timedelta(hours=7)) -> DataFrame:
     """Rows an event-time cursor skipped because they arrived after their window ran.
 
     With the job's marks sorted ``m_0 < m_1 < ...``, run ``i`` exported the
@@ -91,6 +93,9 @@ def late_rows(log: DataFrame, checkpoints: DataFrame, job: int = EXPORT_JOB) ->
     window ``i`` ingested after that horizon was not there when its window was
     exported, and every later run starts after ``m_i``: the row is never
     exported.  Rows after the last mark are still pending, not missed.
+    Ingest clocks can disagree (a fixed offset on some writers), so a row
+    counts only when it arrived more than ``clock_slack`` after the horizon:
+    the rows reported were certainly missed.
 
     The marks come from the small audit table and are applied as a literal
     sorted array, so the log is scanned without a join.
@@ -102,7 +107,9 @@ def late_rows(log: DataFrame, checkpoints: DataFrame, job: int = EXPORT_JOB) ->
         return log.select(*log.columns, F.lit(None).cast("timestamp_ntz").alias("covering_mark"),
                           F.lit(None).cast("timestamp_ntz").alias("run_horizon")).limit(0)
     arr = F.array(*[wall_clock(m) for m in marks])
-    window = F.size(F.filter(arr, lambda m: m < F.col("createdat")))
+    # The window index is the number of marks before the event time.
+    window = reduce(lambda acc, m: acc + (F.col("createdat") > wall_clock(m)).cast("int"),
+                    marks, F.lit(0))
     indexed = log.where(F.col("createdat").isNotNull()).withColumn("_window", window)
     firsts = indexed.groupBy("_window").agg(F.min("cassandra_timestamp").alias("_first"))
     after = Window.orderBy("_window").rowsBetween(1, Window.unboundedFollowing)
@@ -111,5 +118,22 @@ def late_rows(log: DataFrame, checkpoints: DataFrame, job: int = EXPORT_JOB) ->
                 .select("_window", "run_horizon",
                         F.element_at(arr, F.col("_window") + 1).alias("covering_mark")))
     return (indexed.join(F.broadcast(horizons), "_window", "inner")
-            .where(F.col("cassandra_timestamp") > F.col("run_horizon"))
+            .where(F.col("cassandra_timestamp")
+                   > F.col("run_horizon") + F.make_dt_interval(
+                       secs=F.lit(clock_slack.total_seconds())))
             .select(*log.columns, "covering_mark", "run_horizon"))
+
+
+def late_rows_by_run(log: DataFrame, checkpoints: DataFrame, job: int = EXPORT_JOB,
+                     clock_slack: dt.timedelta = dt.timedelta(hours=7)) -> DataFrame:
+    """Per export run (its mark): rows and users its event-time window skipped.
+
+    These are the rows an ingest-time cursor would have exported and the
+    event-time cursor never does, with the event-time span they cover.
+    """
+    return (late_rows(log, checkpoints, job, clock_slack)
+            .groupBy("covering_mark", "run_horizon")
+            .agg(F.count(F.lit(1)).alias("skipped_rows"),
+                 F.count_distinct("userid").alias("skipped_users"),
+                 F.min("createdat").alias("earliest_event"),
+                 F.max("createdat").alias("latest_event")))

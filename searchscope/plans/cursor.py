@@ -112,3 +112,9 @@ def late_rows_missed_by_cursor(spark: SparkSession, root: str) -> DataFrame:
     """Rows the daily export's event-time cursor skipped because they arrived late."""
     return cursor.late_rows(read_table(spark, root, "search_log"),
                             read_table(spark, root, "etl_checkpoints"), cursor.EXPORT_JOB)
+
+
+def cursor_gap_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily-export run, the late rows its event-time window skipped."""
+    return cursor.late_rows_by_run(read_table(spark, root, "search_log"),
+                                   read_table(spark, root, "etl_checkpoints"), cursor.EXPORT_JOB)

@@ -51,3 +51,15 @@ def test_file_inventory_lists_every_object(spark):
     assert got == sizes
     only_csv = file_inventory(spark, base, ".csv").count()
     assert only_csv == 2
+
+
+def test_late_rows_by_run_counts_each_window(spark):
+    # Made-up history: two export runs and three late rows, two of them in run 2.
+    marks = spark.createDataFrame([(1002, t(2), 10), (1002, t(5), 7)], schemas.ETL_CHECKPOINTS)
+    rows = [("a", t(1), t(4), "k", "tv"), ("b", t(3), t(3), "k", "tv"),
+            ("c", t(4), t(8), "k", "tv"), ("c", t(4, 5), t(9), "k", "tv"),
+            ("d", t(6), t(6), "k", "tv")]
+    log = spark.createDataFrame(rows, schemas.SEARCH_LOG)
+    got = {r.covering_mark: (r.skipped_rows, r.skipped_users)
+           for r in cursor.late_rows_by_run(log, marks, 1002).collect()}
+    assert got == {t(2): (1, 1), t(5): (2, 1)}
