@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 
 #: Space-separated pieces remembered with their ids in each Python worker: so many recent ones
 #: and as many older ones, which are dropped when the recent ones take their place.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 300_000
 #: Token pairs remembered as compatible or not, in each Python worker.
 PAIRS_KEPT = 500_000
 #: Tokens decoded at once, which bounds the index arrays of a very long text.
@@ -41,6 +41,10 @@ DECODE_BLOCK = 1 << 14
 NEVER = 1 << 60
 #: A space inside or at the end of longer white space: such texts can't be cut at spaces.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Characters whose class is plain: the words of a piece made of them need no Unicode tables.
+PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+"
+                         "| ?[!-/:-@[-`{-~]+|\n+").findall
+PLAIN_TEXT = re.compile("(?!\n)(?:[!-~À-ÖØ-öø-ɏ]|(?<!\n)\n(?=[!-~À-ÖØ-öø-ɏ]))+").fullmatch
 #: Pieces that are one word of Latin letters and perhaps one closing mark, the usual case.
 PLAIN_PIECE = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)").fullmatch
 
@@ -80,6 +84,7 @@ class Encoder:
         self.older: dict[str, bytes] = {}
         self.letters = {b: c for c, b in byte_alphabet().items()}
         self.words = Tokenizer.from_str(file).pre_tokenizer.pre_tokenize_str
+        self.marks = {mark: self._encode_piece(mark) for mark in ".,"}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
 
     def _edge(self, token: int, side: int, until: int = NEVER) -> list[tuple[int, int]]:
@@ -153,19 +158,26 @@ class Encoder:
             ids.extend(self.encode_word(word))
         return ids.tobytes()
 
+    def _in_letters(self, word: str) -> str:
+        return word.encode().decode("latin-1").translate(self.letters)
+
     def _encode_spaced(self, piece: str) -> bytes:
         """Ids of a space and the piece after it, remembered."""
         ids = self.older.get(piece)
         if ids is None:
             plain = PLAIN_PIECE(piece)
-            if plain is None:
-                ids = self._encode_piece(" " + piece)
-            elif plain[2]:
+            if plain and plain[2]:
                 ids = (self.recent.get(plain[1]) or self._encode_spaced(plain[1])) \
-                    + self._encode_piece(plain[2])
+                    + self.marks[plain[2]]
+            elif plain:
+                ids = array("I", self.encode_word(self._in_letters(" " + piece))).tobytes()
+            elif PLAIN_TEXT(piece):
+                found = array("I")
+                for word in PLAIN_WORDS(" " + piece):
+                    found.extend(self.encode_word(self._in_letters(word)))
+                ids = found.tobytes()
             else:
-                word = (" " + piece).encode().decode("latin-1").translate(self.letters)
-                ids = array("I", self.encode_word(word)).tobytes()
+                ids = self._encode_piece(" " + piece)
         if len(self.recent) >= PIECES_KEPT:
             self.older, self.recent = self.recent, {}
         if len(piece) < 40:

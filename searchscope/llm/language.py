@@ -91,7 +91,9 @@ def fit(labelled: DataFrame) -> LanguageModel:
                 total = seen.setdefault(lang, np.zeros(BUCKETS, "i8"))
                 for buckets in ngram_buckets(text):
                     total += np.bincount(buckets, minlength=BUCKETS)
-        yield pd.DataFrame({"lang": list(seen), "counts": [t.tobytes() for t in seen.values()]})
+        if seen:
+            yield pd.DataFrame({"lang": list(seen), "counts": [t.tobytes() for t in seen.values()]},
+                               dtype=object)
 
     counts = np.zeros((len(languages), BUCKETS))
     if languages:
@@ -141,7 +143,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(texts: pd.Series) -> pd.DataFrame:
         own = LanguageModel(**kept.value)
         return pd.DataFrame([predict_text(own, t) for t in texts],
-                            columns=["lang_pred", "score", "ambiguous"])
+                            columns=["lang_pred", "score", "ambiguous"]
+                            ).astype({"lang_pred": object})
 
     columns = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
     return (docs.select(*(F.col(f"`{c}`") for c in columns), predicted("text").alias("_found"))

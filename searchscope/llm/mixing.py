@@ -33,7 +33,7 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], max_copies: float)
         weight = sum(weights[i] for i in open_)
         full = {i for i in open_ if left * weights[i] / weight > max_copies * sizes[i]}
         for i in full or open_:
-            targets[i] = max_copies * sizes[i] if full else left * weights[i] / weight
+            targets[i] = float(max_copies * sizes[i]) if full else left * weights[i] / weight
         if not full:
             break
         left -= sum(targets[i] for i in full)

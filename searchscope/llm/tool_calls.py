@@ -64,8 +64,8 @@ def call_levels(calls: DataFrame) -> DataFrame:
     known = calls.select(F.col("call_id").alias("after")).distinct()
     ids = calls.groupBy("call_id").agg(F.min("after").alias("after"))
     state = saved(ids.join(known.withColumn("is_call", F.lit(True)), "after", "left").select(
-        "call_id", F.when("is_call", F.col("after")).alias("up"),
-        F.when("is_call", 1).otherwise(0).cast("long").alias("level")), "call-levels")
+        "call_id", F.when(F.col("is_call"), F.col("after")).alias("up"),
+        F.when(F.col("is_call"), 1).otherwise(0).cast("long").alias("level")), "call-levels")
     total, reach = state.count(), 1
     while reach <= 2 * total and not state.where("up is not null").isEmpty():
         above = state.select(F.col("call_id").alias("up"), F.col("up").alias("next"),
@@ -131,7 +131,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
             if problem:
                 message["problem"] = problem
             rows.append((status, canonical(message)))
-        return pd.DataFrame(rows, columns=["status", "message"])
+        return pd.DataFrame(rows, columns=["status", "message"], dtype=object)
 
     return joined.select(
         F.coalesce("call.conv_id", "result.conv_id").alias("conv_id"), "call_id", "level",

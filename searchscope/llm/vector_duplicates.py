@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from searchscope.llm.tables import saved, smallest_ids
 from searchscope.llm.vector_search import is_usable, sample_vectors
@@ -27,7 +28,9 @@ ROUNDS = 50
 def learn_rotation(sample: np.ndarray, bits: int = 64, seed: int = 0
                    ) -> tuple[np.ndarray, np.ndarray]:
     """(centre, projection) whose signs code a unit vector, at most one bit a dimension."""
-    centre = sample.mean(axis=0) if len(sample) else np.zeros(sample.shape[1])
+    if not len(sample):
+        return np.zeros(sample.shape[1]), np.eye(sample.shape[1])
+    centre = sample.mean(axis=0)
     axes = np.linalg.svd(sample - centre, full_matrices=False)[2][:bits].T
     points = (sample - centre) @ axes
     size = axes.shape[1]
@@ -85,7 +88,7 @@ def near_codes(codes: DataFrame, tables: int = TABLES) -> DataFrame:
                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     """Cosine of two vector columns in double precision."""
     if not len(a):

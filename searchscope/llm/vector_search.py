@@ -56,7 +56,7 @@ def sample_vectors(vectors: DataFrame, column: str, n: int, rows: int) -> np.nda
     picked = vectors.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < share).select(column)
     found = [r[0] for r in picked.limit(2 * n).collect()]
     size = max({len(v) for v in found}, key=[len(v) for v in found].count, default=0)
-    return np.array([v for v in found if len(v) == size], "f8").reshape(-1, size)
+    return np.array([v for v in found if len(v) == size], "f8").reshape(-1, size or 1)
 
 
 def plan_hashing(sample: np.ndarray, rows: int, neighbours: int, seed: int = 0) -> Hashing:
