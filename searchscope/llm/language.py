@@ -146,6 +146,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                             columns=["lang_pred", "score", "ambiguous"]
                             ).astype({"lang_pred": object})
 
+    # Spark repeats a deterministic function for each filter on its result.
+    predicted = predicted.asNondeterministic()
     columns = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
     return (docs.select(*(F.col(f"`{c}`") for c in columns), predicted("text").alias("_found"))
             .select(*(F.col(f"`{c}`") for c in columns), "_found.*"))
