@@ -100,8 +100,10 @@ def _export_folders(spark: SparkSession, folder: str) -> list[str]:
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(path)
-                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
+    names = [s.getPath().getName() for s in fs.listStatus(path)
+             if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))]
+    # A day's first load comes before the exports that continue from it.
+    return sorted(names, key=lambda name: name.replace("_initial", "_"))
 
 
 def recover_mark(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:

@@ -120,7 +120,7 @@ def admit_signups_serial(signups: DataFrame, accounts: DataFrame,
             .join(by_email, F.col("email") == F.col("_ae"), "left")
             .join(by_name, F.col("username") == F.col("_an"), "left")
             .select("request_id", "email", "username",
-                    F.when(F.col("_taken").isNotNull(), F.col("_taken"))
+                    F.when(F.col("_taken") == "email_taken", F.col("_taken"))
                     .when(F.col("_aid").isNotNull(), "admitted")
                     .when(F.col("_aoe") < F.col("_order"), "email_taken")
                     .otherwise("username_taken").alias("decision")))

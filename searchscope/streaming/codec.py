@@ -55,7 +55,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     raw = F.when(value.isNotNull() & utf8, value.cast("string"))
     decoded = messages.withColumn("raw", raw).withColumn("_v", F.try_parse_json(F.col("raw")))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value; wrapped text fails if anything follows it.
+    whole = (F.try_parse_json(F.concat(F.lit("["), "raw", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), "raw", F.lit("}"))).isNotNull())
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & whole
     user = _text(v, "userId")
     created_text = _text(v, "createdAt")
     created = F.when(created_text.rlike(CREATED_AT_PATTERN),

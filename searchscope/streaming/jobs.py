@@ -7,8 +7,10 @@ available and stops, which is how batch-style backfills and tests run them.
 
 from __future__ import annotations
 
+import json
 import sys
 import uuid
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -124,11 +126,31 @@ def _stamp(events: DataFrame) -> DataFrame:
     return with_ingest_time(events.select("partition", "offset", *EVENT_COLUMNS))
 
 
+def _stream_id(spark, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint for its whole life."""
+    metadata = spark.read.text(f"{checkpoint}/query/metadata").first()[0]
+    return json.loads(metadata)["id"]
+
+
+@contextmanager
+def _repeated_keys_allowed(spark):
+    """Let a stream started inside accept JSON objects that repeat a key (the last one counts),
+    whatever the caller's session says."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def _publish_batch(spark, df: DataFrame, target_root: str, staging_root: str,
-                   batch_id: int) -> None:
+                   batch_id: str) -> None:
     """Write one micro-batch's rows as ``<target_root>/batch=<id>``, exactly once.
 
-    The rows go to a fresh staging folder and are then renamed into place; a
+    The id names the stream and its micro-batch, so several streams can fill one table.  The
+    rows go to a fresh staging folder and are then renamed into place; a
     retried micro-batch finds its folder already published and writes nothing.
     """
     from searchscope.jobs.store import rename_dir
@@ -153,11 +175,12 @@ def start_split(stream: DataFrame, prepare, outputs: dict, checkpoint: str,
     adds nothing anywhere and the source is read once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        name = f"{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
         shared = prepare(batch).persist()
         try:
             for i, (path, select) in enumerate(outputs.items()):
                 _publish_batch(batch.sparkSession, select(shared), path,
-                               f"{checkpoint}/staging/{i}", batch_id)
+                               f"{checkpoint}/staging/{i}", name)
         finally:
             shared.unpersist()
 
@@ -178,7 +201,8 @@ def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, check
         rejects_path: lambda d: d.where(F.col("reason").isNotNull()).select(
             "partition", "offset", "reason", "raw"),
     }
-    return [start_split(messages, decode_messages, outputs, checkpoint, trigger)]
+    with _repeated_keys_allowed(messages.sparkSession):
+        return [start_split(messages, decode_messages, outputs, checkpoint, trigger)]
 
 
 def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS) -> DataFrame:
@@ -233,8 +257,9 @@ def start_ingest_deduplicated(messages: DataFrame, events_path: str, rejects_pat
     the reject output, published per batch id.  State is one flag per
     distinct payload, kept in the RocksDB state store.
     """
-    decoded = decode_messages(messages).select(
-        "partition", "offset", "timestamp", *EVENT_COLUMNS, "reason", "raw")
+    with _repeated_keys_allowed(messages.sparkSession):
+        decoded = decode_messages(messages).select(
+            "partition", "offset", "timestamp", *EVENT_COLUMNS, "reason", "raw")
     accepted = F.col("reason").isNull()
     keyed = decoded.withColumns({
         "_g_user": F.when(accepted, F.col("userid")),
@@ -254,7 +279,8 @@ def start_ingest_deduplicated(messages: DataFrame, events_path: str, rejects_pat
         rejects_path: lambda d: d.where(F.col("reason").isNotNull()).select(
             "partition", "offset", "reason", "raw"),
     }
-    return [start_split(kept, lambda d: d, outputs, checkpoint, trigger)]
+    with _repeated_keys_allowed(messages.sparkSession):
+        return [start_split(kept, lambda d: d, outputs, checkpoint, trigger)]
 
 
 # -- continuous archive ---------------------------------------------------------------

@@ -130,6 +130,14 @@ def test_serial_admission_resolves_chains(spark):
     serial = {r.request_id: r.decision
               for r in accounts.admit_signups_serial(signups, accts).collect()}
     assert serial == {1: "admitted", 2: "username_taken", 3: "admitted"}
+    # An account has 4's username and signup 1 its email: the email is what is refused.
+    taken = spark.createDataFrame([("i", "n9", "z@x.io", "")], "_id string, username string, "
+                                  "email string, image string")
+    more = signups.union(spark.createDataFrame(
+        [(4, t + dt.timedelta(seconds=4), "a@x.io", "secret4", "n9")], schemas.SIGNUPS))
+    serial = {r.request_id: r.decision
+              for r in accounts.admit_signups_serial(more, taken).collect()}
+    assert serial[1] == "admitted" and serial[4] == "email_taken"
     batch = {r.request_id: r.decision for r in accounts.admit_signups(signups, accts).collect()}
     assert batch == {1: "admitted", 2: "username_taken", 3: "email_taken"}
 

@@ -200,3 +200,44 @@ def test_ingest_over_many_micro_batches_equals_one(spark, root):
     assert published >= 4
     assert sorted(jobs.read_ingested(spark, f"{base}/rejects", jobs.INGEST_REJECTS).collect()) \
         == sorted(once_rej.collect())
+
+
+def _messages(spark, values):
+    """A topic folder with made-up message texts."""
+    rows = [("search", 0, i, dt.datetime(2024, 10, 1, 0, 0, i), None, bytearray(v, "utf-8"))
+            for i, v in enumerate(values)]
+    schema = ("topic string, partition int, offset long, timestamp timestamp_ntz, key binary, "
+              "value binary")
+    path = work_dir(spark, "test-topic")
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    return path
+
+
+GOOD = '{"userId": "u%d", "searchType": "tv", "keyword": "k", "createdAt": "2024-10-01 00:00:00"}'
+
+
+def test_two_streams_fill_one_table(spark):
+    base = work_dir(spark, "test-two-streams")
+    for stream in range(2):
+        topic = _messages(spark, [GOOD % (10 * stream + i) for i in range(3)])
+        for _ in range(2):  # the second start finds nothing new
+            jobs.run_available_now(jobs.start_ingest(
+                read_topic(spark, topic), f"{base}/events", f"{base}/rejects",
+                f"{base}/checkpoint-{stream}"))
+    stored = jobs.read_ingested(spark, f"{base}/events")
+    assert sorted(r.userid for r in stored.collect()) == ["u0", "u1", "u10", "u11", "u12", "u2"]
+
+
+@pytest.mark.parametrize("start", [jobs.start_ingest, jobs.start_ingest_deduplicated])
+def test_json_must_be_one_whole_object(spark, start):
+    repeated = GOOD.replace("{", '{"keyword": "first", ') % 1
+    topic = _messages(spark, [GOOD % 0, GOOD % 0 + " trailing", GOOD % 0 + GOOD % 0,
+                                    GOOD % 0 + "," + GOOD % 0, repeated, "[1]"])
+    base = work_dir(spark, "test-json")
+    jobs.run_available_now(start(read_topic(spark, topic), f"{base}/events", f"{base}/rejects",
+                                 f"{base}/checkpoint"))
+    events = jobs.read_ingested(spark, f"{base}/events").collect()
+    assert sorted((r.userid, r.keyword) for r in events) == [("u0", "k"), ("u1", "k")]
+    rejects = jobs.read_ingested(spark, f"{base}/rejects", jobs.INGEST_REJECTS).collect()
+    assert sorted((r.offset, r.reason) for r in rejects) == [
+        (i, "bad_json") for i in (1, 2, 3, 5)]
