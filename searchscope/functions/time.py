@@ -10,9 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Export text form of a timestamp: always six fraction digits.
-EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # ISO text form used in topic messages.
-ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def wall_clock(value) -> Column:
@@ -78,8 +76,9 @@ def parse_timestamp(c: Column) -> Column:
 
 
 def format_timestamp(c: Column) -> Column:
-    """Export text with six fraction digits."""
-    return F.date_format(c, EXPORT_TIMESTAMP_FORMAT)
+    """Export text with six fraction digits, as the clock showed it in any time zone."""
+    text = c.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
 def export_folder_name(run_date: Column) -> Column:

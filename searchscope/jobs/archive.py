@@ -1,16 +1,22 @@
-"""Incremental archive of the event table into date-partitioned Parquet."""
+"""Incremental archive of the event table into date-partitioned Parquet.
+
+Each batch is written once, in its final place, as ``attempt=<id>/year=/month=/day=`` under the
+archive.  Readers see the attempts that the archive lists, so no file is ever moved and an
+interrupted attempt stays invisible.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from searchscope.functions.time import wall_clock, with_date_parts
-from searchscope.jobs.store import (Batch, CheckpointStore, move_tree, plan_batch,
-                                    stage_batch)
+from searchscope.jobs.store import (Batch, CheckpointStore, Staged, list_folder,
+                                    listed_folders, plan_batch, stage_batch)
 from searchscope.operators.cursor import ARCHIVE_JOB, rows_between
 from searchscope.schemas import SEARCH_LOG
 
@@ -25,6 +31,10 @@ def archive_rows(log: DataFrame) -> DataFrame:
     return with_date_parts(log.select(*ARCHIVE_COLUMNS))
 
 
+def new_attempt(archive_path: str) -> str:
+    return f"{archive_path.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
 def _write_partitioned(df: DataFrame, path: str) -> None:
     (archive_rows(df).hint("rebalance", "year", "month", "day")
      .write.mode("errorifexists").partitionBy("year", "month", "day").parquet(path))
@@ -37,10 +47,6 @@ def _boundary_rows(spark: SparkSession, log: DataFrame, archive_path: str, mark)
     contributes its second copy.  Only the mark's own date folder is read.
     """
     at_mark = log.where(F.col("createdat") == wall_clock(mark))
-    if not spark._jvm.org.apache.hadoop.fs.Path(archive_path).getFileSystem(
-            spark._jsc.hadoopConfiguration()).exists(
-            spark._jvm.org.apache.hadoop.fs.Path(archive_path)):
-        return at_mark
     archived = (archive_window(spark, archive_path, mark, mark + dt.timedelta(microseconds=1))
                 .select(*ARCHIVE_COLUMNS))
     missing = at_mark.select(*ARCHIVE_COLUMNS).exceptAll(archived)
@@ -65,10 +71,11 @@ def stage_and_publish(spark: SparkSession, log: DataFrame, store: CheckpointStor
     if inclusive and batch.lower is not None and cursor == "createdat":
         boundary = _boundary_rows(spark, log, archive_path, batch.lower)
         rows = rows.unionByName(boundary.select(*rows.columns))
-    staged = stage_batch(store, batch, rows, _write_partitioned, column=cursor)
-    if not store.is_published(batch):
-        move_tree(spark, staged.staging, archive_path)
-        store.record_published(batch)
+        if store.staged(batch) is None and rows.isEmpty():
+            return batch, Staged("", 0, None)  # nothing to write; the commit closes the batch
+    staged = stage_batch(store, batch, rows, _write_partitioned, new_attempt(archive_path),
+                         column=cursor)
+    list_folder(spark, archive_path, staged.staging.rsplit("/", 1)[1])
     return batch, staged
 
 
@@ -88,8 +95,11 @@ def archive_incremental(spark: SparkSession, log: DataFrame, store: CheckpointSt
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive with typed partition columns; date predicates prune folders."""
+    attempts = listed_folders(spark, archive_path)
+    if not attempts:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
     return (spark.read.schema(ARCHIVE_SCHEMA).option("basePath", archive_path)
-            .parquet(archive_path).select(*ARCHIVE_SCHEMA.names))
+            .parquet(*attempts).select(*ARCHIVE_SCHEMA.names))
 
 
 def archive_window(spark: SparkSession, archive_path: str, start, end) -> DataFrame:

@@ -58,14 +58,16 @@ def export_incremental(spark: SparkSession, log: DataFrame, store: CheckpointSto
     batch = plan_batch(store, log, job, column=cursor, fallback_mark=fallback)
     if batch is None:
         return None, None
+    # Staged beside the exports, on the same file system, for the folder of the first try's day.
     staged = stage_batch(store, batch, rows_between(log, batch.lower, batch.upper, column=cursor),
-                         lambda df, path: write_csv(export_rows(df), path), column=cursor)
-    target = daily_export_path(root, run_date, batch.lower)
+                         lambda df, path: write_csv(export_rows(df), path),
+                         f"{root.rstrip('/')}/_staging/attempt-{uuid.uuid4().hex}", column=cursor,
+                         target=daily_export_path(root, run_date, batch.lower))
     if not store.is_published(batch):
-        rename_dir(spark, staged.staging, target)
+        rename_dir(spark, staged.staging, staged.target)
         store.record_published(batch)
     store.commit(batch, staged)
-    return batch, target
+    return batch, staged.target
 
 
 def export_full(spark: SparkSession, log: DataFrame, root: str, run_date: dt.date,

@@ -9,8 +9,8 @@ protocol makes every step repeatable:
    the batch as pending.
 2. **Stage.**  Write the batch into a fresh attempt folder, observing its row
    count and maximum in the same pass, and record the attempt as staged.
-3. **Publish.**  Move the staged files into the sink; files already moved
-   are skipped, so a publish interrupted half-way is finished by the retry.
+3. **Publish.**  Make the attempt visible to the sink's readers in one step:
+   the archive lists it in a small file, an export gets its final name.
 4. **Commit.**  Append the checkpoint row.
 
 A run that stops anywhere before 4 leaves the mark unchanged; the next run
@@ -52,6 +52,7 @@ class Staged:
     staging: str
     rows: int
     max_value: dt.datetime | None
+    target: str | None = None
 
 
 def _token(t: dt.datetime | None) -> str:
@@ -158,7 +159,10 @@ class CheckpointStore:
         return Batch(job, p["batch_id"], p["lower"], p["upper"])
 
     def open_new_batch(self, job: int, lower: dt.datetime | None, upper: dt.datetime) -> Batch:
-        batch = Batch(job, f"{job}-{_token(lower)}-{_token(upper)}", lower, upper)
+        # Runs that include the mark can repeat the same bounds; each is a batch of its own.
+        bounds = f"{job}-{_token(lower)}-{_token(upper)}-"
+        earlier = sum(c["batch_id"].startswith(bounds) for c in self._commits())
+        batch = Batch(job, f"{bounds}{earlier}", lower, upper)
         self._put("pending", batch.batch_id,
                   {"id": job, "batch_id": batch.batch_id, "lower": lower, "upper": upper})
         return batch
@@ -168,11 +172,12 @@ class CheckpointStore:
         if not found:
             return None
         s = found[0]
-        return Staged(s["staging"], s["rows"], s["max_value"])
+        return Staged(s["staging"], s["rows"], s["max_value"], s["target"])
 
     def record_staged(self, batch: Batch, staged: Staged) -> None:
         self._put("staged", batch.batch_id, {"batch_id": batch.batch_id, "staging": staged.staging,
-                                             "rows": staged.rows, "max_value": staged.max_value})
+                                             "rows": staged.rows, "max_value": staged.max_value,
+                                             "target": staged.target})
 
     def is_published(self, batch: Batch) -> bool:
         return self.exists(f"{self.path}/published/{batch.batch_id}.json")
@@ -191,8 +196,16 @@ class CheckpointStore:
                   {"id": batch.job, "last_etl_time": last,
                    "num_records_processed": staged.rows, "batch_id": batch.batch_id})
 
-    def new_attempt(self, batch: Batch) -> str:
-        return f"{self.path}/staging/{batch.batch_id}/attempt-{uuid.uuid4().hex}"
+
+def list_folder(spark: SparkSession, root: str, folder: str) -> None:
+    """Make a written folder under ``root`` visible to ``listed_folders``; repeating it is
+    harmless."""
+    CheckpointStore(spark, root)._put("_published", folder, {"folder": folder})
+
+
+def listed_folders(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root.rstrip('/')}/{r['folder']}"
+            for r in CheckpointStore(spark, root)._all("_published")]
 
 
 def _encode(value):
@@ -230,12 +243,12 @@ def plan_batch(store: CheckpointStore, source: DataFrame, job: int,
     return store.open_new_batch(job, mark, upper)
 
 
-def stage_batch(store: CheckpointStore, batch: Batch, rows: DataFrame, writer,
-                column: str = "createdat") -> Staged:
+def stage_batch(store: CheckpointStore, batch: Batch, rows: DataFrame, writer, path: str,
+                column: str = "createdat", target: str | None = None) -> Staged:
     """Write the batch once into a fresh attempt folder, observing count and max.
 
     ``writer(df, path)`` performs the write.  A batch already staged is not
-    written again.
+    written again, and keeps the ``target`` it was staged for.
     """
     done = store.staged(batch)
     if done is not None:
@@ -244,47 +257,13 @@ def stage_batch(store: CheckpointStore, batch: Batch, rows: DataFrame, writer,
 
     obs = Observation(f"batch_{uuid.uuid4().hex}")
     observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(column).alias("mx"))
-    path = store.new_attempt(batch)
     writer(observed, path)
     metrics = obs.get
-    staged = Staged(path, int(metrics["rows"]), metrics["mx"])
+    staged = Staged(path, int(metrics["rows"]), metrics["mx"], target)
     store.record_staged(batch, staged)
     return staged
 
 
-def move_tree(spark: SparkSession, source: str, target: str) -> int:
-    """Move every data file under ``source`` to the same relative place under ``target``.
-
-    Files already present at the target are left alone, so the move can be
-    repeated after an interruption.  Returns the number of files moved.
-    """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src_root = jvm.org.apache.hadoop.fs.Path(source)
-    fs = src_root.getFileSystem(conf)
-    if not fs.exists(src_root):
-        return 0
-    src_prefix = fs.makeQualified(src_root).toString().rstrip("/")
-    moved = 0
-    files = fs.listFiles(src_root, True)
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath()
-        name = path.getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        rel = path.toString()[len(src_prefix):].lstrip("/")
-        dest = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{rel}")
-        dfs = dest.getFileSystem(conf)
-        if dfs.exists(dest):
-            continue
-        dfs.mkdirs(dest.getParent())
-        if not fs.rename(path, dest):
-            raise OSError(f"could not move {path} to {dest}")
-        moved += 1
-    return moved
-
-
 def rename_dir(spark: SparkSession, source: str, target: str) -> bool:
     """Publish a staged folder under its final name; a no-op when already there."""
     jvm = spark._jvm

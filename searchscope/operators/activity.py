@@ -96,7 +96,7 @@ def top_searchers(log: DataFrame, k: int = 20) -> DataFrame:
 
 def registration_cohort_activity(log: DataFrame, users: DataFrame) -> DataFrame:
     """Active users and searches of each registration-month cohort, month by month."""
-    signup_day = F.try_to_date(F.trim(F.col("registration_date")), "yyyy-MM-dd")
+    signup_day = F.try_to_date(F.regexp_replace("registration_date", r"^\s+|\s+$", ""), "yyyy-MM-dd")
     cohorts = users.select("userid", F.date_format(signup_day, "yyyy-MM").alias("cohort")
                            ).distinct()
     d = T.activity_date(F.col("createdat"))

@@ -32,18 +32,6 @@ def unify_catalog(results: DataFrame) -> DataFrame:
                     item_image().alias("image"), item_title().alias("title"), "searchType"))
 
 
-def unify_shapes(movies: DataFrame, shows: DataFrame, people: DataFrame) -> DataFrame:
-    """The same mapping from three separately fetched tables, combined by name."""
-    return (movies.select("id", F.col("poster_path").alias("image"), "title",
-                          F.lit("movie").alias("searchType"))
-            .unionByName(shows.select("id", F.col("poster_path").alias("image"),
-                                      F.col("name").alias("title"),
-                                      F.lit("tv").alias("searchType")))
-            .unionByName(people.select("id", F.col("profile_path").alias("image"),
-                                       F.col("name").alias("title"),
-                                       F.lit("person").alias("searchType"))))
-
-
 def with_artwork(results: DataFrame) -> DataFrame:
     """Results the site displays: 'similar' lists need a poster, others any artwork."""
     similar = (F.col("list_name") == "similar") & F.col("poster_path").isNotNull()

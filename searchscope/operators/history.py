@@ -11,12 +11,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from searchscope.functions.text import capitalise_first, is_blank
 from searchscope.functions.time import wall_clock
 from searchscope.operators.ordering import number_within
-from searchscope.schemas import HISTORY_ENTRY
+from searchscope.schemas import HISTORY_ENTRY, SEARCH_DOCUMENT
 
 SEARCH_TYPES = ["movie", "tv", "person"]
 DOCUMENT_COLUMNS = ["_id", "userId", "id", "image", "title", "searchType", "createdAt", "keyword"]
@@ -55,15 +55,22 @@ def write_validated(validated: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy("status").parquet(path))
 
 
+def read_validated(spark: SparkSession, path: str) -> DataFrame:
+    """Both tables written by ``write_validated``; a filter on status reads only one."""
+    schema = StructType(SEARCH_DOCUMENT.fields + [StructField("reject_reason", StringType()),
+                                                  StructField("status", StringType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def clean_documents(spark: SparkSession, path: str) -> DataFrame:
     """The clean table written by ``write_validated``: valid documents only."""
-    return spark.read.parquet(f"{path}/status=clean").select(*DOCUMENT_COLUMNS)
+    return read_validated(spark, path).where("status = 'clean'").select(*DOCUMENT_COLUMNS)
 
 
 def quarantined_documents(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine table written by ``write_validated``: rejects with their reason."""
-    return spark.read.parquet(f"{path}/status=quarantine").select(*DOCUMENT_COLUMNS,
-                                                                   "reject_reason")
+    return read_validated(spark, path).where("status = 'quarantine'").select(
+        *DOCUMENT_COLUMNS, "reject_reason")
 
 
 def known_user_searches(docs: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -107,10 +107,6 @@ def rank_searches(cells: DataFrame, grain: str = "context", k: int | None = None
     return ranked.where(F.col("Rank") <= k) if k is not None else ranked
 
 
-def top_search(ranked: DataFrame, k: int = 1) -> DataFrame:
-    return ranked.where(F.col("Rank") <= k)
-
-
 def prune_and_rename(top: DataFrame) -> DataFrame:
     """Name the kept cell's keyword ``Most_Search`` for the category join."""
     return top.withColumnRenamed("keyword", "Most_Search")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchscope.operators import accounts
+from searchscope.session import work_dir
 from searchscope.sources import read_table
 
 
@@ -40,9 +41,16 @@ SELECT request_id, email, username, {_SIGNUP_REASON_SQL} AS reject_reason FROM s
 
 
 def admit_signups(spark: SparkSession, root: str) -> DataFrame:
-    """Admission decided per batch, earliest request first within the batch."""
-    return accounts.admit_signups(read_table(spark, root, "signups"),
-                                  read_table(spark, root, "accounts"))
+    """Admission decided per batch, earliest request first within the batch.
+
+    Admitted users are appended to an accounts table, without their passwords."""
+    base = work_dir(spark, "signups")
+    decisions = accounts.admit_signups(read_table(spark, root, "signups"),
+                                       read_table(spark, root, "accounts"))
+    decisions.write.parquet(f"{base}/decisions")
+    decided = spark.read.schema(decisions.schema).parquet(f"{base}/decisions")
+    accounts.append_accounts(decided, f"{base}/accounts")
+    return decided
 
 
 ADMIT_SIGNUPS_SQL = f"""

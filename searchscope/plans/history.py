@@ -22,7 +22,7 @@ def validate_searches(spark: SparkSession, root: str) -> DataFrame:
                                           VALIDATION_NOW)
     path = work_dir(spark, "validated-searches")
     history.write_validated(validated, path)
-    return spark.read.parquet(path).select(*history.DOCUMENT_COLUMNS, "reject_reason")
+    return history.read_validated(spark, path).select(*history.DOCUMENT_COLUMNS, "reject_reason")
 
 
 VALIDATE_SEARCHES_SQL = """

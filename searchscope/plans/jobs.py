@@ -40,13 +40,7 @@ def archive_incremental(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root, base)
     archive_job.archive_incremental(spark, read_table(spark, root, "search_log"), store,
                                     f"{base}/archive", ARCHIVE_JOB)
-    return _archive_or_empty(spark, f"{base}/archive", store)
-
-
-def _archive_or_empty(spark: SparkSession, path: str, store: CheckpointStore) -> DataFrame:
-    if not store.exists(path):
-        return spark.createDataFrame([], archive_job.ARCHIVE_SCHEMA)
-    return archive_job.read_archive(spark, path)
+    return archive_job.read_archive(spark, f"{base}/archive")
 
 
 _ARCHIVE_MARK_SQL = "(SELECT max(last_etl_time) FROM etl_checkpoints WHERE id = 1001)"
@@ -75,7 +69,7 @@ def archive_rerun_after_crash(spark: SparkSession, root: str) -> DataFrame:
     commits = store.commits(ARCHIVE_JOB).count()
     if commits > 1:
         raise RuntimeError(f"rerun recorded {commits} checkpoints for one batch")
-    return _archive_or_empty(spark, f"{base}/archive", store)
+    return archive_job.read_archive(spark, f"{base}/archive")
 
 
 ARCHIVE_RERUN_AFTER_CRASH_SQL = ARCHIVE_INCREMENTAL_SQL
@@ -100,8 +94,6 @@ def archive_time_window(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root, base)
     archive_job.archive_incremental(spark, read_table(spark, root, "search_log"), store,
                                     f"{base}/archive", ARCHIVE_JOB)
-    if not store.exists(f"{base}/archive"):
-        return spark.createDataFrame([], archive_job.ARCHIVE_SCHEMA)
     return archive_job.archive_window(spark, f"{base}/archive", WINDOW_START, WINDOW_END)
 
 

@@ -4,19 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchscope.jobs.profile import read_profiles, write_profiles
 from searchscope.operators import dimensions, profile
 from searchscope.plans import _sql
+from searchscope.session import work_dir
 from searchscope.sources import read_table
 
+# Month folder that the profile is written to.
+PROFILE_MONTH = 11
+
 
 def _inputs(spark: SparkSession, root: str):
     return (read_table(spark, root, "search_log"), read_table(spark, root, "category_map"),
             read_table(spark, root, "user_map"), read_table(spark, root, "region_map"))
 
 
+def _written(spark: SparkSession, profiles: DataFrame) -> DataFrame:
+    """The run month's profile, written as headered CSV and read back."""
+    path = work_dir(spark, "profiles")
+    write_profiles(profiles, path, PROFILE_MONTH)
+    return read_profiles(spark, path, PROFILE_MONTH, profiles.schema)
+
+
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Each user's top (keyword, month, weekend, period) cell with activity and dimensions."""
-    return profile.user_profiles(*_inputs(spark, root))
+    return _written(spark, profile.user_profiles(*_inputs(spark, root)))
 
 
 USER_PROFILES_SQL = _sql.profile_sql()
@@ -24,7 +36,7 @@ USER_PROFILES_SQL = _sql.profile_sql()
 
 def user_profiles_by_keyword(spark: SparkSession, root: str) -> DataFrame:
     """The profile at keyword grain: each user's most searched keyword and month."""
-    return profile.user_profiles(*_inputs(spark, root), grain="keyword")
+    return _written(spark, profile.user_profiles(*_inputs(spark, root), grain="keyword"))
 
 
 USER_PROFILES_BY_KEYWORD_SQL = f"""

@@ -44,7 +44,7 @@ def ingest_event_rejects(spark: SparkSession, root: str) -> DataFrame:
 def ingest_events_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """The event table when each redelivered payload is stored once."""
     events, _ = _ingested(spark, root, dedupe=True)
-    return jobs.read_ingested(spark, events)
+    return jobs.read_deduplicated(spark, events)
 
 
 def stream_archive_events(spark: SparkSession, root: str) -> DataFrame:

@@ -37,17 +37,6 @@ def read_csv_exact(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_EXACT_READ_OPTIONS).csv(path)
 
 
-def write_archive(df: DataFrame, path: str) -> None:
-    """Append Parquet partitioned by event date.
-
-    Rows are rebalanced on the date columns first so each date's files are
-    written by a few tasks, while adaptive execution splits a very busy day
-    instead of sending it to one task.
-    """
-    (df.hint("rebalance", "year", "month", "day")
-     .write.mode("append").partitionBy("year", "month", "day").parquet(path))
-
-
 def append_table(df: DataFrame, fmt: str, options: dict[str, str]) -> None:
     """Append rows to a warehouse table through any writer.
 

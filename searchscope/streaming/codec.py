@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchscope.functions.time import ISO_TIMESTAMP_FORMAT
+from searchscope.functions.time import format_timestamp
 from searchscope.functions.text import is_blank
 
 # Accepted creation-time text: date, 'T' or one space, time, up to six
@@ -22,7 +22,7 @@ def encode_event(df: DataFrame, user: str = "userId", kind: str = "searchType",
     """
     fields = df.withColumns({
         "userId": F.col(user), "searchType": F.col(kind), "keyword": F.col(keyword),
-        "createdAt": F.date_format(F.col(created), ISO_TIMESTAMP_FORMAT)})
+        "createdAt": F.translate(format_timestamp(F.col(created)), " ", "T")})
     value = F.to_json(F.struct("userId", "searchType", "keyword", "createdAt"),
                       {"ignoreNullFields": "false"})
     return fields.withColumn("value", value)

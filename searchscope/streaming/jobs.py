@@ -8,26 +8,22 @@ available and stops, which is how batch-style backfills and tests run them.
 from __future__ import annotations
 
 import json
-import sys
 import uuid
 from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from searchscope.functions.text import is_blank
 from searchscope.functions.time import with_date_parts, with_ingest_time
 from searchscope.operators.history import document_reject_reason
 from searchscope.schemas import SEARCH_DOCUMENT
-from searchscope.session import ship_with_tasks
+from searchscope.sinks.files import append_table
 from searchscope.streaming.codec import decode_messages, encode_event
 
-ship_with_tasks(sys.modules[__name__])
-
 KEPT_OPERATIONS = ["insert", "update", "delete", "replace"]
 
 # The event table and reject output written by topic ingest, and the tables
@@ -52,7 +48,11 @@ CLEAN_DOCUMENTS = StructType([StructField("seq", LongType(), True)] + SEARCH_DOC
 QUARANTINED_DOCUMENTS = StructType(CLEAN_DOCUMENTS.fields
                                    + [StructField("reject_reason", StringType(), True)])
 EVENT_COLUMNS = ["userid", "createdat", "keyword", "searchtype"]
-PAYLOAD = ["userid", "searchtype", "keyword", "createdat"]
+# A deduplicated event table also keeps the broker time, which decides between copies.
+DEDUPLICATED_EVENTS = StructType(INGESTED_EVENTS.fields
+                                 + [StructField("timestamp", TimestampNTZType(), True)])
+# Formats written as folders of files; any other name is a table connector.
+FILE_FORMATS = ("parquet", "orc", "json")
 
 
 def start(df: DataFrame, path: str, checkpoint: str, trigger: dict, fmt: str = "parquet",
@@ -111,21 +111,6 @@ def start_relay(changes: DataFrame, topic_path: str, checkpoint: str,
 
 # -- ingest: topic -> event table ---------------------------------------------------
 
-def accepted_events(messages: DataFrame) -> DataFrame:
-    decoded = decode_messages(messages)
-    return (decoded.where(F.col("reason").isNull())
-            .select("partition", "offset", "timestamp", *EVENT_COLUMNS))
-
-
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    return (decode_messages(messages).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", "raw"))
-
-
-def _stamp(events: DataFrame) -> DataFrame:
-    return with_ingest_time(events.select("partition", "offset", *EVENT_COLUMNS))
-
-
 def _stream_id(spark, checkpoint: str) -> str:
     """The id that a streaming query keeps in its checkpoint for its whole life."""
     metadata = spark.read.text(f"{checkpoint}/query/metadata").first()[0]
@@ -146,7 +131,7 @@ def _repeated_keys_allowed(spark):
 
 
 def _publish_batch(spark, df: DataFrame, target_root: str, staging_root: str,
-                   batch_id: str) -> None:
+                   batch_id: str, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows as ``<target_root>/batch=<id>``, exactly once.
 
     The id names the stream and its micro-batch, so several streams can fill one table.  The
@@ -161,26 +146,31 @@ def _publish_batch(spark, df: DataFrame, target_root: str, staging_root: str,
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return
     staging = f"{staging_root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").format(fmt).save(staging)
     rename_dir(spark, staging, target)
 
 
 def start_split(stream: DataFrame, prepare, outputs: dict, checkpoint: str,
-                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                trigger: dict = AVAILABLE_NOW, formats: dict | None = None) -> StreamingQuery:
     """One streaming query whose micro-batches feed several outputs.
 
     ``prepare(batch)`` derives the shared rows once (persisted for the
     writes); ``outputs`` maps an output folder to a function selecting its
     rows.  Each output is published per batch id, so a replayed micro-batch
-    adds nothing anywhere and the source is read once.
+    adds nothing anywhere and the source is read once.  ``formats`` maps an
+    output to another format than Parquet and its options.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
         shared = prepare(batch).persist()
         try:
             for i, (path, select) in enumerate(outputs.items()):
-                _publish_batch(batch.sparkSession, select(shared), path,
-                               f"{checkpoint}/staging/{i}", name)
+                fmt, options = (formats or {}).get(path, ("parquet", {}))
+                if fmt in FILE_FORMATS:
+                    _publish_batch(batch.sparkSession, select(shared), path,
+                                   f"{checkpoint}/staging/{i}", name, fmt)
+                else:
+                    append_table(select(shared), fmt, options)
         finally:
             shared.unpersist()
 
@@ -188,99 +178,78 @@ def start_split(stream: DataFrame, prepare, outputs: dict, checkpoint: str,
             .option("checkpointLocation", f"{checkpoint}/query").trigger(**trigger).start())
 
 
+def _rejects(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason",
+                                                             "raw")
+
+
 def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, checkpoint: str,
-                 trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+                 trigger: dict = AVAILABLE_NOW, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Append accepted messages to the event table and the rest to the reject output.
 
     Each micro-batch is decoded once and feeds both outputs; a bad message
     never stops the job.  Read either table with ``read_ingested``.
+
+    ``fmt`` is the event table's format.  Beside file formats it can name a
+    table connector, such as Cassandra's, which takes the table and server
+    from ``options``; there a repeated micro-batch writes its rows again, so
+    the table needs a key (partition and offset) that lets them replace
+    themselves.
     """
     outputs = {
         events_path: lambda d: with_ingest_time(
             d.where(F.col("reason").isNull()).select("partition", "offset", *EVENT_COLUMNS)),
-        rejects_path: lambda d: d.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "reason", "raw"),
+        rejects_path: _rejects,
     }
     with _repeated_keys_allowed(messages.sparkSession):
-        return [start_split(messages, decode_messages, outputs, checkpoint, trigger)]
+        return [start_split(messages, decode_messages, outputs, checkpoint, trigger,
+                            {events_path: (fmt, options or {})})]
 
 
-def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS) -> DataFrame:
+def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS,
+                  fmt: str = "parquet") -> DataFrame:
     """An ingest output table (events, or rejects with ``INGEST_REJECTS``): every
     published micro-batch, without the batch column; empty before the first batch."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
-
+    return (spark.read.schema(schema).option("basePath", path).format(fmt).load(path)
+            .select(*schema.names))
 
-_FIRST_STATE = StructType([StructField("stored", BooleanType(), False)])
 
+def start_ingest_deduplicated(messages: DataFrame, events_path: str, rejects_path: str,
+                              checkpoint: str, trigger: dict = AVAILABLE_NOW
+                              ) -> list[StreamingQuery]:
+    """Ingest for a table that shows each payload (user, type, keyword, time) only once.
 
-_GROUP = ["_g_user", "_g_type", "_g_keyword", "_g_time", "_g_partition", "_g_offset"]
+    Each micro-batch adds the earliest copy it holds of every payload, with its broker time.
+    ``read_deduplicated`` keeps the earliest of these, so the table doesn't depend on how the
+    topic was cut into micro-batches, and the stream needs no state that grows with the topic.
+    """
+    def earliest(decoded: DataFrame) -> DataFrame:
+        first = (decoded.where(F.col("reason").isNull()).groupBy(*EVENT_COLUMNS)
+                 .agg(_earliest("partition", "offset")))
+        return with_ingest_time(first.select(*EVENT_COLUMNS, "first.*")).select(
+            *DEDUPLICATED_EVENTS.names)
 
+    outputs = {events_path: earliest, rejects_path: _rejects}
+    with _repeated_keys_allowed(messages.sparkSession):
+        return [start_split(messages, decode_messages, outputs, checkpoint, trigger)]
 
-def _first_copy_keeper(columns: list[str]):
-    """The per-group state function.
 
-    Accepted messages are grouped by payload: the earliest copy (broker time,
-    partition, offset) is kept once and later copies are dropped.  Rejected
-    messages form groups of one (by partition and offset) and pass through
-    without touching the state.
-    """
-    def keep(key, batches, state):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames)[columns]
-        rejected = rows[rows["reason"].notna()]
-        if len(rejected):
-            yield rejected
-            return
-        if state.exists:
-            return
-        rows = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-        state.update((True,))
-        yield rows.iloc[:1]
-    return keep
+def _earliest(*columns: str) -> Column:
+    """The copy with the least broker time (a missing one counts as last), then partition and
+    offset."""
+    return F.min(F.struct(F.col("timestamp").isNull().alias("_untimed"), "timestamp", *columns)
+                 ).alias("first")
 
 
-def start_ingest_deduplicated(messages: DataFrame, events_path: str, rejects_path: str,
-                              checkpoint: str, trigger: dict = AVAILABLE_NOW
-                              ) -> list[StreamingQuery]:
-    """Ingest that stores each payload (user, type, keyword, time) only once.
-
-    Messages are decoded once.  Accepted ones are grouped by payload in
-    Spark's state store: the first micro-batch holding a payload stores its
-    earliest copy and later copies are dropped silently.  Rejects pass the
-    same operator untouched; each micro-batch then feeds the event table and
-    the reject output, published per batch id.  State is one flag per
-    distinct payload, kept in the RocksDB state store.
-    """
-    with _repeated_keys_allowed(messages.sparkSession):
-        decoded = decode_messages(messages).select(
-            "partition", "offset", "timestamp", *EVENT_COLUMNS, "reason", "raw")
-    accepted = F.col("reason").isNull()
-    keyed = decoded.withColumns({
-        "_g_user": F.when(accepted, F.col("userid")),
-        "_g_type": F.when(accepted, F.col("searchtype")),
-        "_g_keyword": F.when(accepted, F.col("keyword")),
-        "_g_time": F.when(accepted, F.col("createdat")),
-        "_g_partition": F.when(~accepted, F.col("partition")),
-        "_g_offset": F.when(~accepted, F.col("offset")),
-    })
-    kept = (keyed.groupBy(*_GROUP)
-            .applyInPandasWithState(_first_copy_keeper(decoded.columns), decoded.schema,
-                                    _FIRST_STATE,
-                                    "append", "NoTimeout"))
-    outputs = {
-        events_path: lambda d: with_ingest_time(
-            d.where(F.col("reason").isNull()).select("partition", "offset", *EVENT_COLUMNS)),
-        rejects_path: lambda d: d.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "reason", "raw"),
-    }
-    with _repeated_keys_allowed(messages.sparkSession):
-        return [start_split(kept, lambda d: d, outputs, checkpoint, trigger)]
+def read_deduplicated(spark, path: str) -> DataFrame:
+    """The event table of a deduplicated ingest: the earliest copy of each payload."""
+    return (read_ingested(spark, path, DEDUPLICATED_EVENTS).groupBy(*EVENT_COLUMNS)
+            .agg(_earliest("partition", "offset", "cassandra_timestamp"))
+            .select(*EVENT_COLUMNS, "first.*").select(*INGESTED_EVENTS.names))
 
 
 # -- continuous archive ---------------------------------------------------------------

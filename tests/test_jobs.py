@@ -15,7 +15,7 @@ from searchscope.jobs.profile import (read_profiles, run_profile_job, write_dime
                                       write_profiles)
 from searchscope.jobs.publish import publish_profiles
 from searchscope.jobs.store import CheckpointStore, plan_batch, stage_batch
-from searchscope.operators import profile
+from searchscope.operators import accounts, history, profile
 from searchscope.operators.cursor import rows_between
 from searchscope.session import work_dir
 from searchscope.sources import read_table
@@ -65,7 +65,8 @@ def test_rerun_after_stage_before_publish(spark, log):
     store = CheckpointStore(spark, f"{base}/ckpt")
     batch = plan_batch(store, log, 1001)
     stage_batch(store, batch, rows_between(log, batch.lower, batch.upper),
-                archive._write_partitioned)
+                archive._write_partitioned, archive.new_attempt(f"{base}/a"))
+    assert archive.read_archive(spark, f"{base}/a").isEmpty()
     archive.archive_incremental(spark, log, store, f"{base}/a")
     assert archive.read_archive(spark, f"{base}/a").count() == log.count()
     assert store.commits(1001).count() == 1
@@ -199,6 +200,22 @@ def test_inclusive_archive_takes_late_boundary_rows_once(spark, log):
     archive.archive_incremental(spark, grown, store, f"{base}/a", inclusive=True)
     assert archive.read_archive(spark, f"{base}/a").count() == grown.count()
     assert store.mark(1001) == mark
+    # Another late row at the same mark is found by the next inclusive run.
+    archive.archive_incremental(spark, grown.unionByName(late), store, f"{base}/a", inclusive=True)
+    assert archive.read_archive(spark, f"{base}/a").count() == grown.count() + 1
+
+
+def test_export_stopped_after_its_move_is_finished_on_another_day(spark, log, monkeypatch):
+    base = work_dir(spark, "t-export-retry")
+    store = CheckpointStore(spark, f"{base}/c")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(CheckpointStore, "record_published", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            export.export_incremental(spark, log, store, f"{base}/x", dt.date(2024, 11, 3))
+    _, folder = export.export_incremental(spark, log, store, f"{base}/x", dt.date(2024, 11, 4))
+    assert folder.endswith("/t11/20241103_initial")
+    assert export.read_export(spark, folder).count() == log.count()
+    assert store.commits(1002).count() == 1
 
 
 def test_validated_documents_split_into_clean_and_quarantine(spark, sf001):
@@ -279,3 +296,22 @@ def test_ingest_time_cursor_misses_no_late_rows(spark, log):
         exported[cursor] = sum(export.read_export(spark, f).count() for f in folders if f)
     assert exported["cassandra_timestamp"] == log.count()
     assert exported["createdat"] < log.count()
+
+
+def test_admitted_users_join_the_accounts_without_passwords(spark):
+    # Made-up decisions.
+    path = work_dir(spark, "accounts")
+    accounts.append_accounts(spark.createDataFrame(
+        [(1, "a@x.org", "ann", "admitted"), (2, "b@x.org", "ann", "username_taken")],
+        "request_id long, email string, username string, decision string"), path)
+    stored = spark.read.parquet(path)
+    assert stored.columns == ["_id", "username", "email", "image"]
+    assert [(r.username, r.email) for r in stored.collect()] == [("ann", "a@x.org")]
+
+
+def test_validated_empty_collection(spark):
+    path = work_dir(spark, "validated")
+    empty = spark.createDataFrame([], schemas.SEARCH_DOCUMENT)
+    history.write_validated(history.validate_searches(empty, dt.datetime(2024, 11, 4)), path)
+    assert history.read_validated(spark, path).isEmpty()
+    assert history.clean_documents(spark, path).isEmpty()

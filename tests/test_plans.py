@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from searchscope.operators.profile import user_profiles
 from searchscope.plans import cursor, profile
 
 
@@ -16,7 +17,7 @@ def test_cursor_filter_reaches_the_scan(spark, sf001):
 
 
 def test_profile_scans_the_log_once_without_python(spark, sf001):
-    executed = _plan(profile.user_profiles(spark, sf001))
+    executed = _plan(user_profiles(*profile._inputs(spark, sf001)))
     assert executed.count("search_log.parquet") == 1
     assert "Python" not in executed and "ArrowEval" not in executed
 

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from searchscope import schemas
 from searchscope.functions.time import wall_clock
 from searchscope.session import work_dir
 from searchscope.sources import read_table, table_path
@@ -73,7 +74,8 @@ def _run_ingest(spark, root, dedupe=False):
     start = jobs.start_ingest_deduplicated if dedupe else jobs.start_ingest
     jobs.run_available_now(start(read_topic(spark, table_path(root, "topic_messages")),
                                  f"{base}/events", f"{base}/rejects", f"{base}/ckpt"))
-    return (jobs.read_ingested(spark, f"{base}/events"),
+    read = jobs.read_deduplicated if dedupe else jobs.read_ingested
+    return (read(spark, f"{base}/events"),
             jobs.read_ingested(spark, f"{base}/rejects", jobs.INGEST_REJECTS))
 
 
@@ -241,3 +243,35 @@ def test_json_must_be_one_whole_object(spark, start):
     rejects = jobs.read_ingested(spark, f"{base}/rejects", jobs.INGEST_REJECTS).collect()
     assert sorted((r.offset, r.reason) for r in rejects) == [
         (i, "bad_json") for i in (1, 2, 3, 5)]
+
+
+def test_earliest_copy_wins_across_micro_batches(spark):
+    base = work_dir(spark, "test-late-copy")
+    late_year = GOOD.replace("2024", "9999") % 7
+    messages = spark.createDataFrame(
+        [("t", 0, 0, dt.datetime(2024, 10, 2), None, bytearray(GOOD % 1, "utf-8")),
+         ("t", 0, 1, dt.datetime(2024, 10, 3), None, bytearray(late_year, "utf-8"))],
+        schemas.TOPIC_MESSAGES)
+    earlier = messages.where("offset = 0").withColumns(
+        {"partition": F.lit(1), "timestamp": F.col("timestamp") - F.expr("interval 1 day")})
+    for part in (messages, earlier):
+        part.write.mode("append").parquet(f"{base}/topic")
+        jobs.run_available_now(jobs.start_ingest_deduplicated(
+            read_topic(spark, f"{base}/topic"), f"{base}/events", f"{base}/rejects",
+            f"{base}/checkpoint"))
+    stored = jobs.read_deduplicated(spark, f"{base}/events").select(
+        "userid", "partition", F.year("createdat")).collect()
+    assert sorted(map(tuple, stored)) == [("u1", 1, 2024), ("u7", 0, 9999)]
+
+
+def test_event_table_in_another_format(spark):
+    base = work_dir(spark, "test-format")
+    topic = _messages(spark, [GOOD % i for i in range(3)])
+    jobs.run_available_now(jobs.start_ingest(
+        read_topic(spark, topic), f"{base}/events", f"{base}/rejects", f"{base}/a", fmt="orc"))
+    assert jobs.read_ingested(spark, f"{base}/events", fmt="orc").count() == 3
+    # Any other format goes through its own writer.
+    jobs.run_available_now(jobs.start_ingest(
+        read_topic(spark, topic), "events", f"{base}/rejects", f"{base}/b", fmt="csv",
+        options={"path": f"{base}/table"}))
+    assert spark.read.csv(f"{base}/table").count() == 3
