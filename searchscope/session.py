@@ -28,7 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "searchscope",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # Large streaming state (payload deduplication) lives in RocksDB, off the heap.
+        # Streaming state, where a job keeps any, lives in RocksDB, off the heap.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
