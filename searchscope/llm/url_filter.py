@@ -4,8 +4,9 @@ The paths of a host form a tree of segments.  Segments that vary from page to pa
 wildcard, which leaves one template for each kind of page: numbers, long codes, and whatever
 else stands in a place with many different values.  Pages with a known verdict label the
 templates.  Branches whose share of good pages does not differ significantly from that of the
-host as a whole are merged with it.  A template is rejected if its purity, the share of good
-pages smoothed towards that of all labelled pages, is below one half.
+host as a whole are merged with it.  A template without labelled pages is judged by those of the
+same template on other hosts, or by its host if there are none.  A template is rejected if its
+purity, the share of good pages smoothed towards that of all labelled pages, is below one half.
 """
 
 from __future__ import annotations
@@ -87,15 +88,22 @@ def template_verdicts(templates: DataFrame) -> DataFrame:
                                                        F.sum("bad").alias("bad"))
     hosts = branch.groupBy("host").agg(F.sum("good").alias("host_good"),
                                        F.sum("bad").alias("host_bad"))
+    # What a template without labels of its own has here comes from other hosts.
+    elsewhere = branch.groupBy("template").agg(
+        F.sum("good").alias("path_good"), F.sum(F.col("good") + F.col("bad")).alias("path_n")
+    ).where("path_n > 0")
     overall = hosts.agg(((F.sum("host_good") + 1) / (F.sum("host_good") + F.sum("host_bad") + 2))
                         .alias("share"))
     n, host_n = F.col("good") + F.col("bad"), F.col("host_good") + F.col("host_bad")
     share = (F.col("host_good") + SMOOTHING * F.col("share")) / (host_n + SMOOTHING)
     apart = F.abs(F.col("good") - n * share) > SIGNIFICANT * F.sqrt(n * share * (1 - share))
-    good, all_ = F.when(apart, F.col("good")).otherwise(F.col("host_good")), \
-        F.when(apart, n).otherwise(host_n)
+    by_path = (n == 0) & F.col("path_n").isNotNull()
+    good = (F.when(apart, F.col("good")).when(by_path, F.col("path_good"))
+            .otherwise(F.col("host_good")))
+    all_ = F.when(apart, n).when(by_path, F.col("path_n")).otherwise(host_n)
     purity = (good + SMOOTHING * F.col("share")) / (all_ + SMOOTHING)
-    judged = branch.join(hosts, "host").join(F.broadcast(overall)).select(
+    judged = branch.join(elsewhere, "template", "left").join(hosts, "host").join(
+        F.broadcast(overall)).select(
         "host", "template", F.when(purity < 0.5, BLOCK).otherwise(ALLOW).alias("judged"))
     return templates.select("host", "shape", "template").join(judged, ["host", "template"]
                                                               ).select("host", "shape", "judged")

@@ -50,3 +50,15 @@ def test_templates(spark):
     assert found["http://spam.net/other/5"] == "block"  # the host's other pages are bad
     assert found["http://mixed.net/blog/1"] == "allow"
     assert found["http://new.net/x"] == "allow" and found["http://good.net/b/2"] == "allow"
+
+
+def test_templates_without_labels_follow_the_same_path_on_other_hosts(spark):
+    rules = [("block", "a.com/ads"), ("allow", "a.com/news"), ("block", "b.com/ads"),
+             ("block", "bad.com/x")]
+    urls = [f"http://{host}.com/{kind}/{i}" for i in range(30) for host in "ab"
+            for kind in ("ads", "news")] + [f"http://bad.com/x/{i}" for i in range(9)]
+    asked = {"http://new.net/ads/1": "block", "http://new.net/news/1": "allow",
+             "http://bad.com/news/1": "allow", "http://bad.com/other/1": "block"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id long, url string")
+    found = url_filter.judge_urls(pages, rules).where(f"page_id >= {len(urls)}").collect()
+    assert {[*asked][r.page_id - len(urls)]: r.verdict for r in found} == asked
