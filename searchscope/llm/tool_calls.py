@@ -1,8 +1,9 @@
 """Link tool calls with their results and write them as canonical JSON messages.
 
-Calls and results are joined by call id.  A call may wait for the result of one earlier call;
-its level, the number of calls it waits for directly or indirectly, orders calls and results so
-that nothing comes before what it needs.  Arguments are checked against the tool's schema.
+Calls and results are joined by conversation and call id, as conversations use the same ids.  A
+call may wait for the result of one earlier call of its conversation; its level, the number of
+calls it waits for directly or indirectly, orders calls and results so that nothing comes before
+what it needs.  Arguments are checked against the tool's schema.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import json
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchscope.llm.tables import saved
@@ -58,58 +59,82 @@ def fault(value, schema: Mapping, at: str = "arguments") -> str | None:
     return None
 
 
+def call_key(call_id: str) -> Column:
+    """Conversation and call id as one value, null without an id.  Unlike two columns, it also
+    joins rows without a conversation."""
+    return F.when(F.col(call_id).isNotNull(), F.struct("conv_id", F.col(call_id).alias("call_id")))
+
+
+def mark_repeats(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows with a column ``again``: whether another row of the same key comes before."""
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    return rows.withColumn("again", place > 1)
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """Level of each call (call_id, after): how many calls it waits for in a row, null within
-    or behind a circle.  Each round doubles the calls looked back over."""
-    known = calls.select(F.col("call_id").alias("after")).distinct()
-    ids = calls.groupBy("call_id").agg(F.min("after").alias("after"))
+    """Level of each call (key, turn, after: a key): how many calls it waits for in a row, null
+    within or behind a circle.  Each round doubles the calls looked back over."""
+    known = calls.select(F.col("key").alias("after")).distinct()
+    ids = calls.groupBy("key").agg(F.min(F.struct("turn", "after"))["after"].alias("after"))
     state = saved(ids.join(known.withColumn("is_call", F.lit(True)), "after", "left").select(
-        "call_id", F.when(F.col("is_call"), F.col("after")).alias("up"),
+        "key", F.when(F.col("is_call"), F.col("after")).alias("up"),
         F.when(F.col("is_call"), 1).otherwise(0).cast("long").alias("level")), "call-levels")
     total, reach = state.count(), 1
     while reach <= 2 * total and not state.where("up is not null").isEmpty():
-        above = state.select(F.col("call_id").alias("up"), F.col("up").alias("next"),
+        above = state.select(F.col("key").alias("up"), F.col("up").alias("next"),
                              F.col("level").alias("more"))
         state = saved(state.join(above, "up", "left").select(
-            "call_id", F.col("next").alias("up"),
+            "key", F.col("next").alias("up"),
             (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "call-levels")
         reach *= 2
-    return state.select("call_id", F.when(F.col("up").isNull(), F.col("level")).alias("level"))
+    return state.select("key", F.when(F.col("up").isNull(), F.col("level")).alias("level"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]
                     ) -> DataFrame:
-    """One row per call and per result without a call: conv_id, call_id, level, status and
+    """One row per call and per result without a call: conv_id, call_id, level, turn, status and
     message.
 
     Takes calls (conv_id, turn, call_id, tool, arguments as JSON text, after: the call it waits
     for or null) and results (conv_id, turn, call_id, content).  Sorting a conversation by
     level, turn and call_id gives an order in which each call follows what it waits for.
-    status is ``ok`` or the first that holds of ``no_call``, ``circular``, ``unknown_tool``,
-    ``bad_json``, ``bad_arguments`` (message names the place) and ``no_result``.  Of repeated
-    ids the earliest call and result count.  Rows without a call_id can't be linked: such calls
-    have no result, such results no call.  Messages of the last two statuses hold what is there.
+    status is ``ok`` or the first that holds of ``repeated_id``, ``no_call``, ``circular``,
+    ``unknown_tool``, ``bad_json``, ``bad_arguments`` (message names the place) and
+    ``no_result``.  If a conversation repeats an id, its earliest call and result are linked; the
+    others are rows of their own with status ``repeated_id`` and no level.  Rows without a
+    call_id can't be linked: such calls have no result, such results no call.  Messages of
+    unlinked rows hold what is there.
     """
-    first = F.struct("turn", "conv_id", "tool", "arguments")
-    call = calls.where("call_id is not null").groupBy("call_id").agg(
-        F.min(first).alias("call")).join(
-        call_levels(calls.where("call_id is not null")), "call_id")
+    call, result = F.struct("turn", "conv_id", "call_id", "tool", "arguments"), \
+        F.struct("turn", "conv_id", "call_id", "content")
+    asked = calls.where("call_id is not null").select(
+        call_key("call_id").alias("key"), "turn", call_key("after").alias("after"),
+        call.alias("call"))
+    # The order of call_levels first, so that both take the same call of a repeated id.
+    asked = mark_repeats(asked, "turn", "after", "call").join(call_levels(asked), "key").select(
+        "key", "call", "again", F.when(~F.col("again"), F.col("level")).alias("level"))
+    answered = mark_repeats(results.where("call_id is not null").select(
+        call_key("call_id").alias("key"), result.alias("result")), "result")
+    a, b = asked.alias("a"), answered.alias("b")
+    linked = a.join(b, (F.col("a.key") == F.col("b.key")) & ~F.col("a.again")
+                    & ~F.col("b.again"), "full_outer").select(
+        "call", "result", "level", F.coalesce("a.again", "b.again").alias("again"))
     loose = calls.where("call_id is null").select(
-        "call_id", first.alias("call"), F.lit(0).cast("long").alias("level"))
-    answer = results.where("call_id is not null").groupBy("call_id").agg(
-        F.min(F.struct("turn", "conv_id", "content")).alias("result"))
+        call.alias("call"), F.lit(0).cast("long").alias("level"), F.lit(False).alias("again"))
     stray = results.where("call_id is null").select(
-        "call_id", F.struct("turn", "conv_id", "content").alias("result"))
-    joined = (call.unionByName(loose).join(answer, "call_id", "full_outer")
-              .unionByName(stray, allowMissingColumns=True))
+        result.alias("result"), F.lit(False).alias("again"))
+    joined = linked.unionByName(loose, allowMissingColumns=True).unionByName(
+        stray, allowMissingColumns=True).withColumn(
+        "call_id", F.coalesce("call.call_id", "result.call_id"))
     known = dict(schemas)
 
     @F.pandas_udf("status string, message string")
     def checked(ids: pd.Series, is_call: pd.Series, tools: pd.Series, arguments: pd.Series,
-                levels: pd.Series, is_result: pd.Series, contents: pd.Series) -> pd.DataFrame:
+                levels: pd.Series, is_result: pd.Series, contents: pd.Series,
+                again: pd.Series) -> pd.DataFrame:
         rows = []
-        for id_, call_, tool, text, level, result, content in zip(
-                ids, is_call, tools, arguments, levels, is_result, contents):
+        for id_, call_, tool, text, level, result, content, repeated in zip(
+                ids, is_call, tools, arguments, levels, is_result, contents, again):
             message = {"id": id_, "result": content} if result else {"id": id_}
             problem, status = None, "ok"
             if not call_:
@@ -128,6 +153,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
                     status = "unknown_tool"
                 if pd.isna(level):
                     status = "circular"
+            if repeated:
+                status = "repeated_id"
             if problem:
                 message["problem"] = problem
             rows.append((status, canonical(message)))
@@ -137,5 +164,5 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
         F.coalesce("call.conv_id", "result.conv_id").alias("conv_id"), "call_id", "level",
         F.coalesce("call.turn", "result.turn").alias("turn"),
         checked("call_id", F.col("call").isNotNull(), "call.tool", "call.arguments", "level",
-                F.col("result").isNotNull(), "result.content").alias("found")
+                F.col("result").isNotNull(), "result.content", "again").alias("found")
     ).select("conv_id", "call_id", "level", "turn", "found.*")
