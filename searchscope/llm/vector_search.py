@@ -7,8 +7,11 @@ they hold enough of it.  Candidates of all tables are merged and ranked by exact
 original vectors.
 
 The distance of a near vector, in which probabilities are measured, is taken from a bounded
-sample.  Vectors that are null or zero or hold a null or non-finite component take no part, nor
-do vectors of another length than the sample's.
+sample.  Queries whose neighbours lie farther off, or that found too few, search again with wider
+cells, planned for them; those that this doesn't settle are compared with all rows.
+
+Vectors that are null or zero or hold a null or non-finite component take no part, nor do vectors
+of another length than the sample's.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchscope.llm.tables import saved
+
 SAMPLE = 4000
 TABLES = 4
 #: Chance that at least one table shows a near vector to its query.
@@ -59,9 +64,12 @@ def sample_vectors(vectors: DataFrame, column: str, n: int, rows: int) -> np.nda
     return np.array([v for v in found if len(v) == size], "f8").reshape(-1, size or 1)
 
 
-def plan_hashing(sample: np.ndarray, rows: int, neighbours: int, seed: int = 0) -> Hashing:
-    """Choose the tables for a number of rows: more rows are cut by more projections."""
-    few = sample[:500]
+def plan_hashing(sample: np.ndarray, rows: int, neighbours: int, seed: int = 0,
+                 queries: np.ndarray | None = None) -> Hashing:
+    """Choose the tables for a number of rows: more rows are cut by more projections.
+
+    The near distance is that of the given queries, or else of the sample's own vectors."""
+    few = sample[:500] if queries is None or not len(queries) else queries[:500]
     gaps = np.sqrt(np.maximum(0, (few ** 2).sum(1)[:, None] + (sample ** 2).sum(1)
                               - 2 * few @ sample.T))
     gaps.sort(axis=1)
@@ -140,27 +148,31 @@ def nearest_in(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: n
     return found
 
 
-def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10, key: str = "vec_id",
-            column: str = "embedding", seed: int = 0) -> DataFrame:
-    """The nearest other vectors found for each query: query_id, rank (from 1), vec_id, score
-    (Euclidean distance); ties go to the smaller id.
+def compare_groups(asked: DataFrame, held: DataFrame, at: list[str], neighbours: int
+                   ) -> DataFrame:
+    """(query_id, vec_id, score) of the nearest vectors in each group of the columns ``at``, from
+    queries (query_id, query) and rows (id, vector)."""
+    def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(held):
+            own = asked["query_id"].to_numpy()
+            found = [(own[i], j, d) for i, j, d in nearest_in(
+                np.stack(asked["query"]).astype("f8"), held["id"].to_numpy(),
+                np.stack(held["vector"]).astype("f8"), own, neighbours)]
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    Queries are the rows of the table that meet a condition.  An empty table or no usable
-    query gives an empty result.  Rows that repeat an id count once; a null id takes no part.
-    """
-    spark = vectors.sparkSession
-    usable = vectors.where(F.col(key).isNotNull() & is_usable(F.col(column))).select(
-        F.col(key).alias("id"), F.col(column).alias("vector"), is_query.alias("asks"))
-    rows = usable.count()
-    sample = sample_vectors(usable, "vector", SAMPLE, rows)
-    usable = usable.where(F.size("vector") == sample.shape[1])
-    hashing = spark.sparkContext.broadcast(plan_hashing(sample, rows, neighbours, seed).__dict__)
-    index = usable.select("id", "vector", F.explode(_bucket_column(hashing, False)("vector"))
-                          .alias("at")).select("id", "vector", "at.*")
-    probes = usable.where("asks").select(
-        F.col("id").alias("query_id"), F.col("vector").alias("query"),
-        F.explode(_bucket_column(hashing, True)("vector")).alias("at")
-    ).select("query_id", "query", "at.*")
+    return (asked.groupBy(at).cogroup(held.groupBy(at))
+            .applyInPandas(compare, "query_id long, vec_id long, score double"))
+
+
+def search_buckets(queries: DataFrame, rows: DataFrame, plan: Hashing, neighbours: int
+                   ) -> DataFrame:
+    """Neighbours of queries (query_id, query) in the buckets that likely hold a near vector."""
+    hashing = rows.sparkSession.sparkContext.broadcast(plan.__dict__)
+    index = rows.select("id", "vector", F.explode(_bucket_column(hashing, False)("vector"))
+                        .alias("at")).select("id", "vector", "at.*")
+    probes = queries.select("query_id", "query", F.explode(_bucket_column(hashing, True)("query"))
+                            .alias("at")).select("query_id", "query", "at.*")
     # A large bucket is dealt out over several blocks, and its queries visit them all.
     blocks = index.groupBy("table", "bucket").agg(
         F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("blocks"))
@@ -168,20 +180,67 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10, key: str
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
     probes = probes.join(blocks, ["table", "bucket"]).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    return compare_groups(probes, index, ["table", "bucket", "block"], neighbours)
 
-    def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(held):
-            own = asked["query_id"].to_numpy()
-            found = [(own[i], j, d) for i, j, d in nearest_in(
-                np.stack(asked["query"]).astype("f8"), held["id"].to_numpy(),
-                np.stack(held["vector"]).astype("f8"), own, neighbours)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    at = ["table", "bucket", "block"]
-    found = (probes.groupBy(at).cogroup(index.groupBy(at))
-             .applyInPandas(compare, "query_id long, vec_id long, score double"))
+def search_all(queries: DataFrame, rows: DataFrame, n_queries: int, n_rows: int, neighbours: int
+               ) -> DataFrame:
+    """Neighbours of queries (query_id, query) among all rows: each part of the queries meets
+    each block of the rows."""
+    parts, blocks = ceil(n_queries / BUCKET_ROWS), ceil(n_rows / BUCKET_ROWS)
+    asked = queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")
+                               ).withColumn("block", F.explode(F.sequence(F.lit(0),
+                                                                          F.lit(blocks - 1))))
+    held = rows.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+                       .alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+                       .alias("part"))
+    return compare_groups(asked, held, ["part", "block"], neighbours)
+
+
+def best_of(found: DataFrame, neighbours: int) -> DataFrame:
+    """The nearest of all vectors found for each query, with their rank."""
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return merged.withColumn("rank", place).where(F.col("rank") <= neighbours).select(
         "query_id", "rank", "vec_id", "score")
+
+
+def unsettled(queries: DataFrame, found: DataFrame, near: float, neighbours: int) -> DataFrame:
+    """The queries with too few neighbours or with some beyond the distance searched for."""
+    settled = found.where((F.col("rank") == neighbours) & (F.col("score") <= near))
+    return saved(queries.join(settled, "query_id", "left_anti"), "unsettled-queries")
+
+
+def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 10, key: str = "vec_id",
+            column: str = "embedding", seed: int = 0) -> DataFrame:
+    """The nearest other vectors found for each query: query_id, rank (from 1), vec_id, score
+    (Euclidean distance); ties go to the smaller id.
+
+    Queries are the rows of the table that meet a condition.  Each gets the full number of
+    neighbours if the table has as many other vectors.  An empty table or no usable query gives
+    an empty result.  Rows that repeat an id count once; a null id takes no part.
+    """
+    usable = vectors.where(F.col(key).isNotNull() & is_usable(F.col(column))).select(
+        F.col(key).alias("id"), F.col(column).alias("vector"), is_query.alias("asks"))
+    rows = usable.count()
+    sample = sample_vectors(usable, "vector", SAMPLE, rows)
+    usable = usable.where(F.size("vector") == sample.shape[1])
+    queries = usable.where("asks").select(F.col("id").alias("query_id"),
+                                          F.col("vector").alias("query"))
+    plan = plan_hashing(sample, rows, neighbours, seed)
+    found = saved(best_of(search_buckets(queries, usable, plan, neighbours), neighbours),
+                  "neighbours")
+    far = unsettled(queries, found, plan.near, neighbours)
+    if not (n_far := far.count()):
+        return found
+    wider = plan_hashing(sample, rows, neighbours, seed + 1,
+                         sample_vectors(far, "query", 500, n_far))
+    if wider.near > plan.near:
+        more = search_buckets(far, usable, wider, neighbours)
+        found = saved(best_of(found.drop("rank").unionByName(more), neighbours), "neighbours")
+        far = unsettled(far, found, wider.near, neighbours)
+        n_far = far.count()
+    if n_far:
+        more = search_all(far, usable, n_far, rows, neighbours)
+        found = best_of(found.drop("rank").unionByName(more), neighbours)
+    return found

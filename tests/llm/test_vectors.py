@@ -70,6 +70,21 @@ def test_recall_on_tables(spark, scale):
     assert recall(found, ids, points, found) > 0.93
 
 
+def test_isolated_vectors_get_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET_ROWS", 300)
+    pick = np.random.default_rng(4)
+    points = np.repeat(pick.standard_normal((40, 16)), 50, axis=0)
+    points += 0.01 * pick.standard_normal(points.shape)
+    points[::100] = 3 * pick.standard_normal((20, 16))  # far from all clusters
+    points[100] *= 50
+    points = points.astype("f4")
+    found = by_query(vector_search.nearest(table(spark, points), F.col("vec_id") % 50 == 0
+                                           ).collect())
+    assert {q: len(rows) for q, rows in found.items()} == dict.fromkeys(range(0, 2000, 50), 10)
+    assert recall(found, np.arange(len(points)), points, found) > 0.98
+    assert recall(found, np.arange(len(points)), points, [100]) == 1
+
+
 def test_few_vectors(spark):
     few = table(spark, np.eye(3, dtype="f4"))
     found = by_query(vector_search.nearest(few, F.col("vec_id") == 0).collect())
