@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchscope.llm import (bpe, language, mixing, personal_data, simhash, token_counts,
                              url_filter, vector_duplicates, vector_search)
-from searchscope.session import work_dir
+from searchscope.session import lasting_dir
 from searchscope.sources.tables import table_path
 
 #: Tokens that fit a training context.
@@ -91,7 +91,7 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document and whether it exceeds a training context."""
     counts = token_counts.count_tokens(
         _read(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"),
-        work_dir(spark, "token-count-cache"), drops_space=True)
+        lasting_dir(spark, "token-count-cache"), drops_space=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -2,8 +2,9 @@
 
 A text's count depends only on its content and the tokenizer, so counts are stored under the
 digest of both.  The operator joins the digests of all texts to the stored counts, encodes each
-distinct text that has none once, and appends the new counts to the cache, a Parquet table that
-later runs use again.
+distinct text that has none once, and adds the new counts to the cache, a Parquet table that later
+runs use again.  Each run writes a folder of its own there, so that runs at the same time don't
+disturb each other.
 
 For tokenizers that drop white space the content is normalised first: any run of ASCII white
 space counts as one space.  White space then also parts the text into pieces whose counts
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -57,7 +59,7 @@ class Counter:
 def read_cache(docs: DataFrame, path: str) -> DataFrame:
     """The stored counts; an empty table if there are none yet."""
     try:
-        return docs.sparkSession.read.schema(CACHE).parquet(path)
+        return docs.sparkSession.read.schema(CACHE).parquet(path, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -98,9 +100,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str,
 
     missed = texts.withColumn("_id", F.coalesce("doc_id", F.lit(-1))).join(
         new.hint("shuffle_hash"), ["_id", "digest"], "left_semi")
-    (missed.select(F.lit(version).alias("tokenizer"), "digest",
-                   counted("content").alias("n_tokens"))
-     .dropDuplicates(["digest"]).write.mode("append").parquet(cache_path))
+    if not new.isEmpty():
+        (missed.select(F.lit(version).alias("tokenizer"), "digest",
+                       counted("content").alias("n_tokens"))
+         .dropDuplicates(["digest"]).write.parquet(f"{cache_path}/run=r{uuid.uuid4().hex}"))
     counts = (read_cache(docs, cache_path).where(F.col("tokenizer") == version)
               .groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
     return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")

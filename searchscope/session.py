@@ -66,6 +66,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{_checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder of fixed name that all sessions with the same ``spark.checkpoint.dir`` share.
+
+    Without that setting, it lasts as long as the session's own checkpoint directory."""
+    root = _checkpoint_root(spark)
+    return f"{spark.sparkContext.getConf().get('spark.checkpoint.dir', root).rstrip('/')}/{name}"
+
+
 def ship_with_tasks(module) -> None:
     """Send a module's Python functions to executors by value.
 

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from searchscope.llm import queries, token_counts
 from searchscope.llm.token_counts import CACHE, count_tokens
 from searchscope.session import work_dir
 
@@ -53,5 +54,20 @@ def test_stored_counts_are_used(spark, documents):
     assert count_tokens(documents([(5, "some text")]), BYTES, other).first().n_tokens == 99
 
 
+def test_later_runs_find_the_stored_counts(spark, monkeypatch):
+    stored, read = [], token_counts.read_cache
+
+    def counted_read(docs, path):
+        stored.append(read(docs, path).count())
+        return read(docs, path)
+
+    monkeypatch.setattr(token_counts, "read_cache", counted_read)
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first, second = (sorted(map(str, queries.document_token_counts(spark, root).collect()))
+                     for _ in range(2))
+    assert first == second
+    assert stored[1] == stored[2] == stored[3] > 0  # before and after each run
+
+
 def test_empty_table(spark, documents):
     assert count_tokens(documents([]), BYTES, work_dir(spark, "test-counts")).count() == 0
