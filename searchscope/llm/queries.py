@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchscope.llm import (bpe, language, mixing, personal_data, simhash, token_counts,
-                             url_filter, vector_duplicates, vector_search)
+from searchscope.llm import (alignment, bpe, collocations, language, licenses, mixing,
+                             personal_data, simhash, token_counts, url_filter, vector_duplicates,
+                             vector_search)
 from searchscope.session import lasting_dir
 from searchscope.sources.tables import table_path
 
@@ -16,6 +17,8 @@ from searchscope.sources.tables import table_path
 CONTEXT_TOKENS = 2048
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
+#: License phrases counted by themselves; the scan knows more.
+COUNTED_LICENSES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -98,3 +101,34 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on the url of every page."""
     return url_filter.judge_urls(_read(spark, root, "pages"), URL_RULES)
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_read(spark, root, "documents"), top=2000, least=100)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names, and where it names the four commonest."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    found = licenses.scan(docs, licenses.rarity(docs))
+    counted = F.filter("licenses", lambda m: m["phrase"].isin(*COUNTED_LICENSES))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return found.withColumn("counted", counted).select(
+        "doc_id", "n_words", F.size("counted").cast("long").alias("n_base"),
+        F.array_min("counted.word").cast("long").alias("first_word"),
+        F.array_max("counted.word").cast("long").alias("last_word"),
+        labels(F.col("counted")).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up in every document."""
+    tokenizers = alignment.load(spark, tokenizer_path("byte_bpe_50k.json"),
+                                tokenizer_path("piece_bpe_32k.model"))
+    done = alignment.align(_read(spark, root, "documents"), tokenizers)
+    return done.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(
+        F.sha2("groups", 256))).drop("groups")
