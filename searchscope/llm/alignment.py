@@ -20,17 +20,16 @@ its tokens don't give back the same bytes.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from searchscope.llm.bpe import byte_alphabet
 from searchscope.llm.tables import saved
@@ -39,29 +38,35 @@ from searchscope.llm.tables import saved
 SLICE_CHARS = 1 << 20
 #: Links whose counts are sent to every task, 24 bytes each.
 COMMON_LINKS = 1_000_000
+#: How byte-level tokenizers cut a text into words before they merge bytes.
+WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LINKS = "row long, doc_id long, a array<int>, b array<int>, closes array<tinyint>"
 #: What a link's end closes.
 CLOSES_A, CLOSES_B, CLOSES_GROUP = 1, 2, 3
 
 
 class ByteTokenizer:
-    """A byte-level tokenizer file; special strings inside texts are plain text."""
+    """A byte-level tokenizer file; special strings inside texts are plain text.
+
+    The file's merges are handed to a faster encoder, which merges by rank too."""
 
     def __init__(self, file: bytes):
-        self.tokenizer = Tokenizer.from_str(file.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = True
-        alphabet = byte_alphabet()
-        vocab = json.loads(file)["model"]["vocab"]
+        spec, alphabet = json.loads(file), byte_alphabet()
+        vocab, special = spec["model"]["vocab"], {t["content"] for t in spec["added_tokens"]}
+        merges = [m.replace(" ", "") if isinstance(m, str) else "".join(m)
+                  for m in spec["model"]["merges"]]
+        ranked = [*alphabet, *merges]
         self.tokens = [b""] * (1 + max(vocab.values()))
-        for token, i in vocab.items():
-            self.tokens[i] = bytes(alphabet.get(c, 0) for c in token)
+        for token in vocab.keys() - special:
+            self.tokens[vocab[token]] = bytes(alphabet[c] for c in token)
+        self.ids = np.array([vocab[token] for token in ranked], "i4")
+        self.encoder = tiktoken.Encoding("merges", pat_str=WORDS, special_tokens={},
+                                         mergeable_ranks={self.tokens[i]: rank for rank, i
+                                                          in enumerate(self.ids.tolist())})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        found = self.tokenizer.encode_batch_fast([" " + t for t in texts],
-                                                 add_special_tokens=False)
-        return [e.ids for e in found]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [self.ids[self.encoder.encode_to_numpy(" " + text, disallowed_special=())]
+                for text in texts]
 
 
 class PieceTokenizer:
@@ -77,8 +82,9 @@ class PieceTokenizer:
             return bytes([int(piece[1:-1], 16)])
         return piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, out_type=int, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, "i4")
+                for ids in self.model.encode(texts, out_type=int, num_threads=1)]
 
 
 def load(spark: SparkSession, byte_path: str, piece_path: str) -> Broadcast:
@@ -93,20 +99,19 @@ def load(spark: SparkSession, byte_path: str, piece_path: str) -> Broadcast:
 def _tokenizers(shared: Broadcast) -> list:
     kept = shared.value
     if "built" not in kept:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark shares out the cores
         byte_file, piece_file = kept["files"]
         kept["built"] = [ByteTokenizer(byte_file), PieceTokenizer(piece_file)]
         kept["lengths"] = [pa.array(map(len, t.tokens), pa.int64()) for t in kept["built"]]
     return kept["built"]
 
 
-def _token_ends(lists: list[list[int]], lengths: pa.Array, name: str) -> pa.Table:
+def _token_ends(lists: list[np.ndarray], lengths: pa.Array, name: str) -> pa.Table:
     """One row per token: its document's place in the slice, where it ends there, and its id."""
-    ids = pa.array(lists, pa.list_(pa.int32()))
+    offsets = np.cumsum([0, *map(len, lists)], dtype="i4")
+    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists)))
     flat, doc = ids.flatten(), pc.list_parent_indices(ids)
     total = np.cumsum(pc.take(lengths, flat).to_numpy())
-    first = ids.offsets.to_numpy()[:-1]
-    before = np.concatenate([[0], total])[first]  # bytes of all earlier documents
+    before = np.concatenate([[0], total])[offsets[:-1]]  # bytes of all earlier documents
     return pa.table({"doc": doc, "end": total - before[doc.to_numpy()], name: flat})
 
 
@@ -116,9 +121,9 @@ def _links(texts: list[str], shared: Broadcast) -> tuple[pa.Array, pa.Array, pa.
     found = [side.encode(texts) for side in sides]
     for i, text in enumerate(texts):
         whole = b" " + text.encode()
-        if not text or any(b"".join([side.tokens[t] for t in ids[i]]) != whole
+        if not text or any(b"".join([side.tokens[t] for t in ids[i].tolist()]) != whole
                            for side, ids in zip(sides, found)):
-            found[0][i] = found[1][i] = []
+            found[0][i] = found[1][i] = np.zeros(0, "i4")
     a, b = (_token_ends(lists, lengths, name) for lists, lengths, name
             in zip(found, shared.value["lengths"], "ab"))
     both = a.join(b, ["doc", "end"], join_type="full outer", use_threads=False)

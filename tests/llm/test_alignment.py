@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from searchscope.llm import alignment
 
@@ -57,6 +58,19 @@ def test_matches_all_pairs(spark, documents, monkeypatch, common_links):
     assert sum(n > 0 for n, *_ in rows.values()) > 150
 
 
+def test_byte_tokenizer_gives_the_library_ids():
+    library = Tokenizer.from_file(PATHS[0])
+    library.encode_special_tokens = True
+    with open(PATHS[0], "rb") as file:
+        own = alignment.ByteTokenizer(file.read())
+    pick = random.Random(1)
+    texts = ["", "x" * 50_000, "ab" * 20_000, " " * 20_000]
+    texts += ["".join(pick.choices(PARTS + ["'s", "th", "er", "\u00a0", "\x85", "a", "b", "-"],
+                                   k=pick.randrange(40))) for _ in range(5000)]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert ids.tolist() == library.encode(" " + text, add_special_tokens=False).ids
+
+
 def test_rows_without_a_key_each_count(spark, documents):
     docs = documents([(None, "some text"), (None, "some text"), (1, "some text")])
     rows = alignment.align(docs, alignment.load(spark, *PATHS), 0).collect()
