@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,16 @@ from pyspark.sql import functions as F
 from searchscope.llm.bpe import byte_alphabet
 from searchscope.llm.tables import saved
 
-#: Characters that a task tokenizes at once; a longer text is taken alone.
-SLICE_CHARS = 1 << 20
+#: Bytes of text, or of token ids, that a task handles at once; a longer text is taken alone.
+SLICE_BYTES = 1 << 22
+#: Token ids in storage.
+ID = "<u4"
 #: Links whose counts are sent to every task, 24 bytes each.
 COMMON_LINKS = 1_000_000
 #: How byte-level tokenizers cut a text into words before they merge bytes.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-LINKS = "row long, doc_id long, a array<int>, b array<int>, closes array<tinyint>"
+LINKS = "row long, doc_id long, a binary, b binary, closes binary"
+COUNTS = pa.schema({"a": pa.int32(), "b": pa.int32(), "n": pa.int64()})
 #: What a link's end closes.
 CLOSES_A, CLOSES_B, CLOSES_GROUP = 1, 2, 3
 
@@ -64,9 +68,10 @@ class ByteTokenizer:
                                          mergeable_ranks={self.tokens[i]: rank for rank, i
                                                           in enumerate(self.ids.tolist())})
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [self.ids[self.encoder.encode_to_numpy(" " + text, disallowed_special=())]
-                for text in texts]
+    def encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units in one array, and how many each unit has."""
+        ranks = [self.encoder.encode_ordinary(unit) for unit in units]
+        return self.ids[_joined(ranks)], np.fromiter(map(len, ranks), "i8", len(ranks))
 
 
 class PieceTokenizer:
@@ -75,6 +80,7 @@ class PieceTokenizer:
     def __init__(self, file: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=file)
         self.tokens = [self._bytes(i) for i in range(self.model.get_piece_size())]
+        self.space = self.model.piece_to_id("▁")
 
     def _bytes(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
@@ -82,9 +88,15 @@ class PieceTokenizer:
             return bytes([int(piece[1:-1], 16)])
         return piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, "i4")
-                for ids in self.model.encode(texts, out_type=int, num_threads=1)]
+    def encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units in one array, and how many each unit has."""
+        ids = self.model.encode([unit[1:] for unit in units], out_type=int, num_threads=1)
+        ids = [own or [self.space] for own in ids]
+        return _joined(ids), np.fromiter(map(len, ids), "i8", len(ids))
+
+
+def _joined(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), "i4")
 
 
 def load(spark: SparkSession, byte_path: str, piece_path: str) -> Broadcast:
@@ -105,61 +117,108 @@ def _tokenizers(shared: Broadcast) -> list:
     return kept["built"]
 
 
-def _token_ends(lists: list[np.ndarray], lengths: pa.Array, name: str) -> pa.Table:
+def _units(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts, each after a space, cut before every space that follows a visible character,
+    and the text that each unit belongs to.
+
+    No token of either kind reaches over such a place, so equal units have equal tokens."""
+    whole = np.frombuffer(b"".join([b" " + text for text in texts]), "u1")
+    first = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    # Visible: printing ASCII and the letters from U+00C0 to U+00FF.
+    visible = (whole > 32) & (whole < 127)
+    visible[1:] |= whole[:-1] == 0xC3
+    cut = whole == 32
+    cut[1:] &= visible[:-1]
+    cut[first[:-1]] = True
+    starts = np.flatnonzero(cut)
+    units = pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(np.append(starts, len(whole))), pa.py_buffer(whole))
+    return units.dictionary_encode(), np.searchsorted(first, starts, "right") - 1
+
+
+def _token_ends(unit: np.ndarray, doc: np.ndarray, ids: pa.ListArray, lengths: pa.Array,
+                name: str) -> pa.Table:
     """One row per token: its document's place in the slice, where it ends there, and its id."""
-    offsets = np.cumsum([0, *map(len, lists)], dtype="i4")
-    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists)))
-    flat, doc = ids.flatten(), pc.list_parent_indices(ids)
+    lists = ids.take(pa.array(unit))
+    flat, doc = lists.flatten(), doc[pc.list_parent_indices(lists).to_numpy()]
     total = np.cumsum(pc.take(lengths, flat).to_numpy())
-    before = np.concatenate([[0], total])[offsets[:-1]]  # bytes of all earlier documents
-    return pa.table({"doc": doc, "end": total - before[doc.to_numpy()], name: flat})
+    new = np.flatnonzero(np.diff(doc, prepend=-1))
+    before = np.repeat(np.concatenate([[0], total])[new], np.diff(np.append(new, len(doc))))
+    return pa.table({"doc": doc, "end": total - before, name: flat})
 
 
-def _links(texts: list[str], shared: Broadcast) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Both token ids and what closes, for each link of each text."""
+def _links(texts: list[bytes], shared: Broadcast) -> list[pa.Array]:
+    """Both token ids and what closes, for each link of each text, packed into bytes."""
     sides = _tokenizers(shared)
-    found = [side.encode(texts) for side in sides]
-    for i, text in enumerate(texts):
-        whole = b" " + text.encode()
-        if not text or any(b"".join([side.tokens[t] for t in ids[i].tolist()]) != whole
-                           for side, ids in zip(sides, found)):
-            found[0][i] = found[1][i] = np.zeros(0, "i4")
-    a, b = (_token_ends(lists, lengths, name) for lists, lengths, name
-            in zip(found, shared.value["lengths"], "ab"))
-    both = a.join(b, ["doc", "end"], join_type="full outer", use_threads=False)
-    both = both.sort_by([("doc", "ascending"), ("end", "ascending")]).combine_chunks()
-    has_a, has_b = (pc.is_valid(both[name]).to_numpy().astype("i1") for name in "ab")
-    offsets = pa.array(np.searchsorted(both["doc"].to_numpy(), np.arange(len(texts) + 1)),
-                       pa.int32())
+    units, doc = _units(texts)
+    distinct = units.dictionary.to_pylist()
+    unit, exact, lists = units.indices.to_numpy(), np.ones(len(distinct), "?"), []
+    for side in sides:
+        ids, count = side.encode(distinct)
+        offsets = np.concatenate([[0], np.cumsum(count)])
+        tokens = [side.tokens[i] for i in ids.tolist()]
+        exact &= [b"".join(tokens[low:high]) == own.encode()
+                  for own, low, high in zip(distinct, offsets.tolist(), offsets[1:].tolist())]
+        lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
+    usable = np.array([len(text) > 0 for text in texts])
+    usable[doc[~exact[unit]]] = False
+    unit, doc = unit[usable[doc]], doc[usable[doc]]
+    a, b = (_token_ends(unit, doc, ids, lengths, name)
+            for ids, lengths, name in zip(lists, shared.value["lengths"], "ab"))
+    both = a.join(b, ["doc", "end"], join_type="full outer", use_threads=False).combine_chunks()
+    doc = both["doc"].to_numpy()
+    order = np.argsort((doc << 32) + both["end"].to_numpy(), kind="stable")
+    both = both.take(pa.array(order))
+    closes = sum(pc.is_valid(both[name]).to_numpy().astype("u1") * flag
+                 for name, flag in (("a", CLOSES_A), ("b", CLOSES_B)))
     # A token covers all ends since the one before it, so the next token stands at each gap.
-    columns = [pc.fill_null_backward(both[name]) for name in "ab"]
-    columns.append(pa.array(has_a * CLOSES_A + has_b * CLOSES_B))
-    return tuple(pa.ListArray.from_arrays(offsets, c.combine_chunks()
-                                          if isinstance(c, pa.ChunkedArray) else c)
-                 for c in columns)
+    columns = [pc.fill_null_backward(both[name]).to_numpy().astype(ID) for name in "ab"]
+    first = np.searchsorted(doc[order], np.arange(len(texts) + 1))
+    return [_packed(column, first) for column in (*columns, closes.astype("u1"))]
+
 
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The values of each document as one binary value; first: where the documents begin."""
+    return pa.BinaryArray.from_buffers(
+        pa.binary(), len(first) - 1,
+        [None, pa.py_buffer((first * values.itemsize).astype("i4")), pa.py_buffer(values)])
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    start = chars = 0
-    for i, text in enumerate(texts):
-        chars += len(text)
-        if chars >= SLICE_CHARS:
-            yield start, i + 1
-            start, chars = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+
+def _unpacked(column: pa.Array, kind: str) -> pa.ListArray:
+    """The lists that ``_packed`` stored."""
+    data = b"".join(column.to_pylist())
+    sizes = pc.binary_length(column).to_numpy() // np.dtype(kind).itemsize
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                                    pa.array(np.frombuffer(data, kind)))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with a bounded size of one column; a longer value stands alone."""
+    for batch in batches:
+        start = size = 0
+        for i, length in enumerate(pc.binary_length(batch[column]).to_pylist()):
+            if size and size + length > SLICE_BYTES:
+                yield batch.slice(start, i - start)
+                start, size = i, 0
+            size += length
+        if start < len(batch):
+            yield batch.slice(start)
+
+
+def _links_of(batch: pa.RecordBatch) -> list[pa.ListArray]:
+    return [_unpacked(batch[name], kind) for name, kind in (("a", ID), ("b", ID), ("closes", "u1"))
+            if name in batch.schema.names]
 
 
 def link_tokens(docs: DataFrame, tokenizers: Broadcast) -> DataFrame:
-    """One row per document with its links in text order: ids a and b, and what each closes."""
+    """One row per document with its links in text order: ids a and b, and what each closes,
+    each as a binary value."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for start, stop in _slices(texts):
-                rows = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays(
-                    [rows["row"], rows["doc_id"], *_links(texts[start:stop], tokenizers)],
-                    ["row", "doc_id", "a", "b", "closes"])
+        for batch in _slices(batches, "text"):
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["doc_id"], *_links(texts, tokenizers)],
+                ["row", "doc_id", "a", "b", "closes"])
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"),
                         F.col("doc_id").cast("long").alias("doc_id"),
@@ -170,10 +229,12 @@ def link_tokens(docs: DataFrame, tokenizers: Broadcast) -> DataFrame:
 def count_links(links: DataFrame) -> DataFrame:
     """(a, b, count, best) for every pair of linked tokens; best: no other a has b more often."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = pa.table({name: batch[name].flatten() for name in "ab"})
+        for batch in _slices(batches, "a"):
+            a, b = _links_of(batch)
+            pairs = pa.table({"a": a.flatten(), "b": b.flatten()})
             sums = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-            yield from sums.rename_columns(["a", "b", "n"]).to_batches()
+            yield from sums.rename_columns(["a", "b", "n"]).cast(
+                COUNTS).to_batches()
 
     counts = (links.select("a", "b").mapInArrow(counted, "a int, b int, n long")
               .groupBy("a", "b").agg(F.sum("n").alias("count")))
@@ -209,8 +270,8 @@ def _group_text(a: pa.ListArray, b: pa.ListArray, closes: pa.ListArray) -> pa.Ar
         offsets = pa.array(np.concatenate([[0], closing]), pa.int32())
         sides.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), ","))
     groups = pc.binary_join_element_wise(*sides, "|")
-    first = a.offsets.to_numpy() - a.offsets[0].as_py()
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), groups), ";")
+    first = pa.array(ends[a.offsets.to_numpy()], pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(first, groups), ";")
 
 
 def align(docs: DataFrame, tokenizers: Broadcast, common_links: int = COMMON_LINKS) -> DataFrame:
@@ -232,10 +293,9 @@ def align(docs: DataFrame, tokenizers: Broadcast, common_links: int = COMMON_LIN
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, count, best = table.value
-        for batch in batches:
-            a, b, closes = batch["a"], batch["b"], batch["closes"]
-            flags = closes.flatten().to_numpy()
-            first = a.offsets.to_numpy() - a.offsets[0].as_py()
+        for batch in _slices(batches, "a"):
+            a, b, closes = _links_of(batch)
+            flags, first = closes.flatten().to_numpy(), a.offsets.to_numpy()
             pairs = ((a.flatten().to_numpy().astype("i8") << 32) | b.flatten().to_numpy())
             at = np.minimum(np.searchsorted(keys, pairs), max(len(keys) - 1, 0))
             known = keys[at] == pairs if len(keys) else np.zeros(len(pairs), "?")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 from searchscope.llm import alignment
@@ -13,22 +14,27 @@ PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name)
          for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 # Made-up texts, among them characters that one tokenizer changes.
 PARTS = ["The", " thing", "ing", " ", "  ", "\n", "é", "漢字", "\U0001f600", "▁", "\x00", "<s>",
-         "<|endoftext|>", "</s>", "1", "\t", ".", " ", "unbelievably", "<0x0A>", "ﬁ"]
+         "<|endoftext|>", "</s>", "1", "\t", ".", " ", "unbelievably", "<0x0A>", "ﬁ", "é ", "\u00a0 ", "\u3000 x", "\x1c "]
 
 
 def expected(texts):
     """What the alignment returns, from all pairs of tokens of each text."""
     with open(PATHS[0], "rb") as a, open(PATHS[1], "rb") as b:
-        sides = [alignment.ByteTokenizer(a.read()), alignment.PieceTokenizer(b.read())]
+        tokens = [kind(file.read()).tokens for kind, file in
+                  ((alignment.ByteTokenizer, a), (alignment.PieceTokenizer, b))]
+    library = Tokenizer.from_file(PATHS[0])
+    library.encode_special_tokens = True
+    pieces = sentencepiece.SentencePieceProcessor(model_file=PATHS[1])
     documents, counts = [], Counter()
     for text in texts:
         spans, text = [], text or ""
-        for side in sides:
-            ids, end, own = side.encode([text])[0], 0, []
+        for known, ids in zip(tokens, (library.encode(" " + text, add_special_tokens=False).ids,
+                                       pieces.encode(text))):
+            end, own = 0, []
             for i in ids:
-                own.append((i, end, end + len(side.tokens[i])))
+                own.append((i, end, end + len(known[i])))
                 end = own[-1][2]
-            whole = b"".join(side.tokens[i] for i in ids) == b" " + text.encode()
+            whole = b"".join(known[i] for i in ids) == b" " + text.encode()
             spans.append(own if text and whole else None)
         a, b = spans if None not in spans else ([], [])
         links = [(x, y) for x, s, e in a for y, t, f in b if s < f and t < e]
@@ -47,7 +53,7 @@ def expected(texts):
 
 @pytest.mark.parametrize("common_links", [alignment.COMMON_LINKS, 20, 0])
 def test_matches_all_pairs(spark, documents, monkeypatch, common_links):
-    monkeypatch.setattr(alignment, "SLICE_CHARS", 300)
+    monkeypatch.setattr(alignment, "SLICE_BYTES", 300)
     pick = random.Random(7)
     texts = [None, "", " ", "a" * 3000, "same text", "same text"]
     texts += ["".join(pick.choices(PARTS, k=pick.randrange(20))) for _ in range(300)]
@@ -67,8 +73,9 @@ def test_byte_tokenizer_gives_the_library_ids():
     texts = ["", "x" * 50_000, "ab" * 20_000, " " * 20_000]
     texts += ["".join(pick.choices(PARTS + ["'s", "th", "er", "\u00a0", "\x85", "a", "b", "-"],
                                    k=pick.randrange(40))) for _ in range(5000)]
-    for text, ids in zip(texts, own.encode(texts)):
-        assert ids.tolist() == library.encode(" " + text, add_special_tokens=False).ids
+    for text in texts:
+        expected = library.encode(" " + text, add_special_tokens=False).ids
+        assert own.encode([" " + text])[0].tolist() == expected
 
 
 def test_rows_without_a_key_each_count(spark, documents):
