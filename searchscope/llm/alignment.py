@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from searchscope.llm.bpe import byte_alphabet
 from searchscope.llm.tables import saved
+from searchscope.llm.units import as_objects, cut_units
 
 #: Bytes of text, or of token ids, that a task handles at once; a longer text is taken alone.
 SLICE_BYTES = 1 << 22
@@ -117,25 +118,6 @@ def _tokenizers(shared: Broadcast) -> list:
     return kept["built"]
 
 
-def _units(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All texts, each after a space, cut before every space that follows a visible character,
-    and the text that each unit belongs to.
-
-    No token of either kind reaches over such a place, so equal units have equal tokens."""
-    whole = np.frombuffer(b"".join([b" " + text for text in texts]), "u1")
-    first = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    # Visible: printing ASCII and the letters from U+00C0 to U+00FF.
-    visible = (whole > 32) & (whole < 127)
-    visible[1:] |= whole[:-1] == 0xC3
-    cut = whole == 32
-    cut[1:] &= visible[:-1]
-    cut[first[:-1]] = True
-    starts = np.flatnonzero(cut)
-    units = pa.LargeStringArray.from_buffers(
-        len(starts), pa.py_buffer(np.append(starts, len(whole))), pa.py_buffer(whole))
-    return units.dictionary_encode(), np.searchsorted(first, starts, "right") - 1
-
-
 def _token_ends(unit: np.ndarray, doc: np.ndarray, ids: pa.ListArray, lengths: pa.Array,
                 name: str) -> pa.Table:
     """One row per token: its document's place in the slice, where it ends there, and its id."""
@@ -150,8 +132,8 @@ def _token_ends(unit: np.ndarray, doc: np.ndarray, ids: pa.ListArray, lengths: p
 def _links(texts: list[bytes], shared: Broadcast) -> list[pa.Array]:
     """Both token ids and what closes, for each link of each text, packed into bytes."""
     sides = _tokenizers(shared)
-    units, doc = _units(texts)
-    distinct = units.dictionary.to_pylist()
+    units, doc = cut_units([b" " + text for text in texts])
+    distinct = as_objects(units.dictionary)
     unit, exact, lists = units.indices.to_numpy(), np.ones(len(distinct), "?"), []
     for side in sides:
         ids, count = side.encode(distinct)

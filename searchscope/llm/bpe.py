@@ -7,6 +7,10 @@ means that merging the bytes of both yields exactly these two tokens.  If no tok
 encoder takes back the last one and tries its next shorter prefix.  Every position is given
 up at most once, so a word takes linear time, and the outcome is the exact merge result.
 
+All distinct words of a part of the texts are encoded side by side, one token of each at a time,
+so that the tables are read in a few array operations.  Compatible pairs stand in a table of fixed
+size, and nothing else is remembered between parts.
+
 Decoding looks up each id's place in one block of token bytes through an offset table.
 
 Token ids travel as one binary value per text: unsigned 32-bit integers, little-endian, the
@@ -21,32 +25,38 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
+from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Space-separated pieces remembered with their ids in each Python worker: so many recent ones
-#: and as many older ones, which are dropped when the recent ones take their place.
-PIECES_KEPT = 300_000
-#: Token pairs remembered as compatible or not, in each Python worker.
-PAIRS_KEPT = 500_000
+from searchscope.llm.units import as_objects, cut_units
+
+#: Bytes of text encoded at once; a longer text is taken alone.
+PART_BYTES = 1 << 22
+#: Places for token pairs known as compatible or not, a power of two; 9 bytes each.  A pair takes
+#: the place of another one with the same hash.
+PAIR_SLOTS = 1 << 21
+#: When so few words are left, each is finished by itself.
+FEW_WORDS = 40
 #: Tokens decoded at once, which bounds the index arrays of a very long text.
 DECODE_BLOCK = 1 << 14
 NEVER = 1 << 60
-#: A space inside or at the end of longer white space: such texts can't be cut at spaces.
-INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-#: Characters whose class is plain: the words of a piece made of them need no Unicode tables.
+NONE = -1
+#: Units of plain characters: their words need no Unicode tables.
+PLAIN_UNIT = re.compile(" ?[!-~À-ÖØ-öø-ɏ]+").fullmatch
 PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+"
-                         "| ?[!-/:-@[-`{-~]+|\n+").findall
-PLAIN_TEXT = re.compile("(?!\n)(?:[!-~À-ÖØ-öø-ɏ]|(?<!\n)\n(?=[!-~À-ÖØ-öø-ɏ]))+").fullmatch
-#: Pieces that are one word of Latin letters and perhaps one closing mark, the usual case.
-PLAIN_PIECE = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)").fullmatch
+                         "| ?[!-/:-@[-`{-~]+").findall
+#: Stands between words while they are matched; no text holds this byte.
+GAP = b"\xff"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -60,7 +70,7 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE file and remembers the pieces it has encoded."""
+    """Encodes texts with a byte-level BPE file."""
 
     def __init__(self, file: str):
         spec = json.loads(file)
@@ -71,20 +81,29 @@ class Encoder:
         self.parts = {vocab[a + b]: (vocab[a], vocab[b], r) for r, (a, b) in enumerate(merges)}
         ids = {t: i for t, i in vocab.items()
                if t not in self.special and self._is_merge_result(i)}
-        self.size = {i: len(t) for t, i in ids.items()}
+        # By id; the last place stands for no token.
+        self.size = np.zeros(2 + max(vocab.values()), "i8")
+        self.shorter = np.full(len(self.size), NONE, "i8")
+        # Tokens of one and two bytes are looked up, longer ones found by the automaton.
+        self.one, self.two = np.full(256, NONE, "i8"), np.full(1 << 16, NONE, "i8")
         self.automaton = ahocorasick.Automaton()
+        alphabet = byte_alphabet()
         for token, i in ids.items():
-            self.automaton.add_word(token, (len(token) - 1, i))
+            self.size[i] = len(token)
+            # The longest usable token that is a proper prefix of this one.
+            self.shorter[i] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1)
+                                    if token[:n] in ids), NONE)
+            data = bytes(alphabet[c] for c in token)
+            if GAP in data:
+                continue
+            if len(data) < 3:
+                (self.one if len(data) == 1 else self.two)[int.from_bytes(data)] = i
+            else:
+                self.automaton.add_word(data.decode("latin-1"), i)
         self.automaton.make_automaton()
-        # The longest usable token that is a proper prefix of each token.
-        self.shorter = {i: next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids),
-                                None) for t, i in ids.items()}
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.letters = {b: c for c, b in byte_alphabet().items()}
+        self.pairs = np.full(PAIR_SLOTS, NONE, "i8")
+        self.fits = np.zeros(PAIR_SLOTS, "?")
         self.words = Tokenizer.from_str(file).pre_tokenizer.pre_tokenize_str
-        self.marks = {mark: self._encode_piece(mark) for mark in ".,"}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
 
     def _edge(self, token: int, side: int, until: int = NEVER) -> list[tuple[int, int]]:
@@ -114,95 +133,148 @@ class Encoder:
         a, b, rank = self.parts[token]
         return not self._crossed(self._edge(a, 1, rank), self._edge(b, 0, rank), (a, b))
 
-    def compatible(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the bytes of two tokens gives these two tokens again."""
-        if len(self.fits) >= PAIRS_KEPT:
-            self.fits.clear()
-        fits = self.fits[pair] = not self._crossed(self._edge(pair[0], 1), self._edge(pair[1], 0))
+    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the bytes of two tokens gives these two tokens again, for each pair."""
+        pair = (left << 32) | right
+        slot = ((pair * 0x9E3779B1) ^ (pair >> 29)) & (len(self.pairs) - 1)
+        fits = self.fits[slot]
+        new = np.flatnonzero(self.pairs[slot] != pair)
+        if len(new):
+            missing, place = np.unique(pair[new], return_inverse=True)
+            found = np.fromiter((not self._crossed(self._edge(p >> 32, 1),
+                                                   self._edge(p & 0xFFFFFFFF, 0))
+                                 for p in missing.tolist()), "?", len(missing))
+            fits[new] = found[place]
+            self.pairs[slot[new]] = pair[new]
+            # Of several new pairs for one place the last stays, with its own answer.
+            self.fits[slot[new]] = fits[new]
         return fits
 
-    def encode_word(self, word: str) -> list[int]:
-        """Exact merge result of one word, written in the byte alphabet."""
-        longest = [0] * len(word)
-        for end, (before, token) in self.automaton.iter(word):
-            longest[end - before] = token  # matches come by their end: the last is the longest
-        size, known, shorter = self.size, self.fits.get, self.shorter
-        closed: set[int] = set()
-        ids: list[int] = []
-        at, stop, token = 0, len(word), longest[0]
-        while True:
-            while token is not None:
-                end = at + size[token]
-                if end not in closed:
-                    if not ids:
-                        break
-                    pair = (ids[-1], token)
-                    fits = known(pair)
-                    if fits or fits is None and self.compatible(pair):
+    def _longest(self, text: bytes) -> np.ndarray:
+        """The longest token that begins at each place."""
+        data = np.frombuffer(text, "u1").astype("i8")
+        longest = np.append(self.one[data], NONE)
+        two = self.two[(data[:-1] << 8) | data[1:]]
+        longest[:-2] = np.where(two == NONE, longest[:-2], two)
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text.decode("latin-1"))),
+                            "i8").reshape(-1, 2)
+        # Matches come by their end, so the longest from each place is written last.
+        longest[found[:, 0] + 1 - self.size[found[:, 1]]] = found[:, 1]
+        return longest
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Exact merge results of words: all ids in one array, and how many each word has."""
+        text = GAP.join(words)
+        sizes = np.fromiter(map(len, words), "i8", len(words))
+        begin = np.cumsum(sizes + 1) - sizes - 1
+        stop, longest = begin + sizes, self._longest(text)
+        token = np.full(len(text) + 1, NONE, "i8")  # accepted tokens by their first place
+        before = np.zeros(len(text) + 1, "i8")  # where the token that ends at a place begins
+        closed = np.zeros(len(text) + 1, "?")
+        word, at, tried = np.arange(len(words)), begin.copy(), longest[begin]
+        while len(word) > FEW_WORDS:
+            end = at + self.size[tried]
+            fits = (tried != NONE) & ~closed[end]
+            later = np.flatnonzero(fits & (at > begin[word]))
+            fits[later] = self.compatible(token[before[at[later]]], tried[later])
+            # Nothing fits: give the place up and shorten the token before it.
+            stuck = ~fits & (tried == NONE)
+            place = at[stuck]
+            closed[place] = True
+            place = before[place]
+            tried[~fits & ~stuck] = self.shorter[tried[~fits & ~stuck]]
+            tried[stuck], at[stuck] = self.shorter[token[place]], place
+            token[place] = NONE
+            token[at[fits]] = tried[fits]
+            before[end[fits]] = at[fits]
+            at[fits], tried[fits] = end[fits], longest[end[fits]]
+            left = ~fits | (at < stop[word])
+            word, at, tried = word[left], at[left], tried[left]
+        for i in word.tolist():
+            self._encode_one(token[begin[i]:stop[i]], longest[begin[i]:stop[i]].tolist())
+        used = np.flatnonzero(token != NONE)
+        return token[used].astype("u4"), np.bincount(np.searchsorted(begin, used, "right") - 1,
+                                                     minlength=len(words))
+
+    def _encode_one(self, token: np.ndarray, longest: list[int]) -> None:
+        """The same for one word, whose tokens are written to their first places."""
+        ids, starts, closed, at, tried = [], [], set(), 0, longest[0]
+        size, shorter, known = self.size.item, self.shorter.item, {}
+        while at < len(longest):
+            while tried != NONE:
+                if at + size(tried) not in closed:
+                    pair = (ids[-1], tried) if ids else None
+                    if pair and pair not in known:
+                        known = known if len(known) < 10_000 else {}
+                        known[pair] = not self._crossed(self._edge(pair[0], 1),
+                                                        self._edge(pair[1], 0))
+                    if not pair or known[pair]:
                         break
-                token = shorter[token]
-            if token is None:  # nothing fits: give the position up and shorten the last token
+                tried = shorter(tried)
+            if tried == NONE:
                 closed.add(at)
-                token = ids.pop()
-                at -= size[token]
-                token = shorter[token]
+                at, tried = starts.pop(), shorter(ids.pop())
                 continue
-            ids.append(token)
-            if end == stop:
-                return ids
-            at, token = end, longest[end]
-
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = array("I")
-        for word, _ in self.words(piece):
-            ids.extend(self.encode_word(word))
-        return ids.tobytes()
-
-    def _in_letters(self, word: str) -> str:
-        return word.encode().decode("latin-1").translate(self.letters)
-
-    def _encode_spaced(self, piece: str) -> bytes:
-        """Ids of a space and the piece after it, remembered."""
-        ids = self.older.get(piece)
-        if ids is None:
-            plain = PLAIN_PIECE(piece)
-            if plain and plain[2]:
-                ids = (self.recent.get(plain[1]) or self._encode_spaced(plain[1])) \
-                    + self.marks[plain[2]]
-            elif plain:
-                ids = array("I", self.encode_word(self._in_letters(" " + piece))).tobytes()
-            elif PLAIN_TEXT(piece):
-                found = array("I")
-                for word in PLAIN_WORDS(" " + piece):
-                    found.extend(self.encode_word(self._in_letters(word)))
-                ids = found.tobytes()
-            else:
-                ids = self._encode_piece(" " + piece)
-        if len(self.recent) >= PIECES_KEPT:
-            self.older, self.recent = self.recent, {}
-        if len(piece) < 40:
-            self.recent[piece] = ids
-        return ids
-
-    def _encode_plain(self, text: str) -> bytes:
-        """Encode a text without special strings.
-
-        No word reaches over a space that follows a visible character, so such texts are
-        encoded piece by piece."""
-        if INNER_SPACE.search(text):
-            return self._encode_piece(text)
-        first, *rest = text.split(" ")
-        known = self.recent.get
-        return self._encode_piece(first) + b"".join(
-            [known(piece) or self._encode_spaced(piece) for piece in rest])
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text; a special string in it is its own token."""
-        if not any(s in text for s in self.special):
-            return self._encode_plain(text)
-        return b"".join(array("I", [self.special[part]]).tobytes()
-                        if part in self.special else self._encode_plain(part)
-                        for part in self.cut(text))
+            ids.append(tried)
+            starts.append(at)
+            at += size(tried)
+            tried = longest[at] if at < len(longest) else NONE
+        token[:] = NONE
+        token[starts] = ids
+
+    def _words_of(self, unit: str) -> list[str]:
+        if PLAIN_UNIT(unit):
+            return PLAIN_WORDS(unit)
+        return [unit[low:high] for _, (low, high) in self.words(unit)]
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Encode texts without special strings."""
+        units, owner = cut_units([text.encode() for text in texts])
+        split = [self._words_of(unit) for unit in as_objects(units.dictionary)]
+        if not split:
+            return [b""] * len(texts)
+        words = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
+        ids, count = self.encode_words(as_objects(words.dictionary.cast(pa.large_binary())))
+
+        def lists(sizes: np.ndarray, values: pa.Array) -> pa.ListArray:
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), values)
+
+        # Ids by word, then by unit, then of the texts' units in order.
+        by_word = lists(count, pa.array(ids)).take(words.indices)
+        unit_words = lists(np.fromiter(map(len, split), "i8", len(split)),
+                           pa.array(pc.list_value_length(by_word)))
+        sizes = np.add.reduceat(unit_words.flatten().to_numpy(), unit_words.offsets.to_numpy()[:-1])
+        by_unit = lists(sizes, by_word.flatten()).take(units.indices)
+        ends = np.cumsum(np.bincount(owner, sizes[units.indices.to_numpy()],
+                                     len(texts)).astype("i8")) * 4
+        data = by_unit.flatten().to_numpy().tobytes()
+        return [data[low:high] for low, high in zip([0, *ends.tolist()], ends.tolist())]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts; a special string in one is its own token."""
+        done = []
+        for part in _parts(texts):
+            cut = [self.cut(text) if any(s in text for s in self.special) else [text]
+                   for text in part]
+            plain = iter(self._encode_plain([p for pieces in cut for p in pieces
+                                             if p not in self.special]))
+            done += [b"".join([np.uint32(self.special[p]).tobytes() if p in self.special
+                               else next(plain) for p in pieces]) for pieces in cut]
+        return done
+
+
+def _parts(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of bounded size."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > PART_BYTES:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
 
 
 class Decoder:
@@ -246,7 +318,7 @@ def encode(docs: DataFrame, tokenizer: Broadcast, text: str = "text",
     """Add the token ids of a text column."""
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(_kept(tokenizer, Encoder).encode)
+        return pd.Series(_kept(tokenizer, Encoder).encode(texts.fillna("").tolist()))
 
     return docs.withColumn(ids, encoded(F.col(text)))
 

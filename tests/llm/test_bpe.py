@@ -33,13 +33,19 @@ def test_matches_the_library(spark, documents, library):
         assert rows[i].decoded_text == library.decode(ids, skip_special_tokens=False)
 
 
-def test_pieces_are_forgotten_without_harm(monkeypatch, library):
-    monkeypatch.setattr(bpe, "PIECES_KEPT", 3)
-    monkeypatch.setattr(bpe, "PAIRS_KEPT", 5)
+@pytest.mark.parametrize("few", [0, 3, 10 ** 6])
+def test_small_tables_and_parts_change_nothing(monkeypatch, library, few):
+    monkeypatch.setattr(bpe, "PAIR_SLOTS", 8)
+    monkeypatch.setattr(bpe, "PART_BYTES", 200)
+    monkeypatch.setattr(bpe, "FEW_WORDS", few)
     with open(PATH, encoding="utf-8") as file:
         encoder = bpe.Encoder(file.read())
-    text = "some words. come and some go, some stay; words. " * 3
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text).ids
+    pick = random.Random(4)
+    letters = "etaoinshrdlu" * 3 + "éßxqz  ."
+    texts = ["".join(pick.choices(letters, k=pick.randrange(60))) for _ in range(800)]
+    texts += ["some words. come and some go, some stay; words. " * 3, "", "a" * 500]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text).ids
 
 
 def test_empty_table(spark, documents):
