@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchscope.llm.tables import in_share
+
 DOCS_PER_LANGUAGE = 4000
 BUCKETS = 1 << 15
 #: Bytes of text turned into n-grams at once, which bounds the memory of a long text.
@@ -81,7 +83,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for lang in languages for x in
-                           (lang, int(1e6 * min(1.0, DOCS_PER_LANGUAGE / sizes[lang])))]
+                           (lang, DOCS_PER_LANGUAGE / sizes[lang])]
                          ) if languages else F.create_map()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,7 +99,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     counts = np.zeros((len(languages), BUCKETS))
     if languages:
-        picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+        picked = rows.where(in_share(F.col("text"), share[F.col("lang")]))
         for r in picked.repartition(8).mapInPandas(count, "lang string, counts binary").collect():
             counts[languages.index(r["lang"])] += np.frombuffer(r["counts"], "i8")
     share_of = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
@@ -120,7 +122,10 @@ def predict_text(model: LanguageModel, text: str | None) -> tuple[str, float, bo
         return UNKNOWN, 0.0, True
     total, n = np.zeros(model.codes.shape[1]), 0
     for buckets in ngram_buckets(text):
-        total += model.weights[buckets].sum(axis=0, dtype="f8")
+        if len(buckets) > BUCKETS:  # long texts need no row of weights for each n-gram
+            total += np.bincount(buckets, minlength=BUCKETS) @ model.weights
+        else:
+            total += model.weights[buckets].sum(axis=0, dtype="f8")
         n += len(buckets)
     loss = np.logaddexp(0, -4 * model.codes * (total / n)) @ model.trust
     order = np.argsort(loss, kind="stable")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchscope.session import work_dir
@@ -17,6 +17,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_share(value: Column, share: Column | float) -> Column:
+    """Whether a value belongs to a share, 0 to 1, of all values, the same one on every run.
+
+    Any share above zero is kept, however small."""
+    place = F.shiftrightunsigned(F.xxhash64(value), 11).cast("double") / float(1 << 53)
+    return place < share
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Connected groups of a link table (a long, b long): one row (node, group) per linked
     node, where group is the smallest node reachable.

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchscope.llm.tables import saved
+from searchscope.llm.tables import in_share, saved
 
 SAMPLE = 4000
 TABLES = 4
@@ -57,8 +57,7 @@ def is_usable(vector: Column) -> Column:
 
 def sample_vectors(vectors: DataFrame, column: str, n: int, rows: int) -> np.ndarray:
     """About n vectors picked by a hash of their components, as one array."""
-    share = int(1e6 * min(1.0, n / max(rows, 1)))
-    picked = vectors.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < share).select(column)
+    picked = vectors.where(in_share(F.col(column), n / max(rows, 1))).select(column)
     found = [r[0] for r in picked.limit(2 * n).collect()]
     size = max({len(v) for v in found}, key=[len(v) for v in found].count, default=0)
     return np.array([v for v in found if len(v) == size], "f8").reshape(-1, size or 1)
