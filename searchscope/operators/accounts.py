@@ -159,3 +159,28 @@ def lookup_users(accounts: DataFrame, keys: DataFrame, by: str = "_id") -> DataF
     wanted = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
     return (accounts.join(wanted, F.col(by) == F.col("_key"), "left_semi")
             .select("_id", "username", "email", "image"))
+
+
+def account_rows(decisions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """New accounts with an avatar and an id that no account has, for admitted signups.
+
+    The id is a digest of the request and its email, which no other admitted signup has; where an
+    account has that id already, the next digest counts."""
+    request = F.concat_ws(":", F.col("request_id").cast("string"), "email")
+    waiting = decisions.where(F.col("decision") == "admitted")
+    taken, tries, done = accounts.select("_id"), 0, None
+    while True:
+        digest = F.sha2(F.concat(F.lit(f"signup:{tries}:"), request), 256)
+        named = waiting.withColumn("_id", F.substring(digest, 1, 24))
+        # Two requests with the same digest both try the next one.
+        single = named.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where("_n = 1")
+        free = single.join(taken, "_id", "left_anti").select("_id")
+        settled = named.join(free, "_id", "left_semi")
+        done = settled if done is None else done.unionByName(settled)
+        waiting = named.join(free, "_id", "left_anti").drop("_id")
+        if waiting.isEmpty():
+            break
+        taken, tries = taken.unionByName(settled.select("_id")), tries + 1
+    avatar = F.pmod(F.xxhash64("request_id"), F.lit(3)) + 1
+    return done.select("_id", "username", "email", F.concat(
+        F.lit("/avatar"), avatar.cast("string"), F.lit(".png")).alias("image"), "request_id")

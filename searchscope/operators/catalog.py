@@ -8,10 +8,10 @@ list at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchscope.functions.text import capitalise_first, nonempty
+from searchscope.functions.text import capitalise_first, nonempty, normalise_keyword
 
 SEARCH_ROUTES = ["/api/v1/search/movie", "/api/v1/search/tv", "/api/v1/search/person"]
 OVERVIEW_LIMIT = 200
@@ -122,3 +122,48 @@ def resolve_searches(requests: DataFrame, results: DataFrame, accounts: DataFram
         .otherwise(F.col("h.name")).alias("title"),
         "searchType", F.col("query").alias("keyword"),
         F.col("requested_at").alias("createdAt"))
+
+
+def failing_queries(requests: DataFrame, results: DataFrame, within_minutes: int = 30
+                    ) -> DataFrame:
+    """Queries that found nothing, and what the same users asked next with success.
+
+    Queries are compared trimmed and in lower case.  A failed request's rewrite is the user's next
+    request of that type, if it follows within ``within_minutes``, a divisor of 60, asks something
+    else and finds a result.  The commonest rewrite becomes the query's suggestion.
+
+    The next request lies in the same clock slot of that length or in the following one, so no
+    step puts more of a user's requests in order than one slot holds.
+    """
+    found = search_lists(results).select(F.col("snapshot_id").alias("request_id")).distinct()
+    time = F.col("requested_at")
+    minute = F.datediff(F.to_date(time), F.lit("1970-01-01")) * 1440 + F.hour(time) * 60 \
+        + F.minute(time)
+    asked = (search_requests(requests)
+             .withColumn("query", normalise_keyword(F.col("query"))).where(F.length("query") > 0)
+             .join(found.withColumn("_found", F.lit(True)), "request_id", "left")
+             .select("request_id", "requested_at", "userId", "searchType", "query",
+                     F.col("_found").isNull().alias("failed"),
+                     F.floor(minute / within_minutes).cast("long").alias("slot")))
+    counts = asked.groupBy("searchType", "query").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("failed").alias("failed"),
+        F.count_distinct(F.when(F.col("failed"), F.col("userId"))).alias("users"))
+    request = F.struct("requested_at", "request_id", "query", "failed")
+    signed_in = asked.where(F.col("userId").isNotNull())
+    slot = ["userId", "searchType", "slot"]
+    opening = (signed_in.groupBy(*slot).agg(F.min(request).alias("opening"))
+               .withColumn("slot", F.col("slot") - 1))
+    order = Window.partitionBy(*slot).orderBy("requested_at", "request_id")
+    followed = (signed_in.withColumn("next", F.lead(request).over(order)).where("failed")
+                .join(opening, slot, "left")
+                .withColumn("next", F.coalesce("next", "opening")))
+    limit = F.col("requested_at") + F.make_dt_interval(mins=F.lit(within_minutes))
+    rewrites = (followed.where((F.col("next.requested_at") <= limit) & ~F.col("next.failed")
+                               & (F.col("next.query") != F.col("query")))
+                .groupBy("searchType", "query", F.col("next.query").alias("rewrite"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("searchType", "query")
+                .agg(F.min(F.struct(-F.col("n"), "rewrite")).alias("best")))
+    return (counts.where(F.col("failed") > 0).join(rewrites, ["searchType", "query"], "left")
+            .select("searchType", "query", "requests", "failed", "users",
+                    F.col("best.rewrite").alias("suggestion")))

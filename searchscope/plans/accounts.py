@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from searchscope.jobs import accounts as accounts_job
 from searchscope.operators import accounts
 from searchscope.session import work_dir
 from searchscope.sources import read_table
@@ -74,3 +76,13 @@ def admit_signups_serial(spark: SparkSession, root: str) -> DataFrame:
     """Admission exactly as one-at-a-time processing decides it."""
     return accounts.admit_signups_serial(read_table(spark, root, "signups"),
                                          read_table(spark, root, "accounts"))
+
+
+def register_signups(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts table after every admitted signup has its account."""
+    base = work_dir(spark, "accounts")
+    (read_table(spark, root, "accounts").withColumn("request_id", F.lit(None).cast("long"))
+     .write.parquet(f"{base}/accounts"))
+    accounts_job.register_signups(spark, read_table(spark, root, "signups"), f"{base}/accounts",
+                                  f"{base}/new")
+    return accounts_job.read_accounts(spark, f"{base}/accounts")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchscope.operators import activity
+from searchscope.operators import activity, months, sessions
 from searchscope.plans import _sql
 from searchscope.sources import read_table
 
@@ -181,3 +181,56 @@ SELECT day, COUNT(*) AS rows, CAST(SUM(CASE WHEN lag_us < 0 THEN 1 ELSE 0 END) A
        AVG(lag_us / 1000000.0) AS avg_lag_seconds, MAX(lag_us / 1000000.0) AS max_lag_seconds
 FROM l GROUP BY day
 """
+
+
+def search_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's visits: searches without a pause of more than half an hour."""
+    return sessions.search_sessions(read_table(spark, root, "search_log"))
+
+
+SEARCH_SESSIONS_SQL = """
+WITH s AS (SELECT DISTINCT userid, createdat, keyword, searchtype FROM search_log),
+o AS (SELECT *, CASE WHEN createdat <= lag(createdat) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END
+             AS opens FROM s WINDOW w AS (PARTITION BY userid ORDER BY createdat)),
+n AS (SELECT *, SUM(opens) OVER (PARTITION BY userid ORDER BY createdat
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM o)
+SELECT userid, min(createdat) AS session_start, max(createdat) AS session_end,
+       COUNT(*) AS searches, COUNT(DISTINCT keyword) AS keywords,
+       CAST(floor((epoch_us(max(createdat)) - epoch_us(min(createdat))) / 1000000) AS BIGINT)
+         AS seconds
+FROM n GROUP BY userid, visit
+"""
+
+
+def user_month_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Who is new, kept, back or lost each month, with the change of genre and subscription."""
+    return months.user_month_changes(read_table(spark, root, "search_log"),
+                                     read_table(spark, root, "category_map_monthly"),
+                                     read_table(spark, root, "user_map_monthly"))
+
+
+USER_MONTH_CHANGES_SQL = """
+WITH d AS (SELECT userid, date_trunc('month', createdat) AS m,
+                  COUNT(DISTINCT CAST(createdat AS DATE)) AS days FROM search_log GROUP BY 1, 2),
+k AS (SELECT userid, date_trunc('month', createdat) AS m, keyword, COUNT(*) AS n
+      FROM search_log WHERE keyword IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userid, m ORDER BY n DESC, keyword)
+                     AS rn FROM k) WHERE rn = 1),
+f AS (SELECT d.userid, d.m, d.days,
+             (SELECT min(category) FROM category_map_monthly c
+              WHERE c.Most_Search = t.keyword AND c.map_month = strftime(d.m, '%Y-%m')) AS category,
+             (SELECT min(subscription_type) FROM user_map_monthly u
+              WHERE u.userid = d.userid AND u.map_month = strftime(d.m, '%Y-%m')) AS subscription
+      FROM d LEFT JOIN t ON t.userid = d.userid AND t.m = d.m),
+c AS (SELECT userid, m FROM f UNION SELECT userid, m + INTERVAL 1 MONTH FROM f)
+SELECT c.userid, strftime(c.m, '%Y-%m') AS month,
+       CASE WHEN a.userid IS NULL THEN 'lost' WHEN b.userid IS NOT NULL THEN 'kept'
+            WHEN c.m = (SELECT min(m) FROM f WHERE f.userid = c.userid) THEN 'new'
+            ELSE 'back' END AS status,
+       COALESCE(a.days, 0) AS active_days, COALESCE(b.days, 0) AS prev_active_days,
+       a.category, b.category AS prev_category,
+       a.subscription AS subscription_type, b.subscription AS prev_subscription_type
+FROM c LEFT JOIN f a ON a.userid = c.userid AND a.m = c.m
+LEFT JOIN f b ON b.userid = c.userid AND b.m = c.m - INTERVAL 1 MONTH
+WHERE c.m <= (SELECT max(createdat) FROM search_log)
+"""

@@ -125,3 +125,36 @@ SELECT r.request_id, r.userId, h.id,
        r.st AS searchType, r.query AS keyword, r.requested_at AS createdAt
 FROM r JOIN h ON h.snapshot_id = r.request_id
 """
+
+
+def failing_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Queries that found nothing, with the rewrite that most often worked."""
+    return catalog.failing_queries(read_table(spark, root, "api_requests"),
+                                   read_table(spark, root, "catalog_results"))
+
+
+FAILING_QUERIES_SQL = r"""
+WITH q AS (SELECT request_id, requested_at, userId, split_part(route, '/', 5) AS searchType,
+                  lower(regexp_replace(query, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS query
+           FROM api_requests
+           WHERE method = 'GET' AND route IN ('/api/v1/search/movie', '/api/v1/search/tv',
+                                              '/api/v1/search/person')),
+r AS (SELECT q.*, s.snapshot_id IS NULL AS failed FROM q
+      LEFT JOIN (SELECT DISTINCT snapshot_id FROM catalog_results WHERE list_name = 'search') s
+      ON s.snapshot_id = q.request_id WHERE length(q.query) > 0),
+n AS (SELECT *, lead(requested_at) OVER w AS next_at, lead(query) OVER w AS next_query,
+             lead(failed) OVER w AS next_failed
+      FROM r WHERE userId IS NOT NULL
+      WINDOW w AS (PARTITION BY userId, searchType ORDER BY requested_at, request_id)),
+w AS (SELECT searchType, query, next_query, COUNT(*) AS times FROM n
+      WHERE failed AND NOT next_failed AND next_query <> query
+        AND next_at <= requested_at + INTERVAL 30 MINUTE GROUP BY 1, 2, 3),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY searchType, query
+                                                  ORDER BY times DESC, next_query) AS rn FROM w)
+      WHERE rn = 1),
+a AS (SELECT searchType, query, COUNT(*) AS requests,
+             CAST(SUM(CASE WHEN failed THEN 1 ELSE 0 END) AS BIGINT) AS failed,
+             COUNT(DISTINCT CASE WHEN failed THEN userId END) AS users FROM r GROUP BY 1, 2)
+SELECT a.searchType, a.query, a.requests, a.failed, a.users, b.next_query AS suggestion
+FROM a LEFT JOIN b ON b.searchType = a.searchType AND b.query = a.query WHERE a.failed > 0
+"""

@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from searchscope.jobs import archive as archive_job
 from searchscope.jobs import export as export_job
-from searchscope.jobs.profile import write_profiles
+from searchscope.jobs.chain import feed_to_profiles as chain_job
+from searchscope.jobs.profile import (months_of, read_monthly_profiles, read_profiles,
+                                      rebuild_profiles, write_profiles)
 from searchscope.jobs.publish import publish_profiles as publish_job
 from searchscope.jobs.store import CheckpointStore
 from searchscope.operators import profile
 from searchscope.operators.cursor import ARCHIVE_JOB, EXPORT_JOB
 from searchscope.plans._sql import profile_sql
+from searchscope.schemas import PROFILE
 from searchscope.session import work_dir
-from searchscope.sources import read_table
+from searchscope.sinks.files import write_csv
+from searchscope.sources import read_table, table_path
 from searchscope.sources.files import file_inventory as list_files
+from searchscope.streaming.sources import read_change_feed
 
 # Run date of the daily and full exports.
 RUN_DATE = dt.date(2024, 11, 4)
@@ -161,3 +166,69 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
                                              F.sum("bytes").alias("folder_bytes"))
     return files.join(per_folder, "folder").select(
         "path", "folder", "bytes", "modified", "objects_in_folder", "folder_bytes")
+
+
+def profile_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's profile, from that month's searches and maps.
+
+    The maps are first laid out as the files that the job reads, one of each kind per month."""
+    base = work_dir(spark, "backfill")
+    log = read_table(spark, root, "search_log")
+    names = ("category_map", "user_map", "region_map")
+    maps = {name: read_table(spark, root, f"{name}_monthly") for name in names}
+    months = months_of(log)
+    for month in months:
+        for name, rows in maps.items():
+            write_csv(rows.where(F.col("map_month") == month).drop("map_month"),
+                      f"{base}/maps/{name}_{month}")
+    rebuild_profiles(spark, log, lambda month: tuple(f"{base}/maps/{name}_{month}"
+                                                     for name in names), f"{base}/profiles", months)
+    return read_monthly_profiles(spark, f"{base}/profiles")
+
+
+PROFILE_BACKFILL_SQL = """
+WITH l AS (SELECT *, strftime(createdat, '%Y-%m') AS pm, CAST(createdat AS DATE) AS d,
+                  COALESCE(dayofweek(createdat) IN (0, 6), false) AS is_weekend,
+                  CASE WHEN hour(createdat) < 6 THEN 'Night' WHEN hour(createdat) < 12 THEN 'Morning'
+                       WHEN hour(createdat) < 18 THEN 'Afternoon' ELSE 'Evening' END AS time_period
+           FROM search_log),
+days AS (SELECT pm, userid, COUNT(DISTINCT d) AS n FROM l GROUP BY 1, 2),
+cells AS (SELECT pm, userid, keyword, is_weekend, time_period, COUNT(*) AS total
+          FROM l GROUP BY 1, 2, 3, 4, 5),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (
+            PARTITION BY pm, userid ORDER BY total DESC, keyword ASC NULLS LAST, is_weekend,
+                                             time_period) AS rn FROM cells) WHERE rn = 1)
+SELECT t.pm AS profile_month, u.location, t.userid, t.keyword AS Most_Search,
+       d.n AS Number_Active_Date, printf('%.2f', d.n / 30 * 100) AS Activeness,
+       CAST(substr(t.pm, 6) AS INTEGER) AS month, t.is_weekend, t.time_period,
+       t.total AS TotalSearch, CAST(t.rn AS INTEGER) AS Rank, c.category, u.user_name, u.age,
+       u.gender, u.subscription_type,
+       TRY_CAST(trim(u.registration_date) AS DATE) AS registration_date, r.Region, r.Time_Zone
+FROM top t JOIN days d ON d.pm = t.pm AND d.userid = t.userid
+LEFT JOIN (SELECT DISTINCT map_month, Most_Search, category FROM category_map_monthly) c
+  ON c.map_month = t.pm AND c.Most_Search = t.keyword
+JOIN user_map_monthly u ON u.map_month = t.pm AND u.userid = t.userid
+JOIN region_map_monthly r ON r.map_month = t.pm AND r.location = u.location
+"""
+
+
+def feed_to_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The profiles after one run from the change feed to the warehouse table."""
+    base = work_dir(spark, "feed-to-profiles")
+    maps = tuple(read_table(spark, root, name) for name in ("category_map", "user_map",
+                                                            "region_map"))
+    exported = chain_job(spark, read_change_feed(spark, table_path(root, "change_feed")), maps,
+                         base, RUN_DATE, {"path": f"{base}/warehouse/user_profile"})
+    if not exported:
+        return spark.createDataFrame([], PROFILE)
+    return read_profiles(spark, f"{base}/profiles", RUN_DATE.month)
+
+
+FEED_TO_PROFILES_SQL = f"""
+WITH search_log AS (
+  SELECT fullDocument.userId AS userid, fullDocument.createdAt AS createdat,
+         fullDocument.keyword AS keyword FROM change_feed
+  WHERE operationType IN ('insert', 'update', 'delete', 'replace') AND fullDocument IS NOT NULL
+    AND length(fullDocument.userId) > 0 AND fullDocument.createdAt IS NOT NULL)
+SELECT * FROM ({profile_sql()})
+"""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from searchscope.jobs.archive import ARCHIVE_SCHEMA
 from searchscope.session import work_dir
 from searchscope.sources import table_path
-from searchscope.streaming import jobs
+from searchscope.streaming import jobs, mirror
 from searchscope.streaming.sources import read_change_feed, read_event_stream, read_topic
 
 
@@ -107,3 +107,30 @@ def relay_and_ingest_direct(spark: SparkSession, root: str) -> DataFrame:
     jobs.run_available_now(jobs.start_direct_ingest(
         _changes(spark, root), f"{base}/events", f"{base}/rejects", f"{base}/checkpoints"))
     return jobs.read_ingested(spark, f"{base}/events", jobs.DIRECT_EVENTS)
+
+
+def search_history_mirror(spark: SparkSession, root: str) -> DataFrame:
+    """The current search-history collection, after all changes of the feed."""
+    base = work_dir(spark, "mirror")
+    jobs.run_available_now([mirror.start_mirror(_changes(spark, root), f"{base}/state",
+                                                f"{base}/checkpoint")])
+    return mirror.read_mirror(spark, f"{base}/state")
+
+
+SEARCH_HISTORY_MIRROR_SQL = """
+WITH c AS (SELECT *, row_number() OVER (ORDER BY cluster_time, seq) AS place FROM change_feed
+           WHERE documentKey IS NOT NULL
+             AND operationType IN ('insert', 'update', 'replace', 'delete')),
+k AS (SELECT documentKey,
+             max(CASE WHEN operationType <> 'delete' AND fullDocument IS NOT NULL THEN place END)
+               AS stored,
+             max(CASE WHEN operationType <> 'delete' AND fullDocument IS NULL THEN place END)
+               AS emptied,
+             max(CASE WHEN operationType = 'delete' THEN place END) AS deleted
+      FROM c GROUP BY documentKey)
+SELECT k.documentKey AS _id, c.fullDocument.userId AS userId, c.fullDocument.id AS id,
+       c.fullDocument.image AS image, c.fullDocument.title AS title,
+       c.fullDocument.searchType AS searchType, c.fullDocument.createdAt AS createdAt,
+       c.fullDocument.keyword AS keyword, COALESCE(k.emptied > k.stored, false) AS stale
+FROM k JOIN c ON c.place = k.stored WHERE k.deleted IS NULL OR k.deleted < k.stored
+"""

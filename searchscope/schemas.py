@@ -23,6 +23,11 @@ USER_MAP = _struct(("userid", S), ("user_name", S), ("age", I), ("gender", S),
 
 REGION_MAP = _struct(("location", S), ("Region", S), ("Time_Zone", S))
 
+# The three maps with one version per month.
+CATEGORY_MAP_MONTHLY, USER_MAP_MONTHLY, REGION_MAP_MONTHLY = (
+    StructType([StructField("map_month", S, True), *schema.fields])
+    for schema in (CATEGORY_MAP, USER_MAP, REGION_MAP))
+
 SEARCH_DOCUMENT = _struct(("_id", S), ("userId", S), ("id", L), ("image", S), ("title", S),
                           ("searchType", S), ("createdAt", TS), ("keyword", S))
 
@@ -72,6 +77,9 @@ TABLES: dict[str, StructType] = {
     "category_map": CATEGORY_MAP,
     "user_map": USER_MAP,
     "region_map": REGION_MAP,
+    "category_map_monthly": CATEGORY_MAP_MONTHLY,
+    "user_map_monthly": USER_MAP_MONTHLY,
+    "region_map_monthly": REGION_MAP_MONTHLY,
     "search_documents": SEARCH_DOCUMENT,
     "change_feed": CHANGE_FEED,
     "topic_messages": TOPIC_MESSAGES,

@@ -51,21 +51,24 @@ def read_search_log_csv(spark: SparkSession, root: str, month: int) -> DataFrame
         "keyword", "searchtype")
 
 
-def read_dimensions(spark: SparkSession, root: str, month: int
+def read_maps(spark: SparkSession, category_path: str, user_path: str, region_path: str
+              ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The category, user and region maps from headered CSV files or folders of any name."""
+    def scan(path, schema):
+        return (spark.read.schema(_text_schema(schema)).options(**CSV_READ_OPTIONS)
+                .option("enforceSchema", "false").option("recursiveFileLookup", "true").csv(path))
+
+    users = scan(user_path, schemas.USER_MAP).withColumn("age", F.col("age").try_cast("int"))
+    return (scan(category_path, schemas.CATEGORY_MAP), users,
+            scan(region_path, schemas.REGION_MAP))
+
+
+def read_dimensions(spark: SparkSession, root: str, month: int,
+                    names: tuple[str, str, str] = ("category_map", "user_map", "region_map")
                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The month's category, user and region maps from ``<root>/t<month>/``."""
     folder = month_folder(root, month)
-
-    def scan(name, schema):
-        return (spark.read.schema(_text_schema(schema)).options(**CSV_READ_OPTIONS)
-                .option("enforceSchema", "false").option("recursiveFileLookup", "true")
-                .csv(f"{folder}/{name}"))
-
-    categories = scan("category_map", schemas.CATEGORY_MAP)
-    users = scan("user_map", schemas.USER_MAP).withColumn(
-        "age", F.col("age").try_cast("int"))
-    regions = scan("region_map", schemas.REGION_MAP)
-    return categories, users, regions
+    return read_maps(spark, *[f"{folder}/{name}" for name in names])
 
 
 def file_inventory(spark: SparkSession, prefix: str, suffix: str | None = None) -> DataFrame:
