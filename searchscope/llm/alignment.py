@@ -37,7 +37,7 @@ from searchscope.llm.tables import saved
 from searchscope.llm.units import as_objects, cut_units
 
 #: Bytes of text, or of token ids, that a task handles at once; a longer text is taken alone.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 #: Token ids in storage.
 ID = "<u4"
 #: Links whose counts are sent to every task, 24 bytes each.
