@@ -41,7 +41,7 @@ from tokenizers import Tokenizer
 from searchscope.llm.units import as_objects, cut_units
 
 #: Bytes of text encoded at once; a longer text is taken alone.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 #: Places for token pairs known as compatible or not, a power of two; 9 bytes each.  A pair takes
 #: the place of another one with the same hash.
 PAIR_SLOTS = 1 << 21
