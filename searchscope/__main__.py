@@ -13,7 +13,7 @@ import inspect
 import sys
 
 MODULES = ["profile", "activity", "cursor", "history", "accounts", "catalog", "sketches",
-           "jobs", "streams"]
+           "models", "jobs", "streams"]
 
 
 def registry() -> dict:
