@@ -331,3 +331,23 @@ def decode(docs: DataFrame, tokenizer: Broadcast, ids: str = "token_ids",
         return values.fillna(b"").map(_kept(tokenizer, Decoder).decode)
 
     return docs.withColumn(text, decoded(F.col(ids)))
+
+
+def encode_checked(docs: DataFrame, tokenizer: Broadcast, text: str = "text",
+                   ids: str = "token_ids", exact: str = "decodes_exactly") -> DataFrame:
+    """Add the token ids of a text column and whether they decode to the same text.
+
+    The decoded texts stay in the Python worker, which takes less memory than ``decode``."""
+    @F.pandas_udf("ids binary, exact boolean")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        whole = texts.fillna("").tolist()
+        found = _kept(tokenizer, Encoder).encode(whole)
+        decode = _kept(tokenizer, Decoder).decode
+        return pd.DataFrame({"ids": pd.Series(found, dtype=object),
+                             "exact": pd.Series([decode(own) == known for own, known
+                                                 in zip(found, whole)], dtype=bool)})
+
+    # Spark may repeat a deterministic function for each field of its result.
+    found = docs.withColumn("_encoded", encoded.asNondeterministic()(F.col(text)))
+    return found.withColumns({ids: F.col("_encoded.ids"), exact: F.col("_encoded.exact")}
+                             ).drop("_encoded")

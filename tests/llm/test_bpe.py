@@ -48,6 +48,15 @@ def test_small_tables_and_parts_change_nothing(monkeypatch, library, few):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text).ids
 
 
+def test_checked_encoding_gives_the_same_ids(spark, documents):
+    tokenizer = bpe.load(spark, PATH)
+    docs = documents(list(enumerate([None, "", "Some text.", "é 漢 <|endoftext|>"])))
+    plain = bpe.encode(docs, tokenizer).select("doc_id", "token_ids")
+    checked = bpe.encode_checked(docs, tokenizer)
+    assert sorted(checked.select("doc_id", "token_ids").collect()) == sorted(plain.collect())
+    assert checked.where("decodes_exactly").count() == 4
+
+
 def test_empty_table(spark, documents):
     tokenizer = bpe.load(spark, PATH)
     assert bpe.decode(bpe.encode(documents([]), tokenizer), tokenizer).count() == 0
