@@ -39,13 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with a check that they decode to its text."""
+    """Token ids of each document, with a check that they decode to its text.
+
+    Null and empty texts have no tokens."""
     tokenizer = bpe.load(spark, tokenizer_path("byte_bpe_50k.json"))
-    done = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return done.select(
+    return bpe.encode_checked(docs, tokenizer).select(
         "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long")
-        .alias("n_tokens"), "token_ids",
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
+        .alias("n_tokens"), "token_ids", "decodes_exactly")
 
 
 STAGES = [
