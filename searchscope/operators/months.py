@@ -54,10 +54,10 @@ def user_month_changes(log: DataFrame, categories: DataFrame, users: DataFrame)
     rows = (own.unionByName(next_one).groupBy("userid", "month")
             .agg(F.max("now").alias("now"), F.max("before").alias("before"),
                  F.min("first_month").alias("first_month")))
-    last = log.agg(month_text(F.max("createdat")).alias("last_month"))  # one row
+    last = log.agg(month_text(F.max("createdat"))).scalar()
     status = (F.when(F.col("now").isNull(), "lost").when(F.col("before").isNotNull(), "kept")
               .when(F.col("month") == F.col("first_month"), "new").otherwise("back"))
-    return (rows.join(F.broadcast(last), F.col("month") <= F.col("last_month"))
+    return (rows.where(F.col("month") <= last)
             .select("userid", "month", status.alias("status"),
                     F.coalesce("now.active_days", F.lit(0)).alias("active_days"),
                     F.coalesce("before.active_days", F.lit(0)).alias("prev_active_days"),
