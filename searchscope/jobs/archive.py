@@ -1,22 +1,21 @@
 """Incremental archive of the event table into date-partitioned Parquet.
 
-Each batch is written once, in its final place, as ``attempt=<id>/year=/month=/day=`` under the
-archive.  Readers see the attempts that the archive lists, so no file is ever moved and an
-interrupted attempt stays invisible.
+Each batch has a fixed partition of its own, ``batch=<id>/year=/month=/day=`` under the archive.  A
+run that follows a stopped one replaces that batch's partition, so any Parquet reader of the archive
+sees every row once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from searchscope.functions.time import wall_clock, with_date_parts
-from searchscope.jobs.store import (Batch, CheckpointStore, Staged, list_folder,
-                                    listed_folders, plan_batch, stage_batch)
+from searchscope.jobs.store import (Batch, CheckpointStore, Written, plan_batch,
+                                    write_batch)
 from searchscope.operators.cursor import ARCHIVE_JOB, rows_between
 from searchscope.schemas import SEARCH_LOG
 
@@ -31,32 +30,30 @@ def archive_rows(log: DataFrame) -> DataFrame:
     return with_date_parts(log.select(*ARCHIVE_COLUMNS))
 
 
-def new_attempt(archive_path: str) -> str:
-    return f"{archive_path.rstrip('/')}/attempt={uuid.uuid4().hex}"
-
-
 def _write_partitioned(df: DataFrame, path: str) -> None:
     (archive_rows(df).hint("rebalance", "year", "month", "day")
-     .write.mode("errorifexists").partitionBy("year", "month", "day").parquet(path))
+     .write.mode("overwrite").partitionBy("year", "month", "day").parquet(path))
 
 
-def _boundary_rows(spark: SparkSession, log: DataFrame, archive_path: str, mark) -> DataFrame:
-    """Rows stamped exactly at the mark that the archive does not hold yet.
+def _boundary_rows(spark: SparkSession, log: DataFrame, archive_path: str,
+                   batch: Batch) -> DataFrame:
+    """Rows stamped exactly at the mark that earlier batches don't hold yet.
 
     A multiset difference: a repeated row archived once but stored twice
     contributes its second copy.  Only the mark's own date folder is read.
     """
+    mark = batch.lower
     at_mark = log.where(F.col("createdat") == wall_clock(mark))
-    archived = (archive_window(spark, archive_path, mark, mark + dt.timedelta(microseconds=1))
-                .select(*ARCHIVE_COLUMNS))
+    archived = (_window(_batches(spark, archive_path).where(F.col("batch") != batch.batch_id),
+                        mark, mark + dt.timedelta(microseconds=1)).select(*ARCHIVE_COLUMNS))
     missing = at_mark.select(*ARCHIVE_COLUMNS).exceptAll(archived)
     return missing.withColumn("cassandra_timestamp", F.lit(None).cast("timestamp_ntz"))
 
 
-def stage_and_publish(spark: SparkSession, log: DataFrame, store: CheckpointStore,
-                      archive_path: str, job: int = ARCHIVE_JOB, inclusive: bool = False,
-                      cursor: str = "createdat"):
-    """Steps 1-3 of the batch protocol: plan, stage and publish, without committing.
+def write_next_batch(spark: SparkSession, log: DataFrame, store: CheckpointStore,
+                     archive_path: str, job: int = ARCHIVE_JOB, inclusive: bool = False,
+                     cursor: str = "createdat") -> tuple[Batch | None, Written | None]:
+    """Plan and write the next batch without committing it.
 
     ``inclusive`` resumes at the mark itself (``>=``) but adds only boundary
     rows the archive does not already hold, so rows that arrived late with
@@ -69,14 +66,12 @@ def stage_and_publish(spark: SparkSession, log: DataFrame, store: CheckpointStor
         return None, None
     rows = rows_between(log, batch.lower, batch.upper, column=cursor)
     if inclusive and batch.lower is not None and cursor == "createdat":
-        boundary = _boundary_rows(spark, log, archive_path, batch.lower)
+        boundary = _boundary_rows(spark, log, archive_path, batch)
         rows = rows.unionByName(boundary.select(*rows.columns))
-        if store.staged(batch) is None and rows.isEmpty():
-            return batch, Staged("", 0, None)  # nothing to write; the commit closes the batch
-    staged = stage_batch(store, batch, rows, _write_partitioned, new_attempt(archive_path),
-                         column=cursor)
-    list_folder(spark, archive_path, staged.staging.rsplit("/", 1)[1])
-    return batch, staged
+        if rows.isEmpty():
+            return batch, Written(0, None)  # nothing to write; the commit closes the batch
+    return batch, write_batch(rows, _write_partitioned,
+                              f"{archive_path.rstrip('/')}/batch={batch.batch_id}", cursor)
 
 
 def archive_incremental(spark: SparkSession, log: DataFrame, store: CheckpointStore,
@@ -87,25 +82,33 @@ def archive_incremental(spark: SparkSession, log: DataFrame, store: CheckpointSt
     An empty batch writes nothing and keeps the mark.  A rerun after a stop
     at any step finishes the pending batch instead of appending it again.
     """
-    batch, staged = stage_and_publish(spark, log, store, archive_path, job, inclusive, cursor)
+    batch, written = write_next_batch(spark, log, store, archive_path, job, inclusive, cursor)
     if batch is not None:
-        store.commit(batch, staged)
+        store.commit(batch, written)
     return batch
 
 
+def _batches(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archive's rows with the batch that wrote them; none before the first batch."""
+    schema = StructType(ARCHIVE_SCHEMA.fields + [StructField("batch", StringType(), True)])
+    root = spark._jvm.org.apache.hadoop.fs.Path(archive_path)
+    if not root.getFileSystem(spark._jsc.hadoopConfiguration()).exists(root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(archive_path)
+
+
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive with typed partition columns; date predicates prune folders."""
-    attempts = listed_folders(spark, archive_path)
-    if not attempts:
-        return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return (spark.read.schema(ARCHIVE_SCHEMA).option("basePath", archive_path)
-            .parquet(*attempts).select(*ARCHIVE_SCHEMA.names))
+    return _batches(spark, archive_path).select(*ARCHIVE_SCHEMA.names)
 
 
-def archive_window(spark: SparkSession, archive_path: str, start, end) -> DataFrame:
-    """Archived rows with event time in ``[start, end)``, pruned to the needed days."""
-    df = read_archive(spark, archive_path)
+def _window(df: DataFrame, start, end) -> DataFrame:
     lo, hi = wall_clock(start), wall_clock(end)
     days = F.make_date("year", "month", "day")
     return df.where((days >= F.to_date(lo)) & (days <= F.to_date(hi))
                     & (F.col("createdat") >= lo) & (F.col("createdat") < hi))
+
+
+def archive_window(spark: SparkSession, archive_path: str, start, end) -> DataFrame:
+    """Archived rows with event time in ``[start, end)``, pruned to the needed days."""
+    return _window(read_archive(spark, archive_path), start, end)

@@ -11,6 +11,7 @@ from searchscope.jobs.export import export_incremental
 from searchscope.jobs.profile import write_profiles
 from searchscope.jobs.publish import publish_profiles
 from searchscope.jobs.store import CheckpointStore
+from searchscope.operators.cursor import EXPORT_JOB
 from searchscope.operators.profile import user_profiles
 from searchscope.sources.files import read_search_log_csv
 from searchscope.streaming import jobs
@@ -39,8 +40,8 @@ def feed_to_profiles(spark: SparkSession, changes: DataFrame,
     export nothing is profiled or published again.
     """
     marks = f"{root}/checkpoints"
-    jobs.run_available_now([jobs.start(topic_records(changes), f"{root}/topic",
-                                       f"{marks}/relay", jobs.AVAILABLE_NOW)])
+    jobs.run_available_now([jobs.start_relay(changes, f"{root}/topic", f"{marks}/relay",
+                                             messages=topic_records)])
     jobs.run_available_now(jobs.start_ingest(
         read_topic(spark, f"{root}/topic"), f"{root}/events", f"{root}/rejects",
         f"{marks}/ingest", fmt=event_format))
@@ -54,4 +55,5 @@ def feed_to_profiles(spark: SparkSession, changes: DataFrame,
     log = read_search_log_csv(spark, f"{root}/exports", run_date.month)
     write_profiles(user_profiles(log, *maps), f"{root}/profiles", run_date.month)
     publish_profiles(spark, f"{root}/profiles", run_date.month, warehouse_format, warehouse)
-    return store.staged(batch).rows
+    return store.commits(EXPORT_JOB).where(F.col("batch_id") == batch.batch_id).first()[
+        "num_records_processed"]

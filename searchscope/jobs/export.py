@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchscope.functions.time import format_timestamp
-from searchscope.jobs.store import (Batch, CheckpointStore, _token, plan_batch, rename_dir,
-                                    stage_batch)
+from searchscope.jobs.store import (Batch, CheckpointStore, _token, is_complete, plan_batch,
+                                    write_batch)
 from searchscope.operators.cursor import EXPORT_JOB, rows_between
 from searchscope.schemas import EXPORT_ROW
 from searchscope.sinks.files import read_csv_exact, write_csv
 
 FULL_PREFIX = "full"
+logger = logging.getLogger(__name__)
 
 
 def export_rows(log: DataFrame) -> DataFrame:
@@ -55,40 +56,37 @@ def export_incremental(spark: SparkSession, log: DataFrame, store: CheckpointSto
     fallback = None
     if recover and store.mark(job) is None:
         fallback = recover_mark(spark, root, run_date).first()["recovered_mark"]
-    batch = plan_batch(store, log, job, column=cursor, fallback_mark=fallback)
+    # A batch keeps the folder of its first try's day.
+    batch = plan_batch(store, log, job, column=cursor, fallback_mark=fallback,
+                       target=lambda lower: daily_export_path(root, run_date, lower))
     if batch is None:
         return None, None
-    # Staged beside the exports, on the same file system, for the folder of the first try's day.
-    staged = stage_batch(store, batch, rows_between(log, batch.lower, batch.upper, column=cursor),
-                         lambda df, path: write_csv(export_rows(df), path),
-                         f"{root.rstrip('/')}/_staging/attempt-{uuid.uuid4().hex}", column=cursor,
-                         target=daily_export_path(root, run_date, batch.lower))
-    if not store.is_published(batch):
-        rename_dir(spark, staged.staging, staged.target)
-        store.record_published(batch)
-    store.commit(batch, staged)
-    return batch, staged.target
-
-
-def export_full(spark: SparkSession, log: DataFrame, root: str, run_date: dt.date,
-                staging_root: str) -> tuple[int, str | None]:
+    rows = rows_between(log, batch.lower, batch.upper, column=cursor)
+    store.commit(batch, write_batch(rows, _write_export, batch.target, cursor))
+    return batch, batch.target
+
+
+def _write_export(df: DataFrame, path: str) -> None:
+    """Write an export's folder; what a stopped try left there is replaced."""
+    write_csv(export_rows(df), path, mode="overwrite")
+
+
+def export_full(spark: SparkSession, log: DataFrame, root: str, run_date: dt.date
+                ) -> tuple[int, str | None]:
     """Snapshot the whole table as headered CSV; returns the row count and folder.
 
-    The count is observed during the write, so the table is read once.  An
-    empty table writes nothing.  An existing snapshot of the same day is
-    never replaced.
+    The count is observed during the write, so the table is read once, and
+    logged.  An empty table writes nothing.  A complete snapshot of the same
+    day is never replaced.
     """
     target = full_export_path(root, run_date)
     if log.isEmpty():
         return 0, None
-    if spark._jvm.org.apache.hadoop.fs.Path(target).getFileSystem(
-            spark._jsc.hadoopConfiguration()).exists(spark._jvm.org.apache.hadoop.fs.Path(target)):
+    if is_complete(spark, target):
         raise FileExistsError(f"snapshot {target} already exists")
-    obs = Observation(f"full_{uuid.uuid4().hex}")
-    staging = f"{staging_root.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-    write_csv(export_rows(log.observe(obs, F.count(F.lit(1)).alias("rows"))), staging)
-    rename_dir(spark, staging, target)
-    return int(obs.get["rows"]), target
+    rows = write_batch(log, _write_export, target).rows
+    logger.info("exported %d rows to %s", rows, target)
+    return rows, target
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -103,7 +101,8 @@ def _export_folders(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(path):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(path)
-             if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))]
+             if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))
+             and is_complete(spark, s.getPath().toString())]
     # A day's first load comes before the exports that continue from it.
     return sorted(names, key=lambda name: name.replace("_initial", "_"))
 

@@ -5,18 +5,15 @@ records ``bound`` as its new mark.  Data and mark are two commits, so the
 protocol makes every step repeatable:
 
 1. **Plan.**  Read the mark; if a batch for that mark is already pending,
-   reuse its bounds, otherwise fix the bound (the source maximum) and record
-   the batch as pending.
-2. **Stage.**  Write the batch into a fresh attempt folder, observing its row
-   count and maximum in the same pass, and record the attempt as staged.
-3. **Publish.**  Make the attempt visible to the sink's readers in one step:
-   the archive lists it in a small file, an export gets its final name.
-4. **Commit.**  Append the checkpoint row.
-
-A run that stops anywhere before 4 leaves the mark unchanged; the next run
-finds the pending batch and completes it without writing its rows twice.
-Nothing is ever deleted: an unfinished stage attempt stays in its own
-folder and is never published.
+   reuse its bounds and target, otherwise fix the bound (the source maximum)
+   and record the batch as pending.
+2. **Write.**  Write the batch in its final place, a folder of its own,
+   observing its row count and maximum in the same pass.
+3. **Commit.**  Append the checkpoint row.
+
+A run that stops anywhere before 3 leaves the mark unchanged; the next run
+finds the pending batch and writes its folder anew, so no row is kept twice.
+No file is moved, and every reader of the sink sees the same rows.
 """
 
 from __future__ import annotations
@@ -26,7 +23,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -45,14 +42,13 @@ class Batch:
     batch_id: str
     lower: dt.datetime | None
     upper: dt.datetime
+    target: str | None = None
 
 
 @dataclass(frozen=True)
-class Staged:
-    staging: str
+class Written:
     rows: int
     max_value: dt.datetime | None
-    target: str | None = None
 
 
 def _token(t: dt.datetime | None) -> str:
@@ -64,8 +60,8 @@ class CheckpointStore:
 
     ``history`` is an existing checkpoint table (``id, last_etl_time,
     num_records_processed``) that is read but never written; ``path`` is a
-    folder on shared storage.  Each record (pending batch, staged attempt,
-    publication, commit) is one small JSON file created exclusively through
+    folder on shared storage.  Each record (pending batch, commit) is one
+    small JSON file created exclusively through
     the Hadoop file system, like Spark's own streaming metadata logs: a
     record written twice is a no-op, and no Spark job runs for bookkeeping.
     """
@@ -156,56 +152,28 @@ class CheckpointStore:
         if not pending:
             return None
         p = max(pending, key=lambda r: r["upper"])
-        return Batch(job, p["batch_id"], p["lower"], p["upper"])
+        return Batch(job, p["batch_id"], p["lower"], p["upper"], p.get("target"))
 
-    def open_new_batch(self, job: int, lower: dt.datetime | None, upper: dt.datetime) -> Batch:
+    def open_new_batch(self, job: int, lower: dt.datetime | None, upper: dt.datetime,
+                       target: str | None = None) -> Batch:
         # Runs that include the mark can repeat the same bounds; each is a batch of its own.
         bounds = f"{job}-{_token(lower)}-{_token(upper)}-"
         earlier = sum(c["batch_id"].startswith(bounds) for c in self._commits())
-        batch = Batch(job, f"{bounds}{earlier}", lower, upper)
-        self._put("pending", batch.batch_id,
-                  {"id": job, "batch_id": batch.batch_id, "lower": lower, "upper": upper})
+        batch = Batch(job, f"{bounds}{earlier}", lower, upper, target)
+        self._put("pending", batch.batch_id, {"id": job, "batch_id": batch.batch_id,
+                                              "lower": lower, "upper": upper, "target": target})
         return batch
 
-    def staged(self, batch: Batch) -> Staged | None:
-        found = [s for s in self._all("staged") if s["batch_id"] == batch.batch_id]
-        if not found:
-            return None
-        s = found[0]
-        return Staged(s["staging"], s["rows"], s["max_value"], s["target"])
-
-    def record_staged(self, batch: Batch, staged: Staged) -> None:
-        self._put("staged", batch.batch_id, {"batch_id": batch.batch_id, "staging": staged.staging,
-                                             "rows": staged.rows, "max_value": staged.max_value,
-                                             "target": staged.target})
-
-    def is_published(self, batch: Batch) -> bool:
-        return self.exists(f"{self.path}/published/{batch.batch_id}.json")
-
-    def record_published(self, batch: Batch) -> None:
-        self._put("published", batch.batch_id, {"batch_id": batch.batch_id})
-
-    def commit(self, batch: Batch, staged: Staged) -> None:
+    def commit(self, batch: Batch, written: Written) -> None:
         """Record the batch's mark and row count; the last step of a batch.
 
         A batch that turned out empty (an inclusive check at the mark that
         found nothing new) is closed at its lower bound, so the mark stays.
         """
-        last = staged.max_value if staged.max_value is not None else batch.lower
+        last = written.max_value if written.max_value is not None else batch.lower
         self._put("commits", batch.batch_id,
                   {"id": batch.job, "last_etl_time": last,
-                   "num_records_processed": staged.rows, "batch_id": batch.batch_id})
-
-
-def list_folder(spark: SparkSession, root: str, folder: str) -> None:
-    """Make a written folder under ``root`` visible to ``listed_folders``; repeating it is
-    harmless."""
-    CheckpointStore(spark, root)._put("_published", folder, {"folder": folder})
-
-
-def listed_folders(spark: SparkSession, root: str) -> list[str]:
-    return [f"{root.rstrip('/')}/{r['folder']}"
-            for r in CheckpointStore(spark, root)._all("_published")]
+                   "num_records_processed": written.rows, "batch_id": batch.batch_id})
 
 
 def _encode(value):
@@ -222,11 +190,12 @@ def _decode(obj: dict):
 
 def plan_batch(store: CheckpointStore, source: DataFrame, job: int,
                column: str = "createdat", inclusive: bool = False,
-               fallback_mark=None) -> Batch | None:
+               fallback_mark=None, target=None) -> Batch | None:
     """Reuse the pending batch of the current mark, or fix a new bound.
 
     ``fallback_mark`` stands in when the store holds no mark for the job
-    (for example one recovered from earlier output).  Returns None when the
+    (for example one recovered from earlier output).  ``target`` names a new
+    batch's output folder from its lower bound.  Returns None when the
     source is empty or holds nothing after the mark (nothing at or after it
     when ``inclusive``).
     """
@@ -240,40 +209,18 @@ def plan_batch(store: CheckpointStore, source: DataFrame, job: int,
     if upper is None or (mark is not None and (upper < mark or (upper == mark
                                                                  and not inclusive))):
         return None
-    return store.open_new_batch(job, mark, upper)
+    return store.open_new_batch(job, mark, upper, target(mark) if target else None)
 
 
-def stage_batch(store: CheckpointStore, batch: Batch, rows: DataFrame, writer, path: str,
-                column: str = "createdat", target: str | None = None) -> Staged:
-    """Write the batch once into a fresh attempt folder, observing count and max.
+def write_batch(rows: DataFrame, writer, path: str, column: str = "createdat") -> Written:
+    """Write a batch's rows with ``writer(df, path)``, observing their count and maximum."""
+    observed = Observation(f"batch_{uuid.uuid4().hex}")
+    writer(rows.observe(observed, F.count(F.lit(1)).alias("rows"), F.max(column).alias("mx")),
+           path)
+    return Written(int(observed.get["rows"]), observed.get["mx"])
 
-    ``writer(df, path)`` performs the write.  A batch already staged is not
-    written again, and keeps the ``target`` it was staged for.
-    """
-    done = store.staged(batch)
-    if done is not None:
-        return done
-    from pyspark.sql import Observation
-
-    obs = Observation(f"batch_{uuid.uuid4().hex}")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(column).alias("mx"))
-    writer(observed, path)
-    metrics = obs.get
-    staged = Staged(path, int(metrics["rows"]), metrics["mx"], target)
-    store.record_staged(batch, staged)
-    return staged
-
-
-def rename_dir(spark: SparkSession, source: str, target: str) -> bool:
-    """Publish a staged folder under its final name; a no-op when already there."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(source)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs = dst.getFileSystem(conf)
-    if fs.exists(dst):
-        return False
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-    return True
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write of this folder has ended; an interrupted one lacks Spark's marker file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))

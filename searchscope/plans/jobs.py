@@ -69,7 +69,7 @@ def archive_rerun_after_crash(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "archive-rerun")
     log = read_table(spark, root, "search_log")
     store = _store(spark, root, base)
-    archive_job.stage_and_publish(spark, log, store, f"{base}/archive", ARCHIVE_JOB)
+    archive_job.write_next_batch(spark, log, store, f"{base}/archive", ARCHIVE_JOB)
     archive_job.archive_incremental(spark, log, store, f"{base}/archive", ARCHIVE_JOB)
     commits = store.commits(ARCHIVE_JOB).count()
     if commits > 1:
@@ -132,7 +132,7 @@ def export_full(spark: SparkSession, root: str) -> DataFrame:
     """Full CSV snapshot under its own prefix, read back; its row count is reported."""
     base = work_dir(spark, "export-full")
     _, folder = export_job.export_full(spark, read_table(spark, root, "search_log"),
-                                           f"{base}/exports", RUN_DATE, f"{base}/staging")
+                                       f"{base}/exports", RUN_DATE)
     if folder is None:
         return spark.createDataFrame([], export_job.EXPORT_ROW)
     return export_job.read_export(spark, folder)

@@ -98,7 +98,7 @@ def relay_changes(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "relay")
     q = jobs.start_relay(_changes(spark, root), f"{base}/topic", f"{base}/checkpoint")
     jobs.run_available_now([q])
-    return spark.read.parquet(f"{base}/topic")
+    return jobs.read_ingested(spark, f"{base}/topic", jobs.RELAYED_MESSAGES)
 
 
 def relay_and_ingest_direct(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ available and stops, which is how batch-style backfills and tests run them.
 from __future__ import annotations
 
 import json
-import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,10 @@ from searchscope.streaming.codec import decode_messages, encode_event
 
 KEPT_OPERATIONS = ["insert", "update", "delete", "replace"]
 
+RELAYED_MESSAGES = StructType([
+    StructField("seq", LongType(), True), StructField("userId", StringType(), True),
+    StructField("searchType", StringType(), True), StructField("keyword", StringType(), True),
+    StructField("createdAt", StringType(), True), StructField("value", StringType(), True)])
 # The event table and reject output written by topic ingest, and the tables
 # written from the change feed.
 INGESTED_EVENTS = StructType([
@@ -88,25 +92,27 @@ def kept_changes(changes: DataFrame) -> DataFrame:
 
 
 def relay_messages(changes: DataFrame) -> DataFrame:
-    """One unkeyed JSON message per kept change, in the order the feed delivers them."""
+    """One unkeyed JSON message per kept change."""
     doc = kept_changes(changes).select("seq", "fullDocument.*")
-    return encode_event(doc).select("seq", "userId", "searchType", "keyword", "createdAt",
-                                    "value")
+    return encode_event(doc).select(*RELAYED_MESSAGES.names)
 
 
 def start_relay(changes: DataFrame, topic_path: str, checkpoint: str,
                 trigger: dict = AVAILABLE_NOW, fmt: str = "parquet",
-                options: dict[str, str] | None = None) -> StreamingQuery:
-    """Publish kept changes to the topic.
+                options: dict[str, str] | None = None,
+                messages: Callable[[DataFrame], DataFrame] = relay_messages) -> StreamingQuery:
+    """Publish kept changes to the topic, each micro-batch in order of (cluster_time, seq).
 
     With ``fmt="kafka"`` only ``value`` is sent (no key, so the broker spreads
-    messages over partitions); the local file sink keeps the message fields
-    alongside for inspection.
+    messages over partitions); a folder keeps the message fields
+    alongside for inspection.  ``messages`` turns changes into the topic's rows.
     """
-    msgs = relay_messages(changes)
-    if fmt == "kafka":
-        msgs = msgs.select(F.col("value").cast("binary").alias("value"))
-    return start(msgs, topic_path, checkpoint, trigger, fmt, options=options)
+    def select(msgs: DataFrame) -> DataFrame:
+        return msgs if fmt != "kafka" else msgs.select(F.col("value").cast("binary").alias("value"))
+
+    return start_split(changes, lambda batch: messages(batch.orderBy("cluster_time", "seq")),
+                       {topic_path: select}, checkpoint, trigger,
+                       {topic_path: (fmt, options or {})})
 
 
 # -- ingest: topic -> event table ---------------------------------------------------
@@ -130,24 +136,13 @@ def _repeated_keys_allowed(spark):
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
-def _publish_batch(spark, df: DataFrame, target_root: str, staging_root: str,
-                   batch_id: str, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows as ``<target_root>/batch=<id>``, exactly once.
+def _write_batch(df: DataFrame, target_root: str, batch_id: str, fmt: str) -> None:
+    """Write one micro-batch's rows as ``<target_root>/batch=<id>``.
 
-    The id names the stream and its micro-batch, so several streams can fill one table.  The
-    rows go to a fresh staging folder and are then renamed into place; a
-    retried micro-batch finds its folder already published and writes nothing.
+    The id names the stream and its micro-batch, so several streams can fill one table, and a
+    repeated micro-batch replaces its own rows.
     """
-    from searchscope.jobs.store import rename_dir
-
-    target = f"{target_root.rstrip('/')}/batch={batch_id}"
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return
-    staging = f"{staging_root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
-    rename_dir(spark, staging, target)
+    df.write.mode("overwrite").format(fmt).save(f"{target_root.rstrip('/')}/batch={batch_id}")
 
 
 def start_split(stream: DataFrame, prepare, outputs: dict, checkpoint: str,
@@ -156,7 +151,7 @@ def start_split(stream: DataFrame, prepare, outputs: dict, checkpoint: str,
 
     ``prepare(batch)`` derives the shared rows once (persisted for the
     writes); ``outputs`` maps an output folder to a function selecting its
-    rows.  Each output is published per batch id, so a replayed micro-batch
+    rows.  Each output is written per batch id, so a replayed micro-batch
     adds nothing anywhere and the source is read once.  ``formats`` maps an
     output to another format than Parquet and its options.
     """
@@ -164,11 +159,10 @@ def start_split(stream: DataFrame, prepare, outputs: dict, checkpoint: str,
         name = f"{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}"
         shared = prepare(batch).persist()
         try:
-            for i, (path, select) in enumerate(outputs.items()):
+            for path, select in outputs.items():
                 fmt, options = (formats or {}).get(path, ("parquet", {}))
                 if fmt in FILE_FORMATS:
-                    _publish_batch(batch.sparkSession, select(shared), path,
-                                   f"{checkpoint}/staging/{i}", name, fmt)
+                    _write_batch(select(shared), path, name, fmt)
                 else:
                     append_table(select(shared), fmt, options)
         finally:
@@ -210,7 +204,7 @@ def start_ingest(messages: DataFrame, events_path: str, rejects_path: str, check
 def read_ingested(spark, path: str, schema: StructType = INGESTED_EVENTS,
                   fmt: str = "parquet") -> DataFrame:
     """An ingest output table (events, or rejects with ``INGEST_REJECTS``): every
-    published micro-batch, without the batch column; empty before the first batch."""
+    micro-batch, without the batch column; empty before the first batch."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
         return spark.createDataFrame([], schema)

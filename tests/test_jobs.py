@@ -14,7 +14,7 @@ from searchscope.jobs import archive, export
 from searchscope.jobs.profile import (read_profiles, run_profile_job, write_dimensions,
                                       write_profiles)
 from searchscope.jobs.publish import publish_profiles
-from searchscope.jobs.store import CheckpointStore, plan_batch, stage_batch
+from searchscope.jobs.store import CheckpointStore, plan_batch
 from searchscope.operators import accounts, history, profile
 from searchscope.operators.cursor import rows_between
 from searchscope.session import work_dir
@@ -49,10 +49,10 @@ def test_incremental_runs_add_up_to_full_load(spark, log):
     assert counts[1001].num_records_processed in (early.count(), log.count() - early.count())
 
 
-def test_rerun_after_publish_before_commit(spark, log):
+def test_rerun_after_write_before_commit(spark, log):
     base = work_dir(spark, "t-crash")
     store = CheckpointStore(spark, f"{base}/ckpt")
-    archive.stage_and_publish(spark, log, store, f"{base}/a")
+    archive.write_next_batch(spark, log, store, f"{base}/a")
     assert store.mark(1001) is None
     archive.archive_incremental(spark, log, store, f"{base}/a")
     assert store.commits(1001).count() == 1
@@ -60,16 +60,22 @@ def test_rerun_after_publish_before_commit(spark, log):
         log, ARCHIVE_COLS)
 
 
-def test_rerun_after_stage_before_publish(spark, log):
-    base = work_dir(spark, "t-stage")
+def test_rerun_after_half_a_write(spark, log):
+    base = work_dir(spark, "t-half")
     store = CheckpointStore(spark, f"{base}/ckpt")
+    early = log.where(F.col("createdat") <= wall_clock(dt.datetime(2024, 9, 20)))
+    archive.archive_incremental(spark, early, store, f"{base}/a")
     batch = plan_batch(store, log, 1001)
-    stage_batch(store, batch, rows_between(log, batch.lower, batch.upper),
-                archive._write_partitioned, archive.new_attempt(f"{base}/a"))
-    assert archive.read_archive(spark, f"{base}/a").isEmpty()
+    rows = rows_between(log, batch.lower, batch.upper)
+    # A writer that stopped after some of its files.
+    archive._write_partitioned(rows.where(F.hash("userid") % 2 == 0),
+                               f"{base}/a/batch={batch.batch_id}")
     archive.archive_incremental(spark, log, store, f"{base}/a")
-    assert archive.read_archive(spark, f"{base}/a").count() == log.count()
-    assert store.commits(1001).count() == 1
+    got = archive.read_archive(spark, f"{base}/a")
+    assert _sorted(got, ARCHIVE_COLS) == _sorted(log, ARCHIVE_COLS)
+    plain = spark.read.parquet(f"{base}/a")
+    assert _sorted(plain, got.columns) == _sorted(got, got.columns)
+    assert store.commits(1001).count() == 2
 
 
 def test_archive_prunes_date_folders(spark, log):
@@ -119,12 +125,12 @@ def test_export_round_trip_is_exact(spark):
 
 def test_full_export_counts_and_empty_table(spark, log):
     base = work_dir(spark, "t-full")
-    count, folder = export.export_full(spark, log, f"{base}/x", dt.date(2024, 11, 4),
-                                       f"{base}/stage")
+    count, folder = export.export_full(spark, log, f"{base}/x", dt.date(2024, 11, 4))
+    with pytest.raises(FileExistsError):
+        export.export_full(spark, log, f"{base}/x", dt.date(2024, 11, 4))
     assert count == log.count() and "/full/t11/20241104_full_load" in folder
     empty = log.limit(0)
-    assert export.export_full(spark, empty, f"{base}/y", dt.date(2024, 11, 4),
-                              f"{base}/stage") == (0, None)
+    assert export.export_full(spark, empty, f"{base}/y", dt.date(2024, 11, 4)) == (0, None)
 
 
 def test_recover_mark_months(spark, log):
@@ -205,11 +211,11 @@ def test_inclusive_archive_takes_late_boundary_rows_once(spark, log):
     assert archive.read_archive(spark, f"{base}/a").count() == grown.count() + 1
 
 
-def test_export_stopped_after_its_move_is_finished_on_another_day(spark, log, monkeypatch):
+def test_export_stopped_after_its_write_is_finished_on_another_day(spark, log, monkeypatch):
     base = work_dir(spark, "t-export-retry")
     store = CheckpointStore(spark, f"{base}/c")
     with monkeypatch.context() as stopped:
-        stopped.setattr(CheckpointStore, "record_published", lambda *_: 1 / 0)
+        stopped.setattr(CheckpointStore, "commit", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             export.export_incremental(spark, log, store, f"{base}/x", dt.date(2024, 11, 3))
     _, folder = export.export_incremental(spark, log, store, f"{base}/x", dt.date(2024, 11, 4))

@@ -147,6 +147,19 @@ def test_relay_messages(spark, root):
         assert (r.userId, r.searchType, r.keyword, r.createdAt) == tuple(kept[r.seq].values())
 
 
+def test_relay_publishes_in_feed_order(spark, root):
+    base = work_dir(spark, "test-relay-order")
+    feed = read_table(spark, root, "change_feed")
+    feed.orderBy(F.xxhash64("seq")).write.parquet(f"{base}/feed")
+    jobs.run_available_now([jobs.start_relay(read_change_feed(spark, f"{base}/feed"),
+                                             f"{base}/topic", f"{base}/ckpt")])
+    published = (spark.read.parquet(f"{base}/topic").select(
+        "seq", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"))
+        .collect())
+    expected = [r.seq for r in jobs.kept_changes(feed).orderBy("cluster_time", "seq").collect()]
+    assert [r.seq for r in sorted(published, key=lambda r: (r.file, r.row))] == expected
+
+
 def test_relay_resume_publishes_rest_once(spark, root):
     base = work_dir(spark, "test-relay-resume")
     feed = read_table(spark, root, "change_feed")
