@@ -46,6 +46,8 @@ DOMAINS = r"(?i)[.\x20)\]](?:com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu)$"
 CUES = r"(?i)\b(?:call|phone|tel|mobile|fax|card|visa|paid|e?mail|contact|write|reach|from|ip)\W{0,3}$"
 DOUBTS = r"(?i)\b(?:token|key|hash|id|isbn|version|order|item|sku|build)\W{0,4}$"
 CONTEXT = 24
+#: Characters of the pieces in which a span's surroundings are looked up.
+PIECE = 1024
 ROUNDS = 30
 
 SPAN = "array<struct<start: int, end: int, value: string>>"
@@ -59,23 +61,48 @@ class SpanClassifier:
     reliabilities: dict[str, float]
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used in lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their places, counted in characters, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    sized = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), value.alias("value")))
+    """All matches of a pattern with their places, counted in characters, end exclusive.
+
+    Places are running sums over the matches and the gaps before them.  They are taken within
+    blocks of about the square root of all matches, and then over the blocks, so that texts with
+    very many matches don't copy one growing list for each of them.
+    """
     none = F.array().cast(SPAN)
-    placed = F.aggregate(
-        sized, F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + m["gap"]).alias("start"),
-                (done["at"] + m["gap"] + F.length(m["value"])).alias("end"),
-                m["value"].alias("value")))).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+
+    def placed(block: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(F.lit(0).alias("at"), none.alias("spans")),
+            lambda done, m: F.struct(
+                (done["at"] + m["gap"] + F.length(m["value"])).alias("at"),
+                F.concat(done["spans"], F.array(F.struct(
+                    (done["at"] + m["gap"]).alias("start"),
+                    (done["at"] + m["gap"] + F.length(m["value"])).alias("end"),
+                    m["value"].alias("value")))).alias("spans")))
+
+    def in_blocks(all_: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(all_))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_), width),
+                           lambda first: placed(F.slice(all_, first, width)))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda sums, block: F.concat(
+            sums, F.array(F.element_at(sums, -1) + block["at"])))
+        return bound(starts, lambda sums: F.flatten(F.transform(blocks, lambda block, i: (
+            F.transform(block["spans"], lambda s: F.struct(
+                (s["start"] + F.get(sums, i)).alias("start"),
+                (s["end"] + F.get(sums, i)).alias("end"), s["value"].alias("value")))))))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    sized = bound(found, lambda values: F.zip_with(
+        F.slice(F.split(text, pattern, -1), 1, F.size(values)), values,
+        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))))
+    return F.when(text.rlike(pattern), bound(bound(sized, in_blocks), joined)).otherwise(none)
 
 
 def digits(value: Column) -> Column:
@@ -135,10 +162,19 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         b["start"] < p["end"]) & (p["start"] < b["end"])))
 
     def in_context(spans: Column) -> Column:
-        return F.transform(spans, lambda s: s.withField("before", F.substring(
-            F.col("_text"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
-            F.least(s["start"], F.lit(CONTEXT)))).withField(
-                "after", F.substring(F.col("_text"), s["end"] + 1, F.lit(1))))
+        # Looked up in pieces of the text, since a place in a long text is found by counting.
+        def around(pieces: Column) -> Column:
+            def cut(at: Column, length: Column) -> Column:
+                piece = F.floor(at / PIECE).cast("int")
+                return F.substring(F.concat(F.get(pieces, piece), F.coalesce(
+                    F.get(pieces, piece + 1), F.lit(""))), at % PIECE + 1, length)
+
+            return F.transform(spans, lambda s: s.withField("before", cut(
+                F.greatest(s["start"] - CONTEXT, F.lit(0)), F.least(s["start"], F.lit(CONTEXT)))
+            ).withField("after", F.coalesce(cut(s["end"], F.lit(1)), F.lit(""))))
+
+        pieces = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+        return bound(F.when(F.size(spans) > 0, pieces), around)
 
     return docs.withColumns({"_base": in_context(F.col("_base")), "_proposed": in_context(free)})
 

@@ -55,6 +55,14 @@ def test_base_spans(documents, texts):
         assert set(base) <= set(spans) and spans == sorted(spans)
 
 
+def test_very_many_addresses_in_one_text(documents):
+    """Made-up addresses, after a character that takes four bytes."""
+    docs = documents([(1, "\U0001f600 " + "10.20.30.4 " * 100_000)])
+    row = pd_.find(docs, pd_.fit(docs)).select("base_spans").first()
+    assert [(s.start, s.end) for s in row.base_spans] == [
+        (2 + 11 * i, 12 + 11 * i) for i in range(100_000)]
+
+
 def test_classifier_rescues_what_strict_patterns_miss(documents):
     text = "Reach us: {p} 190.137.223.204 or pay by card {c} 77 today."
     rows = [(i, "Please call +1 (555) 010-%04d or write to user%d@mail.example.com about card "
