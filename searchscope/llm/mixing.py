@@ -81,12 +81,12 @@ def plan_mix(rows: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies:
         starts, "source string, part long, shift long, source_size long, target double,"
                 " each double, offset double").alias("s"))
     placed = placed.alias("d")
-    rank = F.col("_place") + F.col("shift")
-    crossed = [F.floor((rank + i) * F.col("each") + F.col("offset")) for i in (0, 1)]
+    rank = F.col("d._place") + F.col("s.shift")
+    crossed = [F.floor((rank + i) * F.col("s.each") + F.col("s.offset")) for i in (0, 1)]
     return placed.join(starts, F.col("d.source").eqNullSafe(F.col("s.source"))
-                       & (F.shiftright("_place", 33) == F.col("part"))
-                       ).select(*(F.col(f"d.`{c}`") for c in rows.columns), "source_size",
-                                "target", (crossed[1] - crossed[0]).alias("copies"))
+                       & (F.shiftright("d._place", 33) == F.col("s.part"))
+                       ).select(*(F.col(f"d.`{c}`") for c in rows.columns), "s.source_size",
+                                "s.target", (crossed[1] - crossed[0]).alias("copies"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: float = 3,

@@ -46,3 +46,12 @@ def test_mix(documents):
 
 def test_empty_table(documents):
     assert mixing.mix(documents([])).count() == 0
+
+
+def test_extra_columns_keep_their_values(documents):
+    names = ["part", "shift", "each", "offset", "n", "first", "words"]
+    rows = documents([(i, "w " * i, "en", f"s{i % 2}") for i in range(1, 40)]).select(
+        "doc_id", "source", mixing.word_count("text").alias("size"),
+        *[F.col("doc_id").alias(n) for n in names])
+    plan = mixing.plan_mix(rows).collect()
+    assert len(plan) == 39 and all(r[n] == r.doc_id for r in plan for n in names)
