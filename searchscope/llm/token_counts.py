@@ -28,6 +28,8 @@ from searchscope.llm.tables import saved
 CACHE = "tokenizer string, digest string, n_tokens long"
 #: Pieces remembered with their counts in each Python worker; when full, it starts anew.
 PIECES_KEPT = 1_000_000
+#: Longer pieces, such as paragraphs without spaces, are counted anew each time.
+LONGEST_KEPT = 32
 
 
 class Counter:
@@ -53,6 +55,9 @@ class Counter:
                 self.pieces, new = {}, list(set(pieces))
             self.pieces.update(zip(new, self._encode(new)))
             totals.append(sum(map(self.pieces.__getitem__, pieces)))
+            for piece in new:
+                if len(piece) > LONGEST_KEPT:
+                    del self.pieces[piece]
         return totals
 
 

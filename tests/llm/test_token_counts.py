@@ -71,3 +71,12 @@ def test_later_runs_find_the_stored_counts(spark, monkeypatch):
 
 def test_empty_table(spark, documents):
     assert count_tokens(documents([]), BYTES, work_dir(spark, "test-counts")).count() == 0
+
+
+def test_long_pieces_are_not_remembered():
+    with open(WORDS, encoding="utf-8") as opened:
+        counter = token_counts.Counter(opened.read(), True)
+    long = "word" * 1000
+    first = counter.count([f"a {long} b", long])
+    assert counter.count([f"a {long} b", long]) == first
+    assert set(counter.pieces) == {"a", "b"}
