@@ -65,3 +65,27 @@ def user_month_changes(log: DataFrame, categories: DataFrame, users: DataFrame)
                     F.col("before.category").alias("prev_category"),
                     F.col("now.subscription_type").alias("subscription_type"),
                     F.col("before.subscription_type").alias("prev_subscription_type")))
+
+
+def details_history(users: DataFrame) -> DataFrame:
+    """The months in which each user's details were valid, from one map version per ``map_month``.
+
+    One row per details (all other columns, nulls being equal) and unbroken run of versions that
+    hold them; ``is_current`` if the run reaches the last version.  Repeated rows count once.  Only
+    the names of the versions, one a month, are listed on the driver.
+    """
+    versions = sorted(r[0] for r in users.select("map_month").distinct().collect())
+    names = F.array(*map(F.lit, versions)).cast("array<string>")
+    details = [c for c in users.columns if c != "map_month"]
+    held = users.groupBy(*details).agg(
+        F.array_sort(F.collect_set(F.array_position(names, F.col("map_month")))).alias("held"))
+
+    def edges(step: int) -> Column:
+        """Places of versions whose neighbour in this direction lacks the details."""
+        return F.filter("held", lambda place: ~F.array_contains("held", place + step))
+
+    runs = held.select(*details, F.explode(F.zip_with(edges(-1), edges(1), lambda first, last: (
+        F.struct(first.alias("first"), last.alias("last"))))).alias("run"))
+    return runs.select(*details, F.get(names, F.col("run.first").cast("int") - 1).alias("first_month"),
+                       F.get(names, F.col("run.last").cast("int") - 1).alias("last_month"),
+                       (F.col("run.last") == len(versions)).alias("is_current"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchscope.operators import activity, months, sessions
+from searchscope.operators import activity, months, sessions, suggestions
 from searchscope.plans import _sql
 from searchscope.sources import read_table
 
@@ -234,3 +234,40 @@ FROM c LEFT JOIN f a ON a.userid = c.userid AND a.m = c.m
 LEFT JOIN f b ON b.userid = c.userid AND b.m = c.m - INTERVAL 1 MONTH
 WHERE c.m <= (SELECT max(createdat) FROM search_log)
 """
+
+
+def user_details_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which details each user had in which months, for reports on past months."""
+    return months.details_history(read_table(spark, root, "user_map_monthly"))
+
+
+USER_DETAILS_HISTORY_SQL = """
+WITH v AS (SELECT map_month, row_number() OVER (ORDER BY map_month) AS place
+           FROM (SELECT DISTINCT map_month FROM user_map_monthly)),
+d AS (SELECT DISTINCT u.*, v.place FROM user_map_monthly u JOIN v USING (map_month)),
+r AS (SELECT *, place - row_number() OVER (
+        PARTITION BY userid, user_name, age, gender, location, subscription_type, registration_date
+        ORDER BY place) AS run FROM d)
+SELECT userid, user_name, age, gender, location, subscription_type, registration_date,
+       min(map_month) AS first_month, max(map_month) AS last_month,
+       max(place) = (SELECT max(place) FROM v) AS is_current
+FROM r GROUP BY userid, user_name, age, gender, location, subscription_type, registration_date, run
+"""
+
+
+def search_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For every typed beginning, the keywords that most people went on to search."""
+    return suggestions.search_suggestions(read_table(spark, root, "search_log"))
+
+
+SEARCH_SUGGESTIONS_SQL = """
+WITH k AS (SELECT searchtype, trim(lower(keyword), ' ') AS suggestion, userid FROM search_log
+           WHERE searchtype IS NOT NULL),
+u AS (SELECT searchtype, suggestion, COUNT(DISTINCT userid) AS users FROM k
+      WHERE length(suggestion) > 0 GROUP BY 1, 2),
+t AS (SELECT searchtype, substring(suggestion, 1, n) AS typed, suggestion, users
+      FROM u, range(1, 21) r(n) WHERE n <= length(suggestion))
+SELECT searchtype, typed, CAST(rank AS INTEGER) AS rank, suggestion, users
+FROM (SELECT *, row_number() OVER (PARTITION BY searchtype, typed ORDER BY users DESC, suggestion)
+             AS rank FROM t) WHERE rank <= 10
+"""
