@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,26 +54,27 @@ def user_weeks(log: DataFrame, users: DataFrame, as_of: dt.datetime, weeks: rang
             .select("userid", "week", "quiet", *FEATURES))
 
 
-def _assembled(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-
-
 def learn_quiet(weeks: DataFrame) -> LogisticRegressionModel | None:
     """Learn from finished weeks; None if all of them ended alike, or there are none."""
     outcomes = weeks.agg(F.min("quiet"), F.max("quiet")).first()
     if outcomes[0] == outcomes[1]:
         return None
-    return LogisticRegression(labelCol="quiet", regParam=1e-3, maxIter=50).fit(_assembled(weeks))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(weeks)
+    return LogisticRegression(labelCol="quiet", regParam=1e-3, maxIter=50).fit(rows)
 
 
 def score_users(weeks: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """(userid, quiet_score, quiet): the estimated probability of a quiet week, and its outcome.
 
-    Without a model every user has the same score."""
+    Without a model every user has the same score.  Only the model's weights go to the tasks: a
+    fitted model also holds its session, which can't be sent once the session has observed metrics.
+    """
     if model is None:
         return weeks.select("userid", F.lit(0.5).alias("quiet_score"), "quiet")
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(_assembled(weeks)).select("userid", score.alias("quiet_score"), "quiet")
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()):
+        margin += F.col(name) * weight
+    return weeks.select("userid", (1 / (1 + F.exp(-margin))).alias("quiet_score"), "quiet")
 
 
 def predict_quiet_users(log: DataFrame, users: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from searchscope.functions.time import wall_clock
@@ -28,6 +28,19 @@ def test_scores_do_not_depend_on_later_searches(spark, sf0001):
     assert scores[0].keys() == {r.userid for r in before.select("userid").distinct().collect()}
 
 
+def test_users_are_scored_after_the_session_observed_metrics(spark):
+    """Made-up users: half of them stopped searching two weeks before the day."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    times = [(f"u{user}", AS_OF - dt.timedelta(days=day, hours=1)) for user in range(20)
+             for day in range(15 * (user % 2), 40, 2)]
+    log = spark.createDataFrame([(u, t, t, "k", "tv") for u, t in times], SEARCH_LOG)
+    scores = {r.userid: r.quiet_score for r in retention.predict_quiet_users(
+        log, spark.createDataFrame([], USER_MAP), AS_OF).collect()}
+    assert len(scores) == 20 and scores["u1"] > 0.5 > scores["u0"]
+
+
 def test_a_week_starts_and_ends_on_time(spark):
     def log(*times):
         return spark.createDataFrame([("u", t, t, "k", "tv") for t in times], SEARCH_LOG)
