@@ -36,9 +36,14 @@ def test_users_are_scored_after_the_session_observed_metrics(spark):
     times = [(f"u{user}", AS_OF - dt.timedelta(days=day, hours=1)) for user in range(20)
              for day in range(15 * (user % 2), 40, 2)]
     log = spark.createDataFrame([(u, t, t, "k", "tv") for u, t in times], SEARCH_LOG)
-    scores = {r.userid: r.quiet_score for r in retention.predict_quiet_users(
-        log, spark.createDataFrame([], USER_MAP), AS_OF).collect()}
+    users = spark.createDataFrame([], USER_MAP)
+    scores = {r.userid: r.quiet_score
+              for r in retention.predict_quiet_users(log, users, AS_OF).collect()}
     assert len(scores) == 20 and scores["u1"] > 0.5 > scores["u0"]
+    back = [("u0", AS_OF, AS_OF, "k", "tv")]
+    quality = retention.quiet_quality(log.union(spark.createDataFrame(back, SEARCH_LOG)), users,
+                                      AS_OF).first()
+    assert (quality.users, quality.quiet_users) == (20, 19) and quality.chance > 0.5
 
 
 def test_a_week_starts_and_ends_on_time(spark):
