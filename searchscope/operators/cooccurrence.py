@@ -1,21 +1,20 @@
 """Keywords searched by the same user on the same day.
 
 For a 0/1 matrix X with one row per user-day and one column per keyword,
-the co-search counts are the off-diagonal entries of XᵀX.  The product is
-computed in blocks:
-
-* keywords are hashed into ``nb`` column blocks and users into ``nc`` row
-  chunks, sized from the data so each task holds a bounded matrix;
-* each (user chunk, block pair) group computes its part of XᵀY with one
-  dense matrix product for ``user_days``, and per-user products over the
-  user's own keywords for ``users`` (a user counts once however many days
-  hold the pair);
-* the per-chunk results, at most ``block_size²`` entries per group, are
-  summed per pair in a partially aggregated shuffle.
-
-No step enumerates pairs through Spark: a user-day with many keywords costs
-a matrix product in one task, and a very active user is one row-chunk's
-worth of rows, never a hot shuffle key.
+the co-search counts are the off-diagonal entries of XᵀX.  A keyword's number
+names its column block and its place there.  Each user is counted in the way
+that makes fewer rows:
+
+* most users search a few keywords a day: their pairs are listed and summed
+  per pair in a partially aggregated shuffle;
+* the searches of very active users go to every pair of column blocks, where a
+  task counts them in a matrix of bounded size, from the days of each keyword
+  as a bitmask.
+
+The listed counts join their block pair's matrix, so the many pairs of a very
+active user are counted in place and not shuffled.  Only if the very active
+users are too many for one matrix are they dealt into chunks, whose counts are
+summed afterwards.
 """
 
 from __future__ import annotations
@@ -25,28 +24,24 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchscope.functions import time as T
+from searchscope.operators.dimensions import bounded_broadcast
 from searchscope.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-PAIR_SCHEMA = "keyword_a string, keyword_b string, user_days long, users long"
-
+# A keyword's number is its block times this, plus its place in the block.
+BLOCK = 1 << 32
+COUNTS_SCHEMA = "a long, b long, user_days long, users long"
 
 # Upper bound on the (user, keyword, keyword) combinations a task expands at
 # once; larger groups are processed in batches of users.
 PAIRS_PER_BATCH = 4_000_000
 
 
-def _codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values and each value's code, by hashing (no string sort)."""
-    codes, uniq = pd.factorize(values)
-    return np.asarray(uniq, dtype=object), codes.astype(np.int64)
-
-
 def _day_masks(ucode, kcode, dcode, words):
     """One row per (user, keyword) with its days as a bitmask of ``words`` 64-bit words."""
     key = ucode * (kcode.max() + 1) + kcode
@@ -61,8 +56,8 @@ def _day_masks(ucode, kcode, dcode, words):
     return ucode[starts], kcode[starts], masks
 
 
-def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Co-search counts between two keyword blocks for one chunk of users.
+def _block_products(facts: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
+    """Co-search counts between two keyword blocks: of the users in ``facts``, and as listed.
 
     Each (user, keyword) carries the set of its days as a bitmask.  For a
     user's keyword a in block I and b in block J, the popcount of
@@ -70,59 +65,59 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
     adds to ``user_days``, and a non-zero count adds one to ``users``.
     Users are expanded in batches so memory stays bounded.
     """
-    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    _, ucode = _codes(pdf["userid"].to_numpy(dtype=object))
-    _, dcode = _codes(pdf["day"].to_numpy())
-    words = int(dcode.max()) // 64 + 1
-    kws_all = pdf["keyword"].to_numpy(dtype=object)
-    block = pdf["b"].to_numpy()
-    sides = []
-    empty = pd.DataFrame({"keyword_a": pd.Series([], dtype=object),
-                          "keyword_b": pd.Series([], dtype=object),
-                          "user_days": pd.Series([], dtype="int64"),
-                          "users": pd.Series([], dtype="int64")})
-    for wanted in (bi, bj):
-        sel = block == wanted
-        if not sel.any():
-            return empty
-        names, kcode = _codes(kws_all[sel])
-        sides.append((names,) + _day_masks(ucode[sel], kcode, dcode[sel], words))
-    (lk, lu, lc, lm), (rk, ru, rc, rm) = sides
-    n_l, n_r = len(lk), len(rk)
+    bi, bj = (int((facts if len(facts) else listed)[side].iloc[0]) for side in ("bi", "bj"))
+    number = facts["keyword"].to_numpy(dtype=np.int64)
+    left, right = (number // BLOCK == side for side in (bi, bj))
+    place = number % BLOCK
+    la, lb = (listed[side].to_numpy(dtype=np.int64) % BLOCK for side in "ab")
+    n_l = int(max(place[left].max(initial=-1), la.max(initial=-1))) + 1
+    n_r = int(max(place[right].max(initial=-1), lb.max(initial=-1))) + 1
     day_acc = np.zeros(n_l * n_r, dtype=np.int64)
     user_acc = np.zeros(n_l * n_r, dtype=np.int64)
-    # Entries are grouped by user on both sides; pair each left entry with
-    # the right entries of the same user.
-    n_users = int(max(lu.max(), ru.max())) + 1
-    r_start = np.searchsorted(ru, np.arange(n_users))
-    r_count = np.searchsorted(ru, np.arange(n_users), side="right") - r_start
-    reps = r_count[lu]
-    ends = np.cumsum(reps)
-    cuts = np.searchsorted(ends, np.arange(PAIRS_PER_BATCH, int(ends[-1]) if len(ends) else 0,
-                                           PAIRS_PER_BATCH), side="right")
-    batch_starts = np.unique(np.r_[0, cuts, len(lu)])
-    for s0, s1 in zip(batch_starts[:-1], batch_starts[1:]):
-        rep = reps[s0:s1]
-        if rep.sum() == 0:
-            continue
-        li = np.repeat(np.arange(s0, s1), rep)
-        first = np.repeat(np.cumsum(rep) - rep, rep)
-        ri = r_start[lu[li]] + (np.arange(li.size) - first)
-        both = np.bitwise_count(lm[li] & rm[ri]).sum(axis=1).astype(np.int64)
-        hit = both > 0
-        cell = lc[li[hit]] * n_r + rc[ri[hit]]
-        day_acc += np.bincount(cell, weights=both[hit], minlength=n_l * n_r).astype(np.int64)
-        user_acc += np.bincount(cell, minlength=n_l * n_r)
+    day_acc[la * n_r + lb] = listed["user_days"]
+    user_acc[la * n_r + lb] = listed["users"]
+    if left.any() and right.any():
+        ucode = pd.factorize(facts["userid"])[0].astype(np.int64)
+        dcode = pd.factorize(facts["day"])[0].astype(np.int64)
+        words = int(dcode.max()) // 64 + 1
+        (lu, lc, lm), (ru, rc, rm) = (_day_masks(ucode[s], place[s], dcode[s], words)
+                                      for s in (left, right))
+        # Entries are grouped by user on both sides; pair each left entry with
+        # the right entries of the same user.
+        users = np.arange(int(ucode.max()) + 1)
+        r_start = np.searchsorted(ru, users)
+        reps = (np.searchsorted(ru, users, side="right") - r_start)[lu]
+        ends = np.cumsum(reps)
+        cuts = np.searchsorted(ends, np.arange(PAIRS_PER_BATCH, int(ends[-1]), PAIRS_PER_BATCH),
+                               side="right")
+        bounds = np.unique(np.r_[0, cuts, len(lu)])
+        for s0, s1 in zip(bounds[:-1], bounds[1:]):
+            rep = reps[s0:s1]
+            li = np.repeat(np.arange(s0, s1), rep)
+            first = np.repeat(np.cumsum(rep) - rep, rep)
+            ri = r_start[lu[li]] + (np.arange(li.size) - first)
+            both = np.bitwise_count(lm[li] & rm[ri]).sum(axis=1).astype(np.int64)
+            hit = both > 0
+            cell = lc[li[hit]] * n_r + rc[ri[hit]]
+            day_acc += np.bincount(cell, weights=both[hit], minlength=n_l * n_r).astype(np.int64)
+            user_acc += np.bincount(cell, minlength=n_l * n_r)
     cells = np.flatnonzero(day_acc)
-    ia, ib = cells // n_r, cells % n_r
-    ka, kb = lk[ia], rk[ib]
-    if bi == bj:
-        # Within one block both orientations of a pair occur; keep one.
-        keep = ka < kb
-        cells, ka, kb = cells[keep], ka[keep], kb[keep]
-    swap = ka > kb
-    return pd.DataFrame({"keyword_a": np.where(swap, kb, ka), "keyword_b": np.where(swap, ka, kb),
-                         "user_days": day_acc[cells], "users": user_acc[cells]})
+    a, b = bi * BLOCK + cells // n_r, bj * BLOCK + cells % n_r
+    keep = a < b  # within one block both orientations of a pair occur
+    cells = cells[keep]
+    return pd.DataFrame({"a": a[keep], "b": b[keep], "user_days": day_acc[cells],
+                         "users": user_acc[cells]})
+
+
+def _listed_pairs(facts: DataFrame) -> DataFrame:
+    """Counts per pair of keyword numbers, smaller first, by listing each user-day's pairs."""
+    days = facts.groupBy("userid", "day").agg(F.sort_array(F.collect_list("keyword")).alias("k"))
+    firsts = days.select("userid", "k", F.posexplode("k").alias("at", "a"))
+    pairs = firsts.select("userid", "a", F.explode(F.slice("k", F.col("at") + 2, F.size("k")))
+                          .alias("b"))
+    return (pairs.groupBy("userid", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("a", "b").agg(F.sum("n").alias("user_days"),
+                                   F.count(F.lit(1)).alias("users")))
 
 
 def co_searched_keywords(log: DataFrame, block_size: int = 2048,
@@ -131,31 +126,49 @@ def co_searched_keywords(log: DataFrame, block_size: int = 2048,
     """Pairs of keywords searched by one user on one day, with user-day and user counts.
 
     ``block_size`` bounds the per-task accumulators (``block_size²`` cells);
-    user chunks are sized so a (chunk, block pair) group holds about
+    very active users are dealt into chunks so that a (chunk, block pair) group holds about
     ``rows_per_group`` (user, day, keyword) facts, and there are at least
     ``min_groups`` groups (default: twice the default parallelism).
     """
-    usable = log.where(F.col("keyword").isNotNull() & F.col("createdat").isNotNull())
-    facts = (usable.select("userid", T.activity_date(F.col("createdat")).alias("day"), "keyword")
-             .distinct())
-    # One pass over two columns sizes the blocks; the row count bounds the facts.
-    sizes = usable.agg(F.approx_count_distinct("keyword").alias("k"),
-                       F.count(F.lit(1)).alias("rows")).first()
-    nb = max(1, math.ceil((sizes["k"] or 0) * 1.1 / block_size))
-    pairs = nb * (nb + 1) // 2
+    usable = log.where(F.col("userid").isNotNull() & F.col("keyword").isNotNull()
+                       & F.col("createdat").isNotNull())
     if min_groups is None:
         min_groups = 2 * log.sparkSession.sparkContext.defaultParallelism
-    # Each fact lands in nb groups; a group sees about 2 * rows / (nc * nb) facts.
-    nc = max(1, math.ceil(2 * (sizes["rows"] or 0) / (nb * rows_per_group)),
-             math.ceil(min_groups / pairs))
-    blocks = facts.withColumns({
-        "b": F.pmod(F.xxhash64("keyword"), F.lit(nb)).cast("int"),
-        "chunk": F.pmod(F.xxhash64("userid"), F.lit(nc)).cast("int"),
-    })
+    distinct = usable.select(F.approx_count_distinct("keyword")).first()[0]
+    nb = max(math.ceil(distinct * 1.1 / block_size), math.ceil(math.sqrt(2 * min_groups)))
+    block = F.pmod(F.xxhash64("name"), F.lit(nb))
+    place = F.row_number().over(Window.partitionBy(block).orderBy("name")) - 1
+    names = bounded_broadcast(usable.select(F.col("keyword").alias("name")).distinct()
+                              .select("name", (block * BLOCK + place).alias("number")))
+    facts = (usable.select("userid", F.unix_date(T.activity_date(F.col("createdat"))).alias("day"),
+                           F.col("keyword").alias("name")).distinct()
+             .join(names, "name").select("userid", "day", F.col("number").alias("keyword")))
+    # Listing makes k(k-1)/2 rows of a day with k keywords, the blocks nb rows of each keyword.
+    k = F.col("count")
+    active = (facts.groupBy("userid", "day").count().groupBy("userid")
+              .agg(F.sum(k).alias("facts"), F.sum(k * (k - 1) / 2).alias("pairs"))
+              .where(F.col("pairs") > nb * F.col("facts")))
+    size = active.agg(F.count(F.lit(1)).alias("users"), F.sum("facts").alias("facts")).first()
+    nc = max(1, min(size["users"], math.ceil(2 * (size["facts"] or 0) / (nb * rows_per_group))))
+    own = F.floor(F.col("keyword") / BLOCK)
     # A fact of block b takes part in the block pairs (min(b, j), max(b, j)).
-    spread = (blocks.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
-              .select("userid", "day", "keyword", "b", "chunk",
-                      F.least("b", "j").alias("bi"), F.greatest("b", "j").alias("bj")))
-    partial = spread.groupBy("chunk", "bi", "bj").applyInPandas(_block_products, PAIR_SCHEMA)
-    return (partial.groupBy("keyword_a", "keyword_b")
-            .agg(F.sum("user_days").alias("user_days"), F.sum("users").alias("users")))
+    spread = (facts.join(active, "userid", "left_semi")
+              .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
+              .select("userid", "day", "keyword", F.least(own, "j").alias("bi"),
+                      F.greatest(own, "j").alias("bj"),
+                      F.pmod(F.xxhash64("userid"), F.lit(nc)).alias("chunk")))
+    listed = (_listed_pairs(facts.join(active, "userid", "left_anti"))
+              .withColumns({"bi": F.floor(F.col("a") / BLOCK), "bj": F.floor(F.col("b") / BLOCK),
+                            "chunk": F.lit(0).cast("long")}))
+    keys = ["bi", "bj", "chunk"]
+    tasks = min(nc * nb * (nb + 1) // 2, 4 * min_groups)
+    grouped = [rows.repartition(tasks, *keys).groupBy(*keys) for rows in (spread, listed)]
+    counts = grouped[0].cogroup(grouped[1]).applyInPandas(_block_products, COUNTS_SCHEMA)
+    if nc > 1:
+        counts = counts.groupBy("a", "b").agg(F.sum("user_days").alias("user_days"),
+                                              F.sum("users").alias("users"))
+    first, second = (names.select(F.col("number").alias(side), F.col("name").alias(f"name_{side}"))
+                     for side in "ab")
+    return (counts.join(first, "a").join(second, "b")
+            .select(F.least("name_a", "name_b").alias("keyword_a"),
+                    F.greatest("name_a", "name_b").alias("keyword_b"), "user_days", "users"))

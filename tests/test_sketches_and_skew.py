@@ -72,6 +72,28 @@ def test_co_search_counts_a_user_once(spark):
     assert got == {("a", "b"): (3, 2), ("a", "c"): (1, 1), ("b", "c"): (1, 1)}
 
 
+@pytest.mark.parametrize("rows_per_group", [500_000, 10])
+def test_co_search_counts_very_active_users_in_place(spark, rows_per_group):
+    # Made-up searches: two users search 60 keywords every day, others two or three.
+    days = {(f"u{u}", d): [f"k{(u * 7 + d * i) % 90}" for i in range(60 if u < 2 else 3)]
+            for u in range(12) for d in range(1, 8)}
+    log = spark.createDataFrame(
+        [(u, dt.datetime(2024, 9, d), dt.datetime(2024, 9, d), k, "tv")
+         for (u, d), keywords in days.items() for k in keywords], schemas.SEARCH_LOG)
+    held = Counter((a, b, u) for (u, _), keywords in days.items()
+                   for a in set(keywords) for b in set(keywords) if a < b)
+    expected = Counter()
+    for (a, b, _), n in held.items():
+        expected[a, b] += n
+    users = Counter((a, b) for a, b, _ in held)
+    pairs = cooccurrence.co_searched_keywords(log, rows_per_group=rows_per_group, min_groups=4)
+    assert {(r.keyword_a, r.keyword_b): (r.user_days, r.users) for r in pairs.collect()} == \
+        {pair: (n, users[pair]) for pair, n in expected.items()}
+    if rows_per_group > 10:  # counts of pairs are final where they are made
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan.split("== Initial")[0].split("FlatMap")[0]
+
+
 def test_category_model_beats_majority(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     log, cats = read_table(spark, root, "search_log"), read_table(spark, root, "category_map")
