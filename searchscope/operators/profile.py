@@ -4,13 +4,11 @@ For each user: the number of distinct active days, an activeness score and
 the most repeated search cell, then enriched with the cell keyword's
 category, the user's demographics and the region of the user's location.
 
-The log is scanned once.  A first, map-side combined aggregation reduces it
-to (cell, date) counts; one exchange by user then serves the active-day
-count (a window over the user's dates), the per-cell totals and the
-ranking window, since each is keyed by userid or a superset of it.  The top
-cell per user is kept with a rank filter that Spark plans as a
-``WindowGroupLimit``.  A very active user costs its distinct cells and
-dates, which the keyword vocabulary and the calendar bound, not its rows.
+Cells and active days are counted in two aggregations of the log, both
+combined before their shuffle and spread by all their keys, so no task holds
+the searches of a very active user.  The top cell per user is kept with a rank
+filter that Spark plans as a ``WindowGroupLimit``; only then do the active days
+join it.
 """
 
 from __future__ import annotations
@@ -58,6 +56,22 @@ def active_days(log: DataFrame) -> DataFrame:
             .groupBy("userid").agg(F.count_distinct("d").alias("Number_Active_Date")))
 
 
+def _count_cells(log: DataFrame, grain: str, keyword: Column | None) -> DataFrame:
+    """``TotalSearch`` per cell."""
+    c = F.col("createdat")
+    return (log.select("userid", (F.col("keyword") if keyword is None else keyword)
+                       .alias("keyword"), T.activity_month(c).alias("month"),
+                       T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period"))
+            .groupBy(*_cell_keys(grain)).agg(F.count(F.lit(1)).alias("TotalSearch")))
+
+
+def _with_active_days(rows: DataFrame, days: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the other columns of ``days``, matched on ``keys``; nulls match each other."""
+    days = days.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(days, same).drop(*(f"_{k}" for k in keys))
+
+
 def search_counts(log: DataFrame, grain: str = "context",
                   keyword: Column | None = None) -> DataFrame:
     """``TotalSearch`` per cell, carrying the user's active days and activeness.
@@ -66,28 +80,9 @@ def search_counts(log: DataFrame, grain: str = "context",
     ``context`` grain and (userid, keyword, month) for the ``keyword`` grain.
     ``keyword`` optionally replaces the keyword column (e.g. normalised).
     """
-    keys = _cell_keys(grain)
-    c = F.col("createdat")
-    # Month and weekend flag are functions of the date, so the partial
-    # aggregate groups by (user, keyword, period, date) and derives them after
-    # the shuffle; fewer columns cross the network.
-    base = ["userid", "keyword"] + (["time_period"] if grain == "context" else [])
-    fine = (log.select(
-        "userid",
-        (keyword if keyword is not None else F.col("keyword")).alias("keyword"),
-        T.time_period(c).alias("time_period"),
-        T.activity_date(c).alias("d"),
-    ).groupBy(*base, "d").agg(F.count(F.lit(1)).alias("n"))
-        .withColumns({"month": F.month("d"),
-                      "is_weekend": F.coalesce(F.dayofweek("d").isin(1, 7), F.lit(False))}))
-    # One exchange by user serves the day count, the cell totals and the
-    # ranking window: each is keyed by userid or a superset of it.
-    days = F.size(F.collect_set("d").over(Window.partitionBy("userid")))
-    cells = (fine.withColumn("Number_Active_Date", days.cast("long"))
-             .groupBy(*keys).agg(F.sum("n").alias("TotalSearch"),
-                                 F.max("Number_Active_Date").alias("Number_Active_Date")))
-    return (cells.withColumn("Activeness", T.activeness(F.col("Number_Active_Date")))
-            .select(*keys, "Number_Active_Date", "Activeness", "TotalSearch"))
+    return (_with_active_days(_count_cells(log, grain, keyword), active_days(log), ["userid"])
+            .withColumn("Activeness", T.activeness(F.col("Number_Active_Date")))
+            .select(*_cell_keys(grain), "Number_Active_Date", "Activeness", "TotalSearch"))
 
 
 def rank_order(grain: str = "context") -> list[Column]:
@@ -147,8 +142,9 @@ def user_profiles(log: DataFrame, categories: DataFrame, users: DataFrame,
     and trimming so typed variants count together.
     """
     keyword = normalise_keyword(F.col("keyword")) if normalise else None
-    cells = search_counts(log, grain, keyword=keyword)
-    top = prune_and_rename(rank_searches(cells, grain, k=1))
+    top = rank_searches(_count_cells(log, grain, keyword), grain, k=1)
+    top = (prune_and_rename(_with_active_days(top, active_days(log), ["userid"]))
+           .withColumn("Activeness", T.activeness(F.col("Number_Active_Date"))))
     cat_key = normalise_keyword(F.col("Most_Search")) if normalise else None
     out = enrich(top, categories, users, regions, category_key=cat_key)
     columns = [c for c in PROFILE_COLUMNS
@@ -212,33 +208,25 @@ def monthly_profiles(log: DataFrame, categories: DataFrame, users: DataFrame,
     active days are the month's distinct dates, activeness is given over 30
     days and over the month's true length, and the top cell wins by count,
     then keyword, weekend flag and period ascending with nulls last.  Rows
-    without an event time belong to no month.  One exchange by (user, year,
-    month) serves the day count, the cell totals and the rank.
+    without an event time belong to no month.
     """
     c = F.col("createdat")
     d = T.activity_date(c)
     month_keys = ["userid", "year", "month"]
-    fine = (log.where(c.isNotNull())
-            .select("userid", F.year(d).alias("year"), F.month(d).alias("month"), "keyword",
-                    T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period"),
-                    d.alias("d"))
-            .groupBy(*month_keys, "keyword", "is_weekend", "time_period", "d")
-            .agg(F.count(F.lit(1)).alias("n")))
-    days = F.size(F.collect_set("d").over(Window.partitionBy(*month_keys)))
-    cells = (fine.withColumns({"Number_Active_Date": days.cast("long"),
-                               "_len": T.days_in_month(F.col("d"))})
+    cells = (log.where(c.isNotNull())
+             .select("userid", F.year(d).alias("year"), F.month(d).alias("month"), "keyword",
+                     T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period"))
              .groupBy(*month_keys, "keyword", "is_weekend", "time_period")
-             .agg(F.sum("n").alias("TotalSearch"),
-                  F.max("Number_Active_Date").alias("Number_Active_Date"),
-                  F.max("_len").alias("_len")))
+             .agg(F.count(F.lit(1)).alias("TotalSearch")))
     order = [F.col("TotalSearch").desc()] + [F.col(k).asc_nulls_last()
                                              for k in ("keyword", "is_weekend", "time_period")]
     ranked = cells.withColumn("Rank", F.row_number().over(
         Window.partitionBy(*month_keys).orderBy(*order)))
-    top = (ranked.where(F.col("Rank") <= 1)
-           .withColumns({"Activeness": T.activeness(F.col("Number_Active_Date")),
-                         "Activeness_month": T.percent_text(F.col("Number_Active_Date"),
-                                                            F.col("_len"))})
+    days = activeness_by_month(log).select(
+        *month_keys, F.col("active_days").alias("Number_Active_Date"),
+        F.col("activeness_30").alias("Activeness"),
+        F.col("activeness_month").alias("Activeness_month"))
+    top = (_with_active_days(ranked.where(F.col("Rank") <= 1), days, month_keys)
            .withColumnRenamed("keyword", "Most_Search"))
     out = enrich(top, categories, users, regions)
     return out.select("location", "userid", "year", "month", "Most_Search",

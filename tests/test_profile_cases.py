@@ -80,3 +80,18 @@ def test_one_scan_and_partial_limit(inputs):
     plan = profile.user_profiles(*inputs)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def _ranked(k):
+    return lambda log, *maps: profile.rank_searches(profile.search_counts(log), k=k)
+
+
+@pytest.mark.parametrize("query", [
+    _ranked(None), _ranked(3), lambda log, *maps: profile.search_counts(log),
+    profile.user_profiles, lambda *tables: profile.preview(profile.user_profiles(*tables)),
+    lambda *tables: profile.user_profiles(*tables, grain="keyword"),
+    lambda *tables: profile.user_profiles(*tables, normalise=True), profile.monthly_profiles,
+], ids=["ranked", "top", "counts", "profiles", "preview", "keywords", "normalised", "monthly"])
+def test_days_are_counted_apart_from_the_searches_of_a_user(inputs, query):
+    """A window over all searches of a very active user would fill the memory of one task."""
+    assert "collect_set" not in query(*inputs)._jdf.queryExecution().executedPlan().toString()
