@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Headered CSV that preserves leading/trailing spaces, quotes and line breaks;
-# an empty string is written quoted and a null as an empty field.
+# an empty string is written quoted and a null as an empty field.  One task reads a
+# whole file, as records may span lines, so large outputs are cut into several files.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": "500000",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

@@ -18,6 +18,7 @@ from searchscope.jobs.store import CheckpointStore, plan_batch
 from searchscope.operators import accounts, history, profile
 from searchscope.operators.cursor import rows_between
 from searchscope.session import work_dir
+from searchscope.sinks.files import write_csv
 from searchscope.sources import read_table
 
 ARCHIVE_COLS = ["userid", "createdat", "keyword", "searchtype"]
@@ -321,3 +322,9 @@ def test_validated_empty_collection(spark):
     history.write_validated(history.validate_searches(empty, dt.datetime(2024, 11, 4)), path)
     assert history.read_validated(spark, path).isEmpty()
     assert history.clean_documents(spark, path).isEmpty()
+
+
+def test_large_csv_outputs_are_cut_into_files(spark, tmp_path):
+    """One task reads a whole file, so that a file must not grow with the table."""
+    write_csv(spark.range(0, 1_200_000, 1, 1), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
