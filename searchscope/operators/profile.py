@@ -4,11 +4,11 @@ For each user: the number of distinct active days, an activeness score and
 the most repeated search cell, then enriched with the cell keyword's
 category, the user's demographics and the region of the user's location.
 
-Cells and active days are counted in two aggregations of the log, both
-combined before their shuffle and spread by all their keys, so no task holds
-the searches of a very active user.  The top cell per user is kept with a rank
-filter that Spark plans as a ``WindowGroupLimit``; only then do the active days
-join it.
+The log is scanned once.  An aggregation reduces it to a row per cell and one
+per user and day; windows over a user's rows then count the days and rank the
+cells.  The top cell per user is kept with a rank filter that Spark plans as a
+``WindowGroupLimit``.  A very active user costs its distinct cells and dates,
+which the keyword vocabulary and the calendar bound, not its rows.
 """
 
 from __future__ import annotations
@@ -56,15 +56,6 @@ def active_days(log: DataFrame) -> DataFrame:
             .groupBy("userid").agg(F.count_distinct("d").alias("Number_Active_Date")))
 
 
-def _count_cells(log: DataFrame, grain: str, keyword: Column | None) -> DataFrame:
-    """``TotalSearch`` per cell."""
-    c = F.col("createdat")
-    return (log.select("userid", (F.col("keyword") if keyword is None else keyword)
-                       .alias("keyword"), T.activity_month(c).alias("month"),
-                       T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period"))
-            .groupBy(*_cell_keys(grain)).agg(F.count(F.lit(1)).alias("TotalSearch")))
-
-
 def _with_active_days(rows: DataFrame, days: DataFrame, keys: list[str]) -> DataFrame:
     """Add the other columns of ``days``, matched on ``keys``; nulls match each other."""
     days = days.withColumnsRenamed({k: f"_{k}" for k in keys})
@@ -80,9 +71,21 @@ def search_counts(log: DataFrame, grain: str = "context",
     ``context`` grain and (userid, keyword, month) for the ``keyword`` grain.
     ``keyword`` optionally replaces the keyword column (e.g. normalised).
     """
-    return (_with_active_days(_count_cells(log, grain, keyword), active_days(log), ["userid"])
+    keys = _cell_keys(grain)
+    c, in_cell = F.col("createdat"), F.col("in_cell")
+    # Each search counts in its cell and in its day: a user has a row per cell and one per day.
+    rows = (log.select("userid", (F.col("keyword") if keyword is None else keyword)
+                       .alias("keyword"), T.activity_month(c).alias("month"),
+                       T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period"),
+                       T.activity_date(c).alias("d"),
+                       F.explode(F.array(F.lit(True), F.lit(False))).alias("in_cell"))
+            .withColumns({k: F.when(in_cell, F.col(k)) for k in keys[1:]}
+                         | {"d": F.when(~in_cell, F.col("d"))})
+            .groupBy(*keys, "d", "in_cell").agg(F.count(F.lit(1)).alias("TotalSearch")))
+    days = F.count("d").over(Window.partitionBy("userid"))
+    return (rows.withColumn("Number_Active_Date", days).where(in_cell)
             .withColumn("Activeness", T.activeness(F.col("Number_Active_Date")))
-            .select(*_cell_keys(grain), "Number_Active_Date", "Activeness", "TotalSearch"))
+            .select(*keys, "Number_Active_Date", "Activeness", "TotalSearch"))
 
 
 def rank_order(grain: str = "context") -> list[Column]:
@@ -142,9 +145,8 @@ def user_profiles(log: DataFrame, categories: DataFrame, users: DataFrame,
     and trimming so typed variants count together.
     """
     keyword = normalise_keyword(F.col("keyword")) if normalise else None
-    top = rank_searches(_count_cells(log, grain, keyword), grain, k=1)
-    top = (prune_and_rename(_with_active_days(top, active_days(log), ["userid"]))
-           .withColumn("Activeness", T.activeness(F.col("Number_Active_Date"))))
+    cells = search_counts(log, grain, keyword=keyword)
+    top = prune_and_rename(rank_searches(cells, grain, k=1))
     cat_key = normalise_keyword(F.col("Most_Search")) if normalise else None
     out = enrich(top, categories, users, regions, category_key=cat_key)
     columns = [c for c in PROFILE_COLUMNS
