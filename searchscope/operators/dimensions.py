@@ -11,7 +11,8 @@ BROADCAST_ROW_LIMIT = 200_000
 BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate for a plan, made without running it; None if there is none."""
     try:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
@@ -28,7 +29,7 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     A larger table is returned unhinted, so Catalyst and adaptive execution
     choose a shuffle join.
     """
-    estimate = _estimated_bytes(dim)
+    estimate = estimated_bytes(dim)
     if estimate is not None and estimate <= max_bytes:
         return F.broadcast(dim)
     if dim.limit(max_rows + 1).count() <= max_rows:

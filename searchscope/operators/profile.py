@@ -6,7 +6,8 @@ category, the user's demographics and the region of the user's location.
 
 The log is scanned once.  An aggregation reduces it to a row per cell and one
 per user and day; windows over a user's rows then count the days and rank the
-cells.  The top cell per user is kept with a rank filter that Spark plans as a
+cells.  Both work on parts whose number grows with the log, so that a task's
+memory depends on neither the size of the files nor that of the log.  The top cell per user is kept with a rank filter that Spark plans as a
 ``WindowGroupLimit``.  A very active user costs its distinct cells and dates,
 which the keyword vocabulary and the calendar bound, not its rows.
 """
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from searchscope.functions import time as T
 from searchscope.functions.text import normalise_keyword
-from searchscope.operators.dimensions import bounded_broadcast, dedupe_categories
+from searchscope.operators.dimensions import (bounded_broadcast, dedupe_categories,
+                                              estimated_bytes)
 
 CONTEXT_KEYS = ["userid", "keyword", "month", "is_weekend", "time_period"]
 KEYWORD_KEYS = ["userid", "keyword", "month"]
@@ -28,6 +30,11 @@ PROFILE_COLUMNS = ["location", "userid", "Most_Search", "Number_Active_Date", "A
                    "user_name", "age", "gender", "subscription_type", "registration_date",
                    "Region", "Time_Zone"]
 
+# Stored bytes of the log for each part that its rows are dealt into.
+PART_BYTES = 2 * 1024 * 1024
+# Up to this many parts Spark writes a shuffle straight to disk, without sorting it in memory.
+MOST_PARTS = 200
+
 
 def with_search_features(log: DataFrame, ts: str = "createdat") -> DataFrame:
     """Add weekday, hour, weekend flag, time period, calendar date and month."""
@@ -50,6 +57,18 @@ def _cell_keys(grain: str) -> list[str]:
     raise ValueError(f"unknown grain {grain!r}; use 'context' or 'keyword'")
 
 
+def _dealt(rows: DataFrame, log: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal rows made from ``log`` by ``keys`` into parts small enough to group in memory.
+
+    Grouping where the log is read would hold the groups of a whole file section at once.
+    """
+    size = estimated_bytes(log)
+    if size is None or size >= 1 << 60:  # unknown, as for rows made in Python
+        return rows.repartition(*keys)
+    parts = max(size // PART_BYTES, log.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(min(parts, MOST_PARTS), *keys)
+
+
 def active_days(log: DataFrame) -> DataFrame:
     """Distinct non-null calendar dates per user as ``Number_Active_Date``."""
     return (log.select("userid", T.activity_date(F.col("createdat")).alias("d"))
@@ -80,10 +99,11 @@ def search_counts(log: DataFrame, grain: str = "context",
                        T.activity_date(c).alias("d"),
                        F.explode(F.array(F.lit(True), F.lit(False))).alias("in_cell"))
             .withColumns({k: F.when(in_cell, F.col(k)) for k in keys[1:]}
-                         | {"d": F.when(~in_cell, F.col("d"))})
-            .groupBy(*keys, "d", "in_cell").agg(F.count(F.lit(1)).alias("TotalSearch")))
+                         | {"d": F.when(~in_cell, F.col("d"))}))
+    rows = (_dealt(rows, log, [*keys, "d"]).groupBy(*keys, "d", "in_cell")
+            .agg(F.count(F.lit(1)).alias("TotalSearch")))
     days = F.count("d").over(Window.partitionBy("userid"))
-    return (rows.withColumn("Number_Active_Date", days).where(in_cell)
+    return (_dealt(rows, log, ["userid"]).withColumn("Number_Active_Date", days).where(in_cell)
             .withColumn("Activeness", T.activeness(F.col("Number_Active_Date")))
             .select(*keys, "Number_Active_Date", "Activeness", "TotalSearch"))
 
@@ -215,10 +235,11 @@ def monthly_profiles(log: DataFrame, categories: DataFrame, users: DataFrame,
     c = F.col("createdat")
     d = T.activity_date(c)
     month_keys = ["userid", "year", "month"]
-    cells = (log.where(c.isNotNull())
-             .select("userid", F.year(d).alias("year"), F.month(d).alias("month"), "keyword",
-                     T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period"))
-             .groupBy(*month_keys, "keyword", "is_weekend", "time_period")
+    cell_keys = [*month_keys, "keyword", "is_weekend", "time_period"]
+    rows = (log.where(c.isNotNull())
+            .select("userid", F.year(d).alias("year"), F.month(d).alias("month"), "keyword",
+                    T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period")))
+    cells = (rows.groupBy(*cell_keys)
              .agg(F.count(F.lit(1)).alias("TotalSearch")))
     order = [F.col("TotalSearch").desc()] + [F.col(k).asc_nulls_last()
                                              for k in ("keyword", "is_weekend", "time_period")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -43,3 +44,17 @@ def test_numbering_and_pairs_independent_of_partitioning(spark, tables, parts):
         _rows(cooccurrence.co_searched_keywords(log))
     assert _rows(activity.daily_active_users(log.repartition(parts))) == _rows(
         activity.daily_active_users(log))
+
+
+@pytest.mark.parametrize("query", ["search_counts"])
+def test_a_larger_log_is_grouped_in_more_parts(spark, sf001, monkeypatch, query):
+    """So that a task's memory does not grow with the log."""
+    def parts():
+        names = ["search_log"] + ["category_map", "user_map", "region_map"] * (query != "search_counts")
+        plan = getattr(profile, query)(*(read_table(spark, sf001, n) for n in names))
+        text = plan._jdf.queryExecution().optimizedPlan().toString()
+        return [int(n) for n in re.findall(r"RepartitionByExpression .*, (\d+)", text)]
+
+    few = parts()
+    monkeypatch.setattr(profile, "PART_BYTES", 20_000)
+    assert len(few) == 2 and all(a < b <= profile.MOST_PARTS for a, b in zip(few, parts()))
