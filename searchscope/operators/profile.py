@@ -239,11 +239,11 @@ def monthly_profiles(log: DataFrame, categories: DataFrame, users: DataFrame,
     rows = (log.where(c.isNotNull())
             .select("userid", F.year(d).alias("year"), F.month(d).alias("month"), "keyword",
                     T.is_weekend(c).alias("is_weekend"), T.time_period(c).alias("time_period")))
-    cells = (rows.groupBy(*cell_keys)
+    cells = (_dealt(rows, log, cell_keys).groupBy(*cell_keys)
              .agg(F.count(F.lit(1)).alias("TotalSearch")))
     order = [F.col("TotalSearch").desc()] + [F.col(k).asc_nulls_last()
                                              for k in ("keyword", "is_weekend", "time_period")]
-    ranked = cells.withColumn("Rank", F.row_number().over(
+    ranked = _dealt(cells, log, month_keys).withColumn("Rank", F.row_number().over(
         Window.partitionBy(*month_keys).orderBy(*order)))
     days = activeness_by_month(log).select(
         *month_keys, F.col("active_days").alias("Number_Active_Date"),

@@ -46,7 +46,7 @@ def test_numbering_and_pairs_independent_of_partitioning(spark, tables, parts):
         activity.daily_active_users(log))
 
 
-@pytest.mark.parametrize("query", ["search_counts"])
+@pytest.mark.parametrize("query", ["search_counts", "monthly_profiles"])
 def test_a_larger_log_is_grouped_in_more_parts(spark, sf001, monkeypatch, query):
     """So that a task's memory does not grow with the log."""
     def parts():
